@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_NTZ_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _col(c: str | Column) -> Column:
@@ -47,7 +47,7 @@ def months_between_starts(start_month: str | Column, end_month: str | Column) ->
 
 def wall_clock_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
 
 
 def instant_micros(ts: str | Column) -> Column:

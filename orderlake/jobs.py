@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.time import utc_date
-from orderlake.operators import catalog, decode, pairs, rollup, sketches
+from orderlake.operators import catalog, decode, pairs, sketches
 from orderlake.plans import customers as cust
 from orderlake.plans import dashboard, monitoring, quality, reports
-from orderlake.sources.tables import read_table, spread_for_cpu
+from orderlake.plans import maintenance
+from orderlake.schemas import DAILY_ROLLUP
+from orderlake.session import new_work_folder
+from orderlake.sources import messages as topic
+from orderlake.sources.tables import read_table, read_versioned, spread_for_cpu
+from orderlake.streaming import daily as daily_stream
+from orderlake.streaming import dedup as dedup_stream
+from orderlake.streaming.ingest import IngestTables, start_ingest
 
 
 def _orders(spark: SparkSession, tables: str) -> DataFrame:
@@ -231,5 +238,88 @@ def rollup_fact_reconciliation(spark, tables):
     return monitoring.rollup_fact_reconciliation(_messages(spark, tables), _orders(spark, tables))
 
 
+# Table maintenance.
+
 def rebuild_daily_rollup(spark, tables):
-    return rollup.rebuild_daily_rollup(_orders(spark, tables))
+    """Restate the rollup from stored orders, replace the rollup table, read it back."""
+    path = new_work_folder(spark, "daily_rollup")
+    maintenance.replace_rollup(_orders(spark, tables), path)
+    return read_versioned(spark, path)
+
+
+def compact_order_facts(spark, tables):
+    path = new_work_folder(spark, "order_facts")
+    maintenance.compact_order_table(_orders(spark, tables), path)
+    return maintenance.read_order_table(spark, path)
+
+
+def seed_products(spark, tables):
+    path = new_work_folder(spark, "catalog")
+    maintenance.load_catalog(read_table(spark, tables, "products"), read_table(spark, tables, "catalog_feed"),
+                             f"{path}/products", f"{path}/feed_rejects")
+    return read_versioned(spark, f"{path}/products")
+
+
+def nightly_reports(spark, tables):
+    return maintenance.run_nightly_reports(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
+                                           read_table(spark, tables, "products"),
+                                           new_work_folder(spark, "nightly_reports"))
+
+
+def publish_order_messages(spark, tables):
+    path = new_work_folder(spark, "published_orders")
+    topic.publish_orders(_orders(spark, tables), path)
+    return topic.read_published(spark, path)
+
+
+# Streams over the topic, replayed from the message table from its start.
+
+def _topic(spark, tables):
+    return topic.read_order_stream(spark, tables, files="order_messages.parquet")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def _run_ingest(spark, tables, **options) -> IngestTables:
+    ingest_tables = IngestTables(spark, new_work_folder(spark, "ingest"), _orders(spark, tables),
+                                 _rollup(spark, tables))
+    _drain(start_ingest(_topic(spark, tables), ingest_tables, trigger={"availableNow": True}, **options))
+    return ingest_tables
+
+
+def ingest_order_stream(spark, tables):
+    return _run_ingest(spark, tables).fact_table()
+
+
+def ingest_rollup_stream(spark, tables):
+    return _run_ingest(spark, tables, rollup_counts="accepted").rollup()
+
+
+def ingest_rollup_stream_dedup(spark, tables):
+    return _run_ingest(spark, tables, rollup_counts="inserted").rollup()
+
+
+def stream_dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    ingest_tables = _run_ingest(spark, tables, snapshot=True, as_of=as_of)
+    snap = ingest_tables.snapshot()
+    if snap is None:
+        return dashboard_snapshot(spark, tables, as_of)
+    return dashboard.parse_snapshot(snap)
+
+
+def stream_dedup_orders(spark, tables):
+    location = new_work_folder(spark, "dedup")
+    _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True}))
+    return dedup_stream.read_dedup_output(spark, location)
+
+
+def stream_daily_sales(spark, tables):
+    location = new_work_folder(spark, "daily_sales")
+    _drain(daily_stream.start_daily_sales(_topic(spark, tables), location, trigger={"availableNow": True}))
+    result = daily_stream.read_daily_sales(spark, location)
+    return result if result is not None else spark.createDataFrame([], DAILY_ROLLUP)

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.aggregates import money_sum, zero_if_null_money
 from orderlake.functions.time import as_date
@@ -53,6 +54,18 @@ def sales_trend(rollup: DataFrame, as_of: str | dt.date, days: int = 7) -> DataF
             .orderBy("sales_date"))
 
 
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("total_sales", T.DoubleType()),
+    T.StructField("today_sales", T.DoubleType()),
+    T.StructField("today_orders", T.LongType()),
+    T.StructField("top_products", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("quantity", T.LongType()),
+        T.StructField("revenue", T.DoubleType())]))),
+    T.StructField("sales_trend", T.ArrayType(T.StructType([
+        T.StructField("date", T.StringType()), T.StructField("sales", T.DoubleType()),
+        T.StructField("orders", T.LongType())]))),
+])
+
 SNAPSHOT_COLUMNS = ["total_sales", "today_sales", "today_orders", "top_products", "sales_trend"]
 
 
@@ -99,3 +112,8 @@ def snapshot_json(snapshot: DataFrame) -> DataFrame:
     """The snapshot serialised as one JSON document per row (NULLs kept as null)."""
     return snapshot.select(
         F.to_json(F.struct(*SNAPSHOT_COLUMNS), {"ignoreNullFields": "false"}).alias("snapshot"))
+
+
+def parse_snapshot(json_text: DataFrame, column: str = "value") -> DataFrame:
+    """Snapshot rows back from their JSON documents."""
+    return json_text.select(F.from_json(column, SNAPSHOT_SCHEMA).alias("s")).select("s.*")
