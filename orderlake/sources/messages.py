@@ -2,7 +2,8 @@
 
 Offline, the topic is a folder of Parquet message files with the columns
 of ``schemas.ORDER_MESSAGES`` (seq, topic_partition, msg_offset, broker_ts,
-payload), consumed file by file in name order.  Online, it is a Kafka
+payload), consumed oldest file first (by modification time), so files must be
+written in arrival order.  Online, it is a Kafka
 topic read from the earliest offset; Kafka needs the spark-sql-kafka
 package on the classpath.
 """
@@ -20,12 +21,13 @@ _PARTITION_SHIFT = 1 << 40
 
 def read_order_stream(spark: SparkSession, folder: str | None = None, *, files: str | None = None,
                       kafka: dict[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """The topic as a streaming DataFrame with the message columns, from the start.
 
     Offline, ``folder`` holds the message files; ``files`` is an optional
     glob on file names (such as ``order_messages*.parquet``) when the
-    folder holds other tables too.
+    folder holds other tables too; ``recursive`` also reads files in
+    sub-folders.  ``max_files_per_trigger`` bounds the size of a batch.
     """
     if kafka is not None:
         raw = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -39,6 +41,8 @@ def read_order_stream(spark: SparkSession, folder: str | None = None, *, files:
     reader = spark.readStream.schema(ORDER_MESSAGES)
     if files:
         reader = reader.option("pathGlobFilter", files)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
