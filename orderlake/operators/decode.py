@@ -52,8 +52,14 @@ def _braced(payload: Column) -> Column:
 
 
 def _raw_number(payload: Column, field: str) -> Column:
-    """The literal text of a bare JSON number under top-level ``field``, or NULL."""
-    pattern = r'[{,]\s*"' + field + r'"\s*:\s*(' + _JSON_NUMBER + r')\s*[,}]'
+    """The literal text of a bare JSON number under key ``field``, or NULL.
+
+    A quote cannot appear unescaped inside a JSON string, so ``"field"``
+    followed by a colon is always a key; the pattern starts with that
+    literal, which lets the matcher skip ahead instead of trying every
+    position.
+    """
+    pattern = r'"' + field + r'"\s*:\s*(' + _JSON_NUMBER + r')\s*[,}]'
     text = F.regexp_extract(payload, pattern, 1)
     return F.when(text != "", text)
 

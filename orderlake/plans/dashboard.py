@@ -79,7 +79,8 @@ def assemble_snapshot(total: DataFrame, today: DataFrame, top: DataFrame, trend:
                          F.col("order_count").alias("orders"))
     top_ranked = top.select(
         F.lit("top").alias("part"),
-        F.struct(F.col("total_revenue").isNull().cast("int").alias("k0"),
+        # NULL revenue ranks first, then revenue descending, then name with NULL first.
+        F.struct(F.col("total_revenue").isNotNull().cast("int").alias("k0"),
                  (-F.col("total_revenue")).alias("k1"),
                  F.col("product_name").isNotNull().cast("int").alias("k2"),
                  F.col("product_name").alias("k3")).alias("rank_key"),

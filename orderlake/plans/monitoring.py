@@ -3,7 +3,7 @@ and the gap between what the rollup counts and what the fact table gains."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import row_count
@@ -71,14 +71,25 @@ def inserted_orders(messages: DataFrame, stored_orders: DataFrame) -> DataFrame:
 
 
 def rollup_fact_reconciliation(messages: DataFrame, stored_orders: DataFrame) -> DataFrame:
-    """Per order date: accepted messages (the rollup's count) against orders the fact table gains."""
-    accepted = (accepted_messages(messages)
-                .groupBy(calendar_date("order_date").alias("order_date"))
-                .agg(row_count().alias("accepted_messages")))
-    inserted = (inserted_orders(messages, stored_orders)
-                .groupBy(calendar_date("order_date").alias("order_date"))
-                .agg(row_count().alias("inserted_orders")))
-    return (accepted.join(inserted, "order_date", "left")
-            .select("order_date", "accepted_messages",
-                    F.coalesce("inserted_orders", F.lit(0).cast("bigint")).alias("inserted_orders"))
+    """Per order date: accepted messages (the rollup's count) against orders the fact table gains.
+
+    One linear plan, so the topic is decoded once: accepted messages are
+    flagged with whether their id is already stored, reduced to (id, date)
+    groups with a count and the earliest arrival, and each id's earliest
+    group is marked by a window over the id.  When the stored ids are too
+    large to broadcast, the join's shuffle by order_id also serves the
+    aggregate and the window.
+    """
+    stored = stored_orders.select("order_id", F.lit(True).alias("_stored"))
+    per_id_day = (accepted_messages(messages)
+                  .join(stored, "order_id", "left")
+                  .groupBy("order_id", calendar_date("order_date").alias("order_date"))
+                  .agg(row_count().alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"),
+                       F.max("_stored").alias("stored")))
+    is_first = F.col("arrival") == F.min("arrival").over(Window.partitionBy("order_id"))
+    inserted = F.when(is_first & F.col("stored").isNull(), 1).otherwise(0)
+    return (per_id_day.withColumn("inserted", inserted)
+            .groupBy("order_date")
+            .agg(F.sum("n").cast("bigint").alias("accepted_messages"),
+                 F.sum("inserted").cast("bigint").alias("inserted_orders"))
             .withColumn("extra_messages", F.col("accepted_messages") - F.col("inserted_orders")))

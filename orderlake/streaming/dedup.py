@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.decode import accepted_messages
 from orderlake.operators.dedup import first_arrivals, known_ids
 from orderlake.schemas import ORDER_FIELDS, ORDERS
+from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog
 
 ORDERS_OUTPUT = "orders"
@@ -37,7 +38,7 @@ class _AppendFirstArrivals:
         last = self.log.last_committed()
         if last is not None and batch_id <= last:
             return
-        firsts = first_arrivals(accepted_messages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        firsts = first_arrivals(accepted_messages(spread_for_cpu(batch))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             history = self.log.read_committed(ORDERS_OUTPUT, upto=last) if last is not None else None
             new = firsts if history is None else firsts.join(known_ids(history, firsts), "order_id", "left_anti")

@@ -37,6 +37,7 @@ from orderlake.operators.dedup import first_arrivals, known_ids
 from orderlake.operators.rollup import daily_deltas, merge_rollup
 from orderlake.plans import dashboard
 from orderlake.schemas import DAILY_ROLLUP, MONEY_SUM, ORDER_FIELDS
+from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog
 
 FACTS, REJECTS, ROLLUP, PRODUCT_TOTALS, SNAPSHOTS = "facts", "rejects", "rollup", "product_totals", "snapshots"
@@ -115,7 +116,7 @@ class OrderIngest:
         if last is not None and batch_id <= last:
             return  # already committed before a restart
         spark = batch.sparkSession
-        classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._process(spark, log, last, classified, batch_id)
         finally:
