@@ -96,3 +96,20 @@ def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(f"{path.rstrip('/')}/v={version}")
     write_marker(spark, _markers(path), "version", version)
     return version
+
+
+def create_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """Create the store's tables as empty versioned tables under ``location`` if absent.
+
+    Returns the path of each table.  Existing tables are left untouched.
+    """
+    from orderlake.schemas import CUSTOMERS, DAILY_ROLLUP, ORDERS, PRODUCTS
+
+    paths = {}
+    for name, schema in {"orders": ORDERS, "daily_sales": DAILY_ROLLUP, "products": PRODUCTS,
+                         "customers": CUSTOMERS}.items():
+        path = f"{location.rstrip('/')}/{name}"
+        if current_version(spark, path) is None:
+            replace_versioned(spark.createDataFrame([], schema), path)
+        paths[name] = path
+    return paths

@@ -47,3 +47,13 @@ def test_nightly_reports(spark, data_dir, scratch):
                                               read_table(spark, folder, "products"), f"{scratch}/nightly")
     got = {r["report"]: r["rows"] for r in summary.collect()}
     assert len(got) == 10 and got["hourly_sales"] <= 24 and got["repeat_customer_rate"] == 1
+
+
+def test_create_tables_is_idempotent(spark, scratch):
+    from orderlake.sources.tables import create_tables
+
+    paths = create_tables(spark, f"{scratch}/store")
+    again = create_tables(spark, f"{scratch}/store")
+    assert paths == again
+    assert all(current_version(spark, p) == 1 for p in paths.values())
+    assert read_versioned(spark, paths["daily_sales"]).columns == ["sales_date", "total_sales", "order_count"]
