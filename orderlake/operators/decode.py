@@ -134,6 +134,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
                             reason.alias("reject_reason"))
 
 
+def validate_orders(messages: DataFrame) -> DataFrame:
+    """Messages with decoded fields and ``reject_reason``; NULL reason means accepted."""
+    return classify_messages(messages)
+
+
 def decode_order_messages(messages: DataFrame) -> DataFrame:
     """Every message's seq and ten typed order fields (all NULL when not a JSON object)."""
     return classify_messages(messages).select("seq", *ORDER_FIELDS)

@@ -36,6 +36,11 @@ def merge_rollup(existing: DataFrame, deltas: DataFrame) -> DataFrame:
                  F.sum("order_count").cast("bigint").alias("order_count")))
 
 
+def upsert_daily_sales(existing: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rollup after adding each order row's total, and 1, to its order date."""
+    return merge_rollup(existing, daily_deltas(orders))
+
+
 def rebuild_daily_rollup(orders: DataFrame) -> DataFrame:
     """The rollup restated from stored orders, each order counted once."""
     return daily_deltas(orders)

@@ -45,16 +45,14 @@ def product_name_conflicts(products: DataFrame) -> DataFrame:
 def orphan_order_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders whose customer or product id is missing from its dimension table.
 
-    Customers grow with the data, so the missing customer ids are found on
-    the distinct ids first (combined map-side, which absorbs the guest
-    account) and only then matched back to orders.
+    The catalog is small and broadcast after a size check.  Customers grow
+    with the data, so that side is a shuffled anti-join on two narrow
+    columns; adaptive execution splits the partition of a hot account
+    (the guest) across tasks.
     """
-    order_customers = orders.select("order_id", "customer_id").filter(F.col("customer_id").isNotNull())
-    missing_customers = (order_customers.select("customer_id").distinct()
-                         .join(customers.select("customer_id"), "customer_id", "left_anti"))
-    customer_rows = (order_customers.join(maybe_broadcast(missing_customers), "customer_id", "left_semi")
-                     .select("order_id", F.lit("customer").alias("missing"),
-                             F.col("customer_id").alias("ref_id")))
+    customer_rows = (orders.select("order_id", "customer_id").filter(F.col("customer_id").isNotNull())
+                     .join(customers.select("customer_id"), "customer_id", "left_anti")
+                     .select("order_id", F.lit("customer").alias("missing"), F.col("customer_id").alias("ref_id")))
     product_rows = (orders.select("order_id", "product_id").filter(F.col("product_id").isNotNull())
                     .join(maybe_broadcast(products.select("product_id")), "product_id", "left_anti")
                     .select("order_id", F.lit("product").alias("missing"),

@@ -50,10 +50,11 @@ def committed_ids(spark: SparkSession, markers: str, key: str) -> DataFrame | No
     added, never rewritten, so a reader sees either the old or the new state.
     """
     try:
-        return spark.read.json(markers).select(key)
+        return (spark.read.schema(f"committed boolean, {key} bigint").json(markers)
+                .filter(F.col("committed")).select(key))
     except Exception as exc:
         text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+        if "PATH_NOT_FOUND" in text or "does not exist" in text:
             return None
         raise
 

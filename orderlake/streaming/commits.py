@@ -32,8 +32,7 @@ class BatchLog:
         return None if ids is None else ids.agg(F.max("batch_id")).collect()[0][0]
 
     def marker_value(self, batch_id: int, field: str):
-        rows = (self.spark.read.json(self.markers).filter(F.col("batch_id") == batch_id)
-                .select(field).collect())
+        rows = self.spark.read.json(f"{self.markers}/batch_id={batch_id}").select(field).collect()
         return rows[0][0] if rows else None
 
     def write(self, df: DataFrame, output: str, batch_id: int) -> None:
@@ -44,12 +43,11 @@ class BatchLog:
         return self.spark.read.parquet(f"{self.path(output)}/batch_id={batch_id}")
 
     def read_committed(self, output: str, upto: int | None = None) -> DataFrame | None:
-        """All committed batches of an appended output (optionally up to ``upto``)."""
-        last = self.last_committed()
+        """Committed batches of an appended output: up to ``upto`` if given (a batch id
+        known to be committed), else up to the newest marker."""
+        last = upto if upto is not None else self.last_committed()
         if last is None:
             return None
-        if upto is not None:
-            last = min(last, upto)
         df = self.spark.read.parquet(self.path(output))
         return df.filter(F.col("batch_id") <= last).drop("batch_id")
 

@@ -62,8 +62,10 @@ class IngestTables:
         added = self.log.read_committed(FACTS)
         return base if added is None else base.unionByName(added.select(*ORDER_FIELDS))
 
-    def rollup(self) -> DataFrame:
-        last = self.log.last_committed()
+    def rollup(self, last: int | None = -1) -> DataFrame:
+        """The committed rollup (as of batch ``last`` when given; None means before any batch)."""
+        if last == -1:
+            last = self.log.last_committed()
         if last is None:
             return self.stored_rollup.select(*DAILY_ROLLUP.fieldNames())
         return self.log.read_batch(ROLLUP, last)
@@ -128,16 +130,19 @@ class OrderIngest:
                   REJECTS, batch_id)
 
         accepted = classified.filter(F.col("reject_reason").isNull())
-        firsts = first_arrivals(accepted)
-        history = self.tables.stored_orders.select("order_id")
-        earlier = log.read_committed(FACTS, upto=last) if last is not None else None
-        if earlier is not None:
-            history = history.unionByName(earlier.select("order_id"))
-        new_facts = firsts.join(known_ids(history, firsts), "order_id", "left_anti").select(*ORDER_FIELDS)
-        log.write(new_facts, FACTS, batch_id)
+        firsts = first_arrivals(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            history = self.tables.stored_orders.select("order_id")
+            earlier = log.read_committed(FACTS, upto=last) if last is not None else None
+            if earlier is not None:
+                history = history.unionByName(earlier.select("order_id"))
+            new_facts = firsts.join(known_ids(history, firsts), "order_id", "left_anti").select(*ORDER_FIELDS)
+            log.write(new_facts, FACTS, batch_id)
+        finally:
+            firsts.unpersist()
         inserted = log.read_batch(FACTS, batch_id)
 
-        previous_rollup = self.tables.rollup()
+        previous_rollup = self.tables.rollup(last)
         counted = accepted if self.rollup_counts == "accepted" else inserted
         rollup = merge_rollup(previous_rollup, daily_deltas(counted))
         log.write(rollup, ROLLUP, batch_id)

@@ -175,3 +175,26 @@ def test_product_pairs(spark):
     assert rows(reports.product_pairs(basket_lines, products)) == [
         ("Smartphone", "Headphones", 3), ("Laptop", "Smartphone", 2), ("Laptop", "Headphones", 1)]
     assert sorted(rows(product_pair_counts(basket_lines, products))) == [(1, 2, 2), (1, 3, 1), (2, 3, 2)]
+
+
+def test_insert_orders_keeps_first_arrival_and_existing_rows(spark, accepted):
+    from orderlake.operators.dedup import insert_orders
+    from orderlake.schemas import ORDER_FIELDS
+
+    existing = first_arrivals(accepted.filter("seq <= 2")).select(*ORDER_FIELDS)
+    added = insert_orders(existing, accepted)
+    got = {r["order_id"]: r for r in added.collect()}
+    assert sorted(got) == [1003, 1004, 1005, 1006, 1007, 1008, 1009]
+    assert got[1007]["total"] == D("999.96")
+    # Idempotent: inserting the same messages again adds nothing.
+    assert insert_orders(existing.unionByName(added), accepted).count() == 0
+
+
+def test_upsert_daily_sales_is_independent_of_batching(spark, accepted, rollup):
+    from orderlake.operators.rollup import upsert_daily_sales
+    from orderlake.schemas import DAILY_ROLLUP
+
+    state = spark.createDataFrame([], DAILY_ROLLUP)
+    for lo, hi in ((1, 4), (5, 9), (10, 11)):
+        state = upsert_daily_sales(state, accepted.filter(f"seq between {lo} and {hi}"))
+    assert sorted(rows(state)) == sorted(rows(rollup))
