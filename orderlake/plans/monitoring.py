@@ -74,18 +74,16 @@ def rollup_fact_reconciliation(messages: DataFrame, stored_orders: DataFrame) ->
     """Per order date: accepted messages (the rollup's count) against orders the fact table gains.
 
     One linear plan, so the topic is decoded once: accepted messages are
-    flagged with whether their id is already stored, reduced to (id, date)
-    groups with a count and the earliest arrival, and each id's earliest
-    group is marked by a window over the id.  When the stored ids are too
-    large to broadcast, the join's shuffle by order_id also serves the
-    aggregate and the window.
+    reduced to (id, date) groups with a count and the earliest arrival
+    (map-side first, so a burst of copies of one id never moves whole),
+    flagged with whether the id is already stored, and each id's earliest
+    group is marked by a window over the id.
     """
-    stored = stored_orders.select("order_id", F.lit(True).alias("_stored"))
+    stored = stored_orders.select("order_id", F.lit(True).alias("stored"))
     per_id_day = (accepted_messages(messages)
-                  .join(stored, "order_id", "left")
                   .groupBy("order_id", calendar_date("order_date").alias("order_date"))
-                  .agg(row_count().alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"),
-                       F.max("_stored").alias("stored")))
+                  .agg(row_count().alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+                  .join(stored, "order_id", "left"))
     is_first = F.col("arrival") == F.min("arrival").over(Window.partitionBy("order_id"))
     inserted = F.when(is_first & F.col("stored").isNull(), 1).otherwise(0)
     return (per_id_day.withColumn("inserted", inserted)

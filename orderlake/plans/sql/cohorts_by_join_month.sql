@@ -9,6 +9,6 @@ SELECT join_month, order_month,
        CAST((year(order_month) * 12 + month(order_month)) - (year(join_month) * 12 + month(join_month)) AS INTEGER)
            AS months_since_join,
        COUNT(DISTINCT customer_id) AS customers,
-       SUM(total) AS revenue
+       CAST(SUM(total) AS DECIMAL(20, 2)) AS revenue
 FROM joined
 GROUP BY join_month, order_month

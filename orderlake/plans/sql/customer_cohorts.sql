@@ -3,7 +3,7 @@ WITH firsts AS (
     FROM store_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
 ), monthly AS (
     SELECT f.cohort_month, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month,
-           COUNT(DISTINCT o.customer_id) AS customers, SUM(o.total) AS revenue
+           COUNT(DISTINCT o.customer_id) AS customers, CAST(SUM(o.total) AS DECIMAL(20, 2)) AS revenue
     FROM store_orders o JOIN firsts f ON o.customer_id = f.customer_id
     GROUP BY 1, 2
 )

@@ -1,5 +1,5 @@
 WITH per_customer AS (
-    SELECT customer_id, SUM(total) AS total_spent,
+    SELECT customer_id, CAST(SUM(total) AS DECIMAL(20, 2)) AS total_spent,
            (epoch_us(MAX(order_date)) - epoch_us(MIN(order_date))) // 86400000000 AS tenure
     FROM store_orders GROUP BY customer_id
 )

@@ -1,7 +1,7 @@
 WITH params AS (
     SELECT CAST(MAX(order_date) AS DATE) AS as_of FROM store_orders
 ), top AS (
-    SELECT product_name, SUM(quantity) AS total_quantity, SUM(total) AS total_revenue
+    SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(total) AS DECIMAL(20, 2)) AS total_revenue
     FROM store_orders GROUP BY product_name
     ORDER BY total_revenue DESC NULLS FIRST, product_name ASC NULLS FIRST LIMIT 5
 ), ranked_top AS (

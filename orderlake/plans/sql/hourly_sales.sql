@@ -1,5 +1,5 @@
 SELECT CAST(hour(order_date) AS INTEGER) AS hour_of_day,
-       SUM(total) AS total_sales,
+       CAST(SUM(total) AS DECIMAL(20, 2)) AS total_sales,
        COUNT(*) AS order_count
 FROM store_orders
 GROUP BY 1

@@ -1,5 +1,5 @@
 WITH monthly AS (
-    SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, SUM(total) AS monthly_sales
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(SUM(total) AS DECIMAL(20, 2)) AS monthly_sales
     FROM store_orders GROUP BY 1
 ), paired AS (
     SELECT c.month, c.monthly_sales, p.monthly_sales AS previous_month_sales,

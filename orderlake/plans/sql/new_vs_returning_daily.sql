@@ -5,8 +5,8 @@ WITH ranked AS (
     FROM store_orders
 )
 SELECT order_date,
-       SUM(CASE WHEN rn = 1 THEN 1 ELSE 0 END) AS first_orders,
-       SUM(CASE WHEN rn > 1 THEN 1 ELSE 0 END) AS repeat_orders,
-       SUM(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS unknown_orders
+       CAST(SUM(CASE WHEN rn = 1 THEN 1 ELSE 0 END) AS BIGINT) AS first_orders,
+       CAST(SUM(CASE WHEN rn > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_orders,
+       CAST(SUM(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_orders
 FROM ranked
 GROUP BY order_date

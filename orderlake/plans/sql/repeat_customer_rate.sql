@@ -2,7 +2,7 @@ WITH per_customer AS (
     SELECT customer_id, COUNT(*) AS order_count FROM store_orders GROUP BY customer_id
 ), counts AS (
     SELECT COUNT(*) AS total_customers,
-           SUM(CASE WHEN order_count > 1 THEN 1 ELSE 0 END) AS repeat_customers
+           CAST(SUM(CASE WHEN order_count > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers
     FROM per_customer
 )
 SELECT total_customers, repeat_customers,

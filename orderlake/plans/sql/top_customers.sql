@@ -1,6 +1,6 @@
 SELECT customer_id,
        COUNT(*) AS order_count,
-       SUM(total) AS total_spent,
+       CAST(SUM(total) AS DECIMAL(20, 2)) AS total_spent,
        SUM(total)::DOUBLE / NULLIF(COUNT(total), 0) AS avg_order_value,
        MAX(order_date) AS last_order_date
 FROM store_orders

@@ -5,7 +5,7 @@ WITH added AS (
     UNION ALL
     SELECT sales_date, total AS amount, 1 AS n, total IS NULL AS poisoned FROM added
 )
-SELECT sales_date, CASE WHEN bool_or(poisoned) THEN NULL ELSE SUM(amount) END AS total_sales,
-       SUM(n) AS order_count
+SELECT sales_date, CAST(CASE WHEN bool_or(poisoned) THEN NULL ELSE SUM(amount) END AS DECIMAL(20, 2)) AS total_sales,
+       CAST(SUM(n) AS BIGINT) AS order_count
 FROM combined
 GROUP BY sales_date

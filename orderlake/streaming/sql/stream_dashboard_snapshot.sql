@@ -12,13 +12,13 @@ WITH facts AS (
     UNION ALL
     SELECT sales_date, total AS amount, 1 AS n, total IS NULL AS poisoned FROM added
 ), rollup AS (
-    SELECT sales_date, CASE WHEN bool_or(poisoned) THEN NULL ELSE SUM(amount) END AS total_sales,
-           SUM(n) AS order_count
+    SELECT sales_date, CAST(CASE WHEN bool_or(poisoned) THEN NULL ELSE SUM(amount) END AS DECIMAL(20, 2)) AS total_sales,
+           CAST(SUM(n) AS BIGINT) AS order_count
     FROM combined GROUP BY sales_date
 ), params AS (
     SELECT CAST(MAX(timezone('UTC', broker_ts)) AS DATE) AS as_of FROM order_messages
 ), top AS (
-    SELECT product_name, SUM(quantity) AS total_quantity, SUM(total) AS total_revenue
+    SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(total) AS DECIMAL(20, 2)) AS total_revenue
     FROM facts GROUP BY product_name
     ORDER BY total_revenue DESC NULLS FIRST, product_name ASC NULLS FIRST LIMIT 5
 ), ranked_top AS (
