@@ -76,6 +76,10 @@ def payment_method_sales(spark, tables):
     return reports.payment_method_sales(_orders(spark, tables))
 
 
+def payment_method_sales_normalised(spark, tables):
+    return reports.payment_method_sales_normalised(_orders(spark, tables))
+
+
 def customer_cohorts(spark, tables):
     return reports.customer_cohorts(_orders(spark, tables), wrap_months=True)
 
@@ -240,6 +244,10 @@ def rollup_fact_reconciliation(spark, tables):
 
 # Table maintenance.
 
+def rollup_restatement_diff(spark, tables):
+    return monitoring.rollup_restatement_diff(_rollup(spark, tables), _orders(spark, tables))
+
+
 def rebuild_daily_rollup(spark, tables):
     """Restate the rollup from stored orders, replace the rollup table, read it back."""
     path = new_work_folder(spark, "daily_rollup")

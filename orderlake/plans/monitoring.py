@@ -91,3 +91,29 @@ def rollup_fact_reconciliation(messages: DataFrame, stored_orders: DataFrame) ->
             .agg(F.sum("n").cast("bigint").alias("accepted_messages"),
                  F.sum("inserted").cast("bigint").alias("inserted_orders"))
             .withColumn("extra_messages", F.col("accepted_messages") - F.col("inserted_orders")))
+
+
+def rollup_restatement_diff(rollup: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """The stored daily rollup beside the rollup restated from the fact table, per date
+    within the stored rollup's span.
+
+    A stored count above the restated one means the rollup counted messages
+    the fact table dropped (replays, reused ids); a NULL stored total marks
+    a date poisoned by a NULL total; a date missing on one side shows as
+    NULL there.  Both sides are one row per date, so the join is small.
+    """
+    span = rollup.agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi"))
+    restated = (stored_orders.select("order_date", "total")
+                .withColumn("sales_date", calendar_date("order_date"))
+                .join(span, (F.col("sales_date") >= F.col("lo")) & (F.col("sales_date") <= F.col("hi")), "left_semi")
+                .groupBy("sales_date")
+                .agg(F.when(F.count("total") == row_count(), F.sum("total")).cast("decimal(20,2)")
+                     .alias("restated_total"),
+                     row_count().alias("restated_count")))
+    stored = rollup.select("sales_date", F.col("total_sales").alias("stored_total"),
+                           F.col("order_count").alias("stored_count"))
+    return (stored.join(restated, "sales_date", "full")
+            .select("sales_date", "stored_total", "stored_count", "restated_total", "restated_count",
+                    (F.coalesce("stored_count", F.lit(0)) - F.coalesce("restated_count", F.lit(0)))
+                    .cast("bigint").alias("count_gap"),
+                    F.col("stored_total").eqNullSafe(F.col("restated_total")).alias("totals_agree")))

@@ -83,6 +83,24 @@ def payment_method_sales(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("total_sales").desc_nulls_first(), F.col("payment_method").asc_nulls_first()))
 
 
+def payment_method_key(c: str = "payment_method"):
+    """A payment method with case and surrounding white space folded away."""
+    return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+
+
+def payment_method_sales_normalised(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and mean order value per payment method with spellings that
+    differ only in case or surrounding spaces folded together (NULL is one group),
+    with the stored spellings that were folded."""
+    return (orders
+            .groupBy(payment_method_key().alias("payment_method"))
+            .agg(row_count().alias("order_count"),
+                 money_sum("total").alias("total_sales"),
+                 mean_as_double("total").alias("avg_order_value"),
+                 F.array_sort(F.collect_set("payment_method")).alias("spellings"))
+            .orderBy(F.col("total_sales").desc_nulls_first(), F.col("payment_method").asc_nulls_first()))
+
+
 def customer_months(orders: DataFrame) -> DataFrame:
     """One row per (customer, order month) with the month's revenue and the
     customer's cohort month (month of the first order).  NULL customers drop.
@@ -170,5 +188,5 @@ __all__ = [
     "daily_sales_performance", "product_performance", "top_customers", "hourly_sales",
     "payment_method_sales", "customer_cohorts", "repeat_customer_rate", "monthly_sales_growth",
     "customer_lifetime_value", "product_pairs", "customer_spend", "customer_months",
-    "monthly_sales",
+    "monthly_sales", "payment_method_sales_normalised", "payment_method_key",
 ]
