@@ -94,11 +94,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     #    as "rejected only") are applied to its output and never rewritten
     #    into extra per-field parses of the payload.
     parse = F.struct(
-        (F.json_object_keys(payload).isNotNull() & _braced(payload)).alias("_is_object"),
+        _braced(payload).alias("_braced"),
         F.json_object_keys(payload).alias("_keys"),
         F.from_json(payload, _AS_TEXT).alias("_text"),
         *[_raw_number(payload, f).alias(f"_raw_{f}") for f in MONEY_FIELDS])
-    parsed = messages.select(*front, F.inline(F.array(parse)))
+    parsed = (messages.select(*front, F.inline(F.array(parse)))
+              .withColumn("_is_object", F.col("_keys").isNotNull() & F.col("_braced")))
 
     # 2. Convert each field from its text.
     text = {f: F.col(f"_text.{f}") for f in ORDER_FIELDS}

@@ -100,13 +100,16 @@ def rollup_restatement_diff(rollup: DataFrame, stored_orders: DataFrame) -> Data
     A stored count above the restated one means the rollup counted messages
     the fact table dropped (replays, reused ids); a NULL stored total marks
     a date poisoned by a NULL total; a date missing on one side shows as
-    NULL there.  Both sides are one row per date, so the join is small.
+    NULL there.  The span's two dates become literal bounds on order_date,
+    so only the span's orders are read; both join sides are one row per date.
     """
-    span = rollup.agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi"))
+    lo, hi = rollup.agg(F.min("sales_date"), F.max("sales_date")).collect()[0]
+    in_span = F.lit(False) if lo is None else (
+        (F.col("order_date") >= F.lit(lo).cast("timestamp_ntz"))
+        & (F.col("order_date") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz")))
     restated = (stored_orders.select("order_date", "total")
-                .withColumn("sales_date", calendar_date("order_date"))
-                .join(span, (F.col("sales_date") >= F.col("lo")) & (F.col("sales_date") <= F.col("hi")), "left_semi")
-                .groupBy("sales_date")
+                .filter(in_span)
+                .groupBy(calendar_date("order_date").alias("sales_date"))
                 .agg(F.when(F.count("total") == row_count(), F.sum("total")).cast("decimal(20,2)")
                      .alias("restated_total"),
                      row_count().alias("restated_count")))

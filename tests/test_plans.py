@@ -19,7 +19,8 @@ BATCH = ["daily_sales_performance", "product_performance", "top_customers", "hou
          "payment_method_sales", "customer_cohorts", "repeat_customer_rate", "monthly_sales_growth",
          "customer_lifetime_value", "product_pairs", "product_pair_counts", "dashboard_snapshot",
          "decode_order_messages", "order_rejects", "duplicate_order_ids", "orphan_order_references",
-         "new_vs_returning_daily", "cohorts_by_join_month", "customer_profiles"]
+         "new_vs_returning_daily", "cohorts_by_join_month", "customer_profiles", "rollup_restatement_diff",
+         "rollup_fact_reconciliation", "payment_method_sales_normalised", "customer_email_duplicates"]
 
 
 @pytest.mark.parametrize("name", BATCH)
