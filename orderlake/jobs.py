@@ -328,6 +328,9 @@ def stream_dedup_orders(spark, tables):
 
 def stream_daily_sales(spark, tables):
     location = new_work_folder(spark, "daily_sales")
-    _drain(daily_stream.start_daily_sales(_topic(spark, tables), location, trigger={"availableNow": True}))
+    cores = spark.sparkContext.defaultParallelism
+    splits = read_table(spark, tables, "order_messages").rdd.getNumPartitions()
+    _drain(daily_stream.start_daily_sales(_topic(spark, tables), location, trigger={"availableNow": True},
+                                          spread_partitions=cores if splits < cores else None))
     result = daily_stream.read_daily_sales(spark, location)
     return result if result is not None else spark.createDataFrame([], DAILY_ROLLUP)

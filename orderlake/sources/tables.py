@@ -89,7 +89,9 @@ def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None =
     """
     spark = df.sparkSession
     version = (current_version(spark, path) or 0) + 1
-    writer = df.write.mode("overwrite")
+    # Files become visible through the marker, not the directory, so tasks may
+    # commit straight into the version folder (one rename per file, not two).
+    writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:

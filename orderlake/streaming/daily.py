@@ -52,8 +52,14 @@ class _MergeUpdates:
         self.log.commit(batch_id)
 
 
-def start_daily_sales(messages: DataFrame, location: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_sales(messages: DataFrame, location: str, trigger: dict | None = None,
+                      spread_partitions: int | None = None) -> StreamingQuery:
+    """Start the query.  ``spread_partitions`` round-robins each batch over that many
+    tasks before decoding, for sources that deliver fewer splits than there are
+    cores (a topic with few partitions, or a few unsplittable files)."""
     log = BatchLog(messages.sparkSession, location)
+    if spread_partitions:
+        messages = messages.repartition(spread_partitions)
     writer = (daily_sales_stream(messages).writeStream.outputMode("update")
               .foreachBatch(_MergeUpdates(log))
               .option("checkpointLocation", f"{location}/checkpoint"))
