@@ -41,12 +41,19 @@ def test_catalog_load(spark, data_dir):
 
 
 def test_nightly_reports(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.001"
-    summary = maintenance.run_nightly_reports(read_table(spark, folder, "store_orders"),
-                                              read_table(spark, folder, "basket_lines"),
-                                              read_table(spark, folder, "products"), f"{scratch}/nightly")
-    got = {r["report"]: r["rows"] for r in summary.collect()}
-    assert len(got) == 10 and got["hourly_sales"] <= 24 and got["repeat_customer_rate"] == 1
+    folder = f"{data_dir}/odd"
+    orders = read_table(spark, folder, "store_orders")
+    lines = read_table(spark, folder, "basket_lines")
+    products = read_table(spark, folder, "products")
+    summary = maintenance.run_nightly_reports(orders, lines, products, f"{scratch}/nightly")
+    written = {r["report"]: (r["path"], r["rows"]) for r in summary.collect()}
+    direct = maintenance.nightly_report_plans(orders, lines, products)
+    assert set(written) == set(direct) and len(written) == 10
+    for name, plan in direct.items():
+        path, count = written[name]
+        back = spark.read.parquet(path)
+        assert count == plan.count()
+        assert back.exceptAll(plan).count() == 0 and plan.exceptAll(back).count() == 0, name
 
 
 def test_create_tables_is_idempotent(spark, scratch):
