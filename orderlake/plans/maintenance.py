@@ -44,7 +44,7 @@ def replace_rollup(orders: DataFrame, path: str) -> int:
 
 def load_catalog(products: DataFrame, feed: DataFrame, path: str, rejects_path: str) -> int:
     """Load the feed into the catalog table at ``path``; refused rows go to ``rejects_path``."""
-    catalog_feed_rejects(feed).write.mode("overwrite").parquet(rejects_path)
+    catalog_feed_rejects(feed).write.mode("errorifexists").parquet(rejects_path)
     return replace_versioned(seed_products(products, feed), path)
 
 
@@ -75,7 +75,7 @@ def run_nightly_reports(orders: DataFrame, basket_lines: DataFrame, products: Da
     summaries = []
     for name, plan in nightly_report_plans(orders, basket_lines, products).items():
         path = f"{output_root.rstrip('/')}/{name}"
-        plan.write.mode("overwrite").parquet(path)
+        plan.write.mode("errorifexists").parquet(path)
         summaries.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
     result = summaries[0]

@@ -70,7 +70,7 @@ def publish_orders(orders: DataFrame, path: str | None = None, *, kafka: dict[st
     if kafka is not None:
         payloads.write.format("kafka").options(**kafka).save()
     else:
-        payloads.write.mode("overwrite").text(path)
+        payloads.write.mode("errorifexists").text(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

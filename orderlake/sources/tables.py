@@ -2,13 +2,15 @@
 
 A *folder of tables* holds one ``<name>.parquet`` per table (a file or a
 directory of part files).  A *versioned table* is a directory of complete
-versions ``v=<n>`` plus commit markers written last, so a
+versions, each in a folder of its own, plus commit markers written last, so a
 reader never sees a half-written table and a failed rewrite leaves the old
 version in place.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,15 +45,16 @@ def _markers(path: str) -> str:
     return f"{path.rstrip('/')}/_commits"
 
 
-def committed_ids(spark: SparkSession, markers: str, key: str) -> DataFrame | None:
-    """Commit markers under ``markers`` as a DataFrame of ``key`` values, or None if none exist.
+def committed_ids(spark: SparkSession, markers: str, key: str, extra: str | None = None) -> DataFrame | None:
+    """Commit markers under ``markers`` as a DataFrame of ``key`` (and ``extra`` fields), or None.
 
     Each commit is its own new directory ``<key>=<n>``; a marker is only ever
     added, never rewritten, so a reader sees either the old or the new state.
     """
+    fields = f"committed boolean, {key} bigint" + (f", {extra}" if extra else "")
+    names = [key] + ([e.split()[0] for e in extra.split(",")] if extra else [])
     try:
-        return (spark.read.schema(f"committed boolean, {key} bigint").json(markers)
-                .filter(F.col("committed")).select(key))
+        return spark.read.schema(fields).json(markers).filter(F.col("committed")).select(*names)
     except Exception as exc:
         text = str(exc)
         if "PATH_NOT_FOUND" in text or "does not exist" in text:
@@ -59,45 +62,58 @@ def committed_ids(spark: SparkSession, markers: str, key: str) -> DataFrame | No
         raise
 
 
-def write_marker(spark: SparkSession, markers: str, key: str, value: int) -> None:
-    (spark.range(1).select(F.lit(True).alias("committed"))
-     .coalesce(1).write.mode("overwrite").json(f"{markers}/{key}={value}"))
+def write_marker(spark: SparkSession, markers: str, key: str, value: int, **info) -> None:
+    """Add the marker ``<key>=<value>``; fails if it already exists."""
+    cols = [F.lit(True).alias("committed")] + [F.lit(v).alias(k) for k, v in info.items()]
+    (spark.range(1).select(*cols).coalesce(1)
+     .write.mode("errorifexists").json(f"{markers}/{key}={value}"))
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """The newest committed version number of a versioned table, or None."""
-    ids = committed_ids(spark, _markers(path), "version")
+def _latest(spark: SparkSession, path: str, version: int | None = None):
+    ids = committed_ids(spark, _markers(path), "version", extra="folder string")
     if ids is None:
         return None
-    return ids.agg(F.max("version")).collect()[0][0]
+    if version is not None:
+        ids = ids.filter(F.col("version") == version)
+    row = ids.orderBy(F.col("version").desc()).limit(1).collect()
+    return (row[0]["version"], row[0]["folder"]) if row else None
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """The newest committed version number of a versioned table, or None."""
+    latest = _latest(spark, path)
+    return None if latest is None else latest[0]
 
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    version = current_version(spark, path)
-    if version is None:
+def read_versioned(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The current version of a versioned table, or the committed ``version`` given."""
+    latest = _latest(spark, path, version)
+    if latest is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/v={version}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{latest[1]}")
 
 
 def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
                       max_records_per_file: int | None = None) -> int:
     """Write ``df`` as the next version of the table at ``path`` and make it current.
 
-    The commit marker is written only after the new version's files are
-    complete, so readers switch from the old complete table to the new one.
-    Old versions stay for readers still scanning them.
+    The version goes into a folder of its own; the commit marker naming it
+    is written only after its files are complete, so readers switch from the
+    old complete table to the new one, and a failed rewrite leaves nothing a
+    reader would see.  Old versions stay for readers still scanning them.
     """
     spark = df.sparkSession
     version = (current_version(spark, path) or 0) + 1
+    folder = f"v={version}-{uuid.uuid4().hex[:12]}"
     # Files become visible through the marker, not the directory, so tasks may
     # commit straight into the version folder (one rename per file, not two).
-    writer = df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/v={version}")
-    write_marker(spark, _markers(path), "version", version)
+    writer.parquet(f"{path.rstrip('/')}/{folder}")
+    write_marker(spark, _markers(path), "version", version, folder=folder)
     return version
 
 

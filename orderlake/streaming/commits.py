@@ -1,20 +1,28 @@
 """Per-batch outputs made visible together by a commit marker.
 
-A micro-batch writes each of its outputs into its own ``batch_id=<n>``
-partition (overwriting whatever a failed earlier attempt left there) and
-then adds ``_commits/batch_id=<n>``.  Readers consider only batches up to
-the newest marker, so a batch's outputs appear together or not at all,
-and a retried batch id that already has a marker is skipped.
+Each run of a micro-batch is an *attempt* with its own id.  The attempt
+writes each of its outputs into ``<output>/batch_id=<n>/attempt=<id>`` and
+then adds the marker ``_commits/batch_id=<n>`` naming the attempt.  Readers
+take, for every committed batch, only the files of its committed attempt,
+so a batch's outputs appear together or not at all, files left by a failed
+attempt are never read, and nothing is ever deleted or overwritten.  A
+batch id that already has a marker is skipped when it is delivered again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sources.tables import committed_ids
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 class BatchLog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -27,31 +35,47 @@ class BatchLog:
     def path(self, output: str) -> str:
         return f"{self.location}/{output}"
 
+    def committed(self) -> DataFrame | None:
+        """(batch_id, attempt) of every committed batch, or None before the first commit."""
+        return committed_ids(self.spark, self.markers, "batch_id", extra="attempt string")
+
     def last_committed(self) -> int | None:
-        ids = committed_ids(self.spark, self.markers, "batch_id")
-        return None if ids is None else ids.agg(F.max("batch_id")).collect()[0][0]
+        done = self.committed()
+        return None if done is None else done.agg(F.max("batch_id")).collect()[0][0]
+
+    def marker(self, batch_id: int) -> dict:
+        rows = self.spark.read.json(f"{self.markers}/batch_id={batch_id}").collect()
+        return rows[0].asDict() if rows else {}
 
-    def marker_value(self, batch_id: int, field: str):
-        rows = self.spark.read.json(f"{self.markers}/batch_id={batch_id}").select(field).collect()
-        return rows[0][0] if rows else None
+    def write(self, df: DataFrame, output: str, batch_id: int, attempt: str) -> None:
+        """Write one attempt's part of ``output`` into a folder of its own."""
+        df.write.mode("errorifexists").parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}")
 
-    def write(self, df: DataFrame, output: str, batch_id: int) -> None:
-        """Write one batch's part of ``output``, replacing a failed attempt's files."""
-        df.write.mode("overwrite").parquet(f"{self.path(output)}/batch_id={batch_id}")
+    def read_attempt(self, output: str, batch_id: int, attempt: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}")
 
     def read_batch(self, output: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(output)}/batch_id={batch_id}")
+        """One committed batch's part of ``output``."""
+        return self.read_attempt(output, batch_id, self.marker(batch_id)["attempt"])
 
     def read_committed(self, output: str, upto: int | None = None) -> DataFrame | None:
-        """Committed batches of an appended output: up to ``upto`` if given (a batch id
-        known to be committed), else up to the newest marker."""
-        last = upto if upto is not None else self.last_committed()
-        if last is None:
+        """The committed attempts of all batches of an appended output, optionally up to ``upto``.
+
+        The (batch, attempt) pairs come from the markers, one small row per
+        batch, and are joined on the partition columns, so only the
+        committed attempts' folders are scanned.
+        """
+        done = self.committed()
+        if done is None:
             return None
-        df = self.spark.read.parquet(self.path(output))
-        return df.filter(F.col("batch_id") <= last).drop("batch_id")
+        if upto is not None:
+            done = done.filter(F.col("batch_id") <= upto)
+        files = self.spark.read.option("basePath", self.path(output)).parquet(self.path(output))
+        return files.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
-    def commit(self, batch_id: int, **info) -> None:
-        cols = [F.lit(True).alias("committed")] + [F.lit(v).alias(k) for k, v in info.items()]
+    def commit(self, batch_id: int, attempt: str, **info) -> None:
+        """Make the attempt's outputs visible.  Fails if the batch already has a marker."""
+        cols = [F.lit(True).alias("committed"), F.lit(attempt).alias("attempt")]
+        cols += [F.lit(v).alias(k) for k, v in info.items()]
         (self.spark.range(1).select(*cols).coalesce(1)
-         .write.mode("overwrite").json(f"{self.markers}/batch_id={batch_id}"))
+         .write.mode("errorifexists").json(f"{self.markers}/batch_id={batch_id}"))

@@ -19,7 +19,7 @@ from orderlake.functions.aggregates import row_count
 from orderlake.functions.time import calendar_date
 from orderlake.operators.decode import accepted_messages
 from orderlake.schemas import MONEY_SUM
-from orderlake.streaming.commits import BatchLog
+from orderlake.streaming.commits import BatchLog, new_attempt
 
 DAILY = "daily_sales"
 
@@ -48,8 +48,9 @@ class _MergeUpdates:
         if last is not None:
             previous = self.log.read_batch(DAILY, last)
             merged = previous.join(updates.select("sales_date"), "sales_date", "left_anti").unionByName(updates)
-        self.log.write(merged, DAILY, batch_id)
-        self.log.commit(batch_id)
+        attempt = new_attempt()
+        self.log.write(merged, DAILY, batch_id, attempt)
+        self.log.commit(batch_id, attempt)
 
 
 def start_daily_sales(messages: DataFrame, location: str, trigger: dict | None = None,

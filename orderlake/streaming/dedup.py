@@ -25,7 +25,7 @@ from orderlake.operators.decode import accepted_messages
 from orderlake.operators.dedup import first_arrivals, known_ids
 from orderlake.schemas import ORDER_FIELDS, ORDERS
 from orderlake.sources.tables import spread_for_cpu
-from orderlake.streaming.commits import BatchLog
+from orderlake.streaming.commits import BatchLog, new_attempt
 
 ORDERS_OUTPUT = "orders"
 
@@ -42,8 +42,9 @@ class _AppendFirstArrivals:
         try:
             history = self.log.read_committed(ORDERS_OUTPUT, upto=last) if last is not None else None
             new = firsts if history is None else firsts.join(known_ids(history, firsts), "order_id", "left_anti")
-            self.log.write(new.select(*ORDER_FIELDS), ORDERS_OUTPUT, batch_id)
-            self.log.commit(batch_id)
+            attempt = new_attempt()
+            self.log.write(new.select(*ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
+            self.log.commit(batch_id, attempt)
         finally:
             firsts.unpersist()
 

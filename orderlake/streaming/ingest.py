@@ -14,8 +14,10 @@ One checkpointed ``foreachBatch`` query does, per micro-batch:
    write a fresh dashboard snapshot from them and the rollup;
 6. write the batch's commit marker, which makes 2-5 visible together.
 
-Batches run in order, and a batch id that already has a marker is skipped,
-so a restart from the checkpoint neither loses nor double-counts a batch.
+Every run of a batch writes into folders of its own attempt, and readers
+take only the attempt a marker names (see ``commits``).  Batches run in
+order, and a batch id that already has a marker is skipped, so a restart
+from the checkpoint neither loses nor double-counts a batch.
 Messages must reach the stream in arrival order (Kafka offsets, or files
 named in arrival order).
 """
@@ -38,7 +40,7 @@ from orderlake.operators.rollup import daily_deltas, merge_rollup
 from orderlake.plans import dashboard
 from orderlake.schemas import DAILY_ROLLUP, MONEY_SUM, ORDER_FIELDS
 from orderlake.sources.tables import spread_for_cpu
-from orderlake.streaming.commits import BatchLog
+from orderlake.streaming.commits import BatchLog, new_attempt
 
 FACTS, REJECTS, ROLLUP, PRODUCT_TOTALS, SNAPSHOTS = "facts", "rejects", "rollup", "product_totals", "snapshots"
 
@@ -77,7 +79,8 @@ class IngestTables:
         last = self.log.last_committed()
         if last is None:
             return None
-        return self.spark.read.text(f"{self.log.path(SNAPSHOTS)}/batch_id={last}")
+        attempt = self.log.marker(last)["attempt"]
+        return self.spark.read.text(f"{self.log.path(SNAPSHOTS)}/batch_id={last}/attempt={attempt}")
 
 
 def _merge_product_totals(previous: DataFrame, orders: DataFrame) -> DataFrame:
@@ -120,14 +123,14 @@ class OrderIngest:
         spark = batch.sparkSession
         classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._process(spark, log, last, classified, batch_id)
+            self._process(spark, log, last, classified, batch_id, new_attempt())
         finally:
             classified.unpersist()
 
-    def _process(self, spark, log: BatchLog, last, classified: DataFrame, batch_id: int) -> None:
+    def _process(self, spark, log: BatchLog, last, classified: DataFrame, batch_id: int, attempt: str) -> None:
         log.write(classified.filter(F.col("reject_reason").isNotNull())
                   .select("seq", "topic_partition", "msg_offset", "payload", "reject_reason"),
-                  REJECTS, batch_id)
+                  REJECTS, batch_id, attempt)
 
         accepted = classified.filter(F.col("reject_reason").isNull())
         firsts = first_arrivals(accepted).persist(StorageLevel.MEMORY_AND_DISK)
@@ -137,34 +140,35 @@ class OrderIngest:
             if earlier is not None:
                 history = history.unionByName(earlier.select("order_id"))
             new_facts = firsts.join(known_ids(history, firsts), "order_id", "left_anti").select(*ORDER_FIELDS)
-            log.write(new_facts, FACTS, batch_id)
+            log.write(new_facts, FACTS, batch_id, attempt)
         finally:
             firsts.unpersist()
-        inserted = log.read_batch(FACTS, batch_id)
+        inserted = log.read_attempt(FACTS, batch_id, attempt)
 
         previous_rollup = self.tables.rollup(last)
         counted = accepted if self.rollup_counts == "accepted" else inserted
         rollup = merge_rollup(previous_rollup, daily_deltas(counted))
-        log.write(rollup, ROLLUP, batch_id)
+        log.write(rollup, ROLLUP, batch_id, attempt)
 
         info = {}
         if self.snapshot:
-            rollup = log.read_batch(ROLLUP, batch_id)
+            rollup = log.read_attempt(ROLLUP, batch_id, attempt)
             previous_totals = (log.read_batch(PRODUCT_TOTALS, last) if last is not None else
                                _merge_product_totals(None, self.tables.stored_orders))
-            log.write(_merge_product_totals(previous_totals, inserted), PRODUCT_TOTALS, batch_id)
-            totals = log.read_batch(PRODUCT_TOTALS, batch_id)
+            log.write(_merge_product_totals(previous_totals, inserted), PRODUCT_TOTALS, batch_id, attempt)
+            totals = log.read_attempt(PRODUCT_TOTALS, batch_id, attempt)
             as_of = self.as_of or self._latest_arrival(log, last, classified)
             info["as_of"] = as_of.isoformat()
             snap = dashboard.snapshot_json(_snapshot_from_totals(totals, rollup, as_of))
-            snap.coalesce(1).write.mode("overwrite").text(f"{log.path(SNAPSHOTS)}/batch_id={batch_id}")
-        log.commit(batch_id, **info)
+            snap.coalesce(1).write.mode("errorifexists").text(
+                f"{log.path(SNAPSHOTS)}/batch_id={batch_id}/attempt={attempt}")
+        log.commit(batch_id, attempt, **info)
 
     @staticmethod
     def _latest_arrival(log: BatchLog, last, classified: DataFrame) -> dt.date:
         """'Today' for a live dashboard: the UTC date of the newest message received so far."""
         newest = classified.agg(F.max(utc_date("broker_ts"))).collect()[0][0]
-        before = log.marker_value(last, "as_of") if last is not None else None
+        before = log.marker(last).get("as_of") if last is not None else None
         dates = [d for d in (newest, dt.date.fromisoformat(before) if before else None) if d]
         return max(dates) if dates else dt.date.today()
 

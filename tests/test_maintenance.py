@@ -18,7 +18,7 @@ def test_compaction_keeps_every_row_and_swaps_versions(spark, data_dir, scratch)
     assert back.schema == orders.filter(F.col("order_id") % 2 == 0).schema
     assert back.exceptAll(orders.filter(F.col("order_id") % 2 == 0)).count() == 0
     # The first version stays complete for readers that started on it.
-    first = spark.read.parquet(f"{path}/v=1").drop(maintenance.ORDER_DAY).select(*ORDER_FIELDS)
+    first = read_versioned(spark, path, version=1).drop(maintenance.ORDER_DAY).select(*ORDER_FIELDS)
     assert first.exceptAll(orders).count() == 0 and orders.exceptAll(first).count() == 0
 
 

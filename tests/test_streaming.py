@@ -90,14 +90,15 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert sum(r[2] for r in tables.rollup().collect()) == 11
 
 
-def test_failed_attempt_is_rewritten(spark, scratch):
+def test_failed_attempt_is_never_read(spark, scratch):
     tables = empty_tables(spark, f"{scratch}/ingest")
     batch = messages_df(spark, eleven_payloads())
-    # A failed attempt left facts behind but no commit marker.
-    tables.log.write(first_arrivals(accepted_messages(batch)).select(*ORDERS.fieldNames()), "facts", 0)
+    # A failed attempt left facts (all eleven rows, as if undeduplicated) but no commit marker.
+    tables.log.write(accepted_messages(batch).select(*ORDERS.fieldNames()), "facts", 0, "failed")
     assert tables.log.last_committed() is None
     OrderIngest(tables)(batch, 0)
     assert tables.fact_table().count() == 9
+    assert os.path.isdir(f"{scratch}/ingest/facts/batch_id=0/attempt=failed")
 
 
 def test_inserted_only_rollup_and_stored_history(spark, scratch):
