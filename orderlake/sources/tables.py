@@ -69,14 +69,19 @@ def write_marker(spark: SparkSession, markers: str, key: str, value: int, **info
      .write.mode("errorifexists").json(f"{markers}/{key}={value}"))
 
 
-def _latest(spark: SparkSession, path: str, version: int | None = None):
-    ids = committed_ids(spark, _markers(path), "version", extra="folder string")
+def _latest(spark: SparkSession, path: str, version: int | None = None, extra: str = ""):
+    ids = committed_ids(spark, _markers(path), "version", extra="folder string" + extra)
     if ids is None:
         return None
     if version is not None:
         ids = ids.filter(F.col("version") == version)
     row = ids.orderBy(F.col("version").desc()).limit(1).collect()
-    return (row[0]["version"], row[0]["folder"]) if row else None
+    return tuple(row[0]) if row else None
+
+
+def current_marker(spark: SparkSession, path: str, extra: str) -> tuple | None:
+    """(version, folder, *extra fields) of the current version, or None."""
+    return _latest(spark, path, extra=", " + extra)
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -94,11 +99,11 @@ def read_versioned(spark: SparkSession, path: str, version: int | None = None) -
 
 
 def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                      max_records_per_file: int | None = None) -> int:
+                      max_records_per_file: int | None = None, **info) -> int:
     """Write ``df`` as the next version of the table at ``path`` and make it current.
 
     The version goes into a folder of its own; the commit marker naming it
-    is written only after its files are complete, so readers switch from the
+    (with any ``info`` fields) is written only after its files are complete, so readers switch from the
     old complete table to the new one, and a failed rewrite leaves nothing a
     reader would see.  Old versions stay for readers still scanning them.
     """
@@ -113,7 +118,7 @@ def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path.rstrip('/')}/{folder}")
-    write_marker(spark, _markers(path), "version", version, folder=folder)
+    write_marker(spark, _markers(path), "version", version, folder=folder, **info)
     return version
 
 

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.tables import committed_ids
+from orderlake.sources.tables import committed_ids, current_marker, replace_versioned
 
 
 def new_attempt() -> str:
@@ -58,20 +58,49 @@ class BatchLog:
         """One committed batch's part of ``output``."""
         return self.read_attempt(output, batch_id, self.marker(batch_id)["attempt"])
 
+    def folded_path(self, output: str) -> str:
+        return f"{self.location}/{output}_folded"
+
     def read_committed(self, output: str, upto: int | None = None) -> DataFrame | None:
-        """The committed attempts of all batches of an appended output, optionally up to ``upto``.
+        """All committed rows of an appended output, optionally up to batch ``upto``.
 
-        The (batch, attempt) pairs come from the markers, one small row per
-        batch, and are joined on the partition columns, so only the
-        committed attempts' folders are scanned.
+        Rows folded into the output's folded table (see ``fold``) come from
+        it; later batches are read from their committed attempts' folders
+        by explicit path, so no listing of old batch folders is needed.
         """
-        done = self.committed()
-        if done is None:
+        last = upto if upto is not None else self.last_committed()
+        if last is None:
+            return None
+        parts = []
+        folded = current_marker(self.spark, self.folded_path(output), "upto bigint")
+        lo = -1
+        if folded is not None and folded[2] <= last:
+            parts.append(self.spark.read.parquet(f"{self.folded_path(output)}/{folded[1]}"))
+            lo = folded[2]
+        pairs = (self.committed().filter((F.col("batch_id") > lo) & (F.col("batch_id") <= last))
+                 .orderBy("batch_id").collect())
+        if pairs:
+            paths = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in pairs]
+            parts.append(self.spark.read.parquet(*paths))
+        if not parts:
+            return None
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+
+    def fold(self, output: str, rows_per_file: int = 2_000_000) -> int | None:
+        """Rewrite every committed batch of ``output`` into one new version of its
+        folded table, so readers open a few large files instead of one folder
+        per batch.  Returns the last batch folded.  Batch folders stay in place
+        (they are only no longer read); the stream may keep running meanwhile.
+        """
+        last = self.last_committed()
+        if last is None:
             return None
-        if upto is not None:
-            done = done.filter(F.col("batch_id") <= upto)
-        files = self.spark.read.option("basePath", self.path(output)).parquet(self.path(output))
-        return files.join(F.broadcast(done), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+        rows = self.read_committed(output, upto=last)
+        replace_versioned(rows, self.folded_path(output), max_records_per_file=rows_per_file, upto=last)
+        return last
 
     def commit(self, batch_id: int, attempt: str, **info) -> None:
         """Make the attempt's outputs visible.  Fails if the batch already has a marker."""

@@ -75,6 +75,12 @@ class IngestTables:
     def rejects(self) -> DataFrame | None:
         return self.log.read_committed(REJECTS)
 
+    def fold(self) -> int | None:
+        """Fold committed batches of the fact and quarantine outputs into one table each
+        (run now and then, for example daily); returns the last batch folded."""
+        self.log.fold(REJECTS)
+        return self.log.fold(FACTS)
+
     def snapshot(self) -> DataFrame | None:
         last = self.log.last_committed()
         if last is None:

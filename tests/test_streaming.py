@@ -153,3 +153,21 @@ def test_null_total_poisons_rollup_date(spark, scratch, null_first):
         handler(messages_df(spark, b, first_seq=10 * i + 1), i)
     [(day, total, count)] = tables.rollup().collect()
     assert day == dt.date(2024, 1, 1) and total is None and count == 2
+
+
+def test_folding_keeps_results(spark, scratch):
+    payloads = eleven_payloads()
+    tables = empty_tables(spark, f"{scratch}/ingest")
+    handler = OrderIngest(tables)
+    handler(messages_df(spark, payloads[:4]), 0)
+    handler(messages_df(spark, payloads[4:9], first_seq=5), 1)
+    before = sorted_rows(tables.fact_table())
+    assert tables.fold() == 1
+    assert sorted_rows(tables.fact_table()) == before
+    # Batches after the fold are read from their own folders, beside the folded table.
+    handler(messages_df(spark, payloads[9:], first_seq=10), 2)
+    expected = first_arrivals(accepted_messages(messages_df(spark, payloads))).select(*ORDERS.fieldNames())
+    assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
+    assert tables.fold() == 2
+    assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
+    assert tables.rejects() is not None
