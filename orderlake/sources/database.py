@@ -11,6 +11,7 @@ classpath.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.schemas import ORDER_FIELDS
 
@@ -64,13 +65,19 @@ def create_orders_table(spark: SparkSession, url: str, table: str, properties: d
      .option("query", "SELECT 1 AS ready").load().collect())
 
 
+def rows_to_export(orders: DataFrame, present_ids: DataFrame) -> DataFrame:
+    """The order rows whose id the database table does not hold yet (NULL ids cannot be keyed)."""
+    return (orders.select(*ORDER_FIELDS).filter(F.col("order_id").isNotNull())
+            .join(present_ids.select("order_id"), "order_id", "left_anti"))
+
+
 def export_orders(orders: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                   write_connections: int = 8, read_connections: int = 8, batch_rows: int = 10_000) -> int:
     """Append the orders whose id the database table does not hold yet; returns rows written."""
     spark = orders.sparkSession
     create_orders_table(spark, url, table, properties)
     present = read_orders_table(spark, url, table, properties, read_connections, columns=["order_id"])
-    new = orders.select(*ORDER_FIELDS).join(present, "order_id", "left_anti").persist()
+    new = rows_to_export(orders, present).persist()
     try:
         count = new.count()
         (new.repartition(write_connections).write.format("jdbc")
@@ -82,4 +89,4 @@ def export_orders(orders: DataFrame, url: str, table: str, properties: dict[str,
     return count
 
 
-__all__ = ["export_orders", "read_orders_table", "create_orders_table", "ORDER_TABLE_DDL"]
+__all__ = ["export_orders", "read_orders_table", "create_orders_table", "rows_to_export", "ORDER_TABLE_DDL"]

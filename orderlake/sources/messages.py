@@ -32,12 +32,7 @@ def read_order_stream(spark: SparkSession, folder: str | None = None, *, files:
     if kafka is not None:
         raw = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
                .options(**kafka).load())
-        return raw.select(
-            (F.col("partition").cast("bigint") * F.lit(_PARTITION_SHIFT) + F.col("offset")).alias("seq"),
-            F.col("partition").cast("int").alias("topic_partition"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("broker_ts"),
-            F.col("value").cast("string").alias("payload"))
+        return kafka_records_to_messages(raw)
     reader = spark.readStream.schema(ORDER_MESSAGES)
     if files:
         reader = reader.option("pathGlobFilter", files)
@@ -48,6 +43,19 @@ def read_order_stream(spark: SparkSession, folder: str | None = None, *, files:
     return reader.parquet(folder)
 
 
+def kafka_records_to_messages(records: DataFrame) -> DataFrame:
+    """Kafka records (partition, offset, timestamp, value) as order messages.
+
+    The payload is the value decoded as UTF-8; seq is unique across partitions.
+    """
+    return records.select(
+        (F.col("partition").cast("bigint") * F.lit(_PARTITION_SHIFT) + F.col("offset")).alias("seq"),
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("value").cast("string").alias("payload"))
+
+
 def order_time_text(ts: str = "order_date") -> F.Column:
     """yyyy-MM-ddTHH:mm:ss, plus a six-digit fraction only when microseconds are not zero."""
     base = F.date_format(F.col(ts), "yyyy-MM-dd'T'HH:mm:ss")
