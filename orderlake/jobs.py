@@ -178,6 +178,15 @@ def dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
 
 # Catalog and baskets.
 
+def top_products_by_category(spark, tables, n: int = 3):
+    return quality.top_products_by_category(_orders(spark, tables), read_table(spark, tables, "products"), n)
+
+
+def basket_attach_rate(spark, tables):
+    return pairs.basket_attach_rate(read_table(spark, tables, "basket_lines"),
+                                    read_table(spark, tables, "products"))
+
+
 def price_order_lines(spark, tables):
     return catalog.price_order_lines(read_table(spark, tables, "basket_lines"),
                                      read_table(spark, tables, "products"))

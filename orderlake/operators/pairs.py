@@ -62,3 +62,23 @@ def named_pair_counts(basket_lines: DataFrame, products: DataFrame) -> DataFrame
     return (id_pairs.join(n1, "product1_id").join(n2, "product2_id")
             .groupBy("product1_name", "product2_name")
             .agg(F.sum("line_pairs").cast("bigint").alias("times_ordered_together")))
+
+
+def basket_attach_rate(basket_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """For each ordered pair of catalog products (anchor, other) seen together: the
+    baskets holding the anchor, those also holding the other, and the share.
+
+    Built from the unordered pair counts and per-product basket counts, so
+    the pair work is done once for both directions.
+    """
+    per_basket = basket_products(basket_lines, products)
+    baskets = per_basket.groupBy("product_id").agg(row_count().alias("anchor_baskets"))
+    pairs = (_id_pairs(per_basket).groupBy("product1_id", "product2_id")
+             .agg(row_count().alias("together")))
+    both_ways = (pairs.select(F.col("product1_id").alias("anchor_id"), F.col("product2_id").alias("other_id"),
+                              "together")
+                 .unionByName(pairs.select(F.col("product2_id").alias("anchor_id"),
+                                           F.col("product1_id").alias("other_id"), "together")))
+    return (both_ways.join(baskets.withColumnRenamed("product_id", "anchor_id"), "anchor_id")
+            .select("anchor_id", "other_id", "anchor_baskets", F.col("together").alias("baskets_with_other"),
+                    (F.col("together") / F.col("anchor_baskets")).alias("attach_rate")))

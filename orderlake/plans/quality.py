@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import money_sum, row_count
@@ -71,6 +71,26 @@ def sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
                  money_sum("total").alias("revenue")))
 
 
+def top_products_by_category(orders: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` stored product names with the highest revenue within each catalog category.
+
+    Orders take the category of their product id (NULL when unknown).  The
+    ranking window runs over per-(category, name) totals, at most one row
+    per name, so a hot category never brings its orders into one task.
+    """
+    catalog = maybe_broadcast(products.select("product_id", "category"))
+    per_name = (orders.select("product_id", "product_name", "quantity", "total")
+                .join(catalog, "product_id", "left")
+                .groupBy("category", "product_name")
+                .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
+                     money_sum("total").alias("total_revenue")))
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(
+        F.col("total_revenue").desc_nulls_first(), F.col("product_name").asc_nulls_first()))
+    return (per_name.withColumn("rank", rank).filter(F.col("rank") <= n)
+            .select("category", F.col("rank").cast("int").alias("rank"), "product_name",
+                    "total_quantity", "total_revenue"))
+
+
 def order_basket_totals(basket_lines: DataFrame) -> DataFrame:
     """Per basket: lines, distinct products, units and value, counting exported copies once.
 
