@@ -9,6 +9,7 @@ import pytest
 from orderlake.operators.decode import classify_messages, decode_order_messages, order_rejects
 from tests.messages import messages_df, order_payload
 
+# Made-up order messages for the test; each case below corrupts or bends one thing.
 BASE = dict(order_id=1001, customer_id=101, product_id=1, product_name="Laptop", quantity=1, price=999.99,
             total=999.99, order_date="2024-01-01T23:30:00", payment_method="Credit Card",
             shipping_address="1 Main St")

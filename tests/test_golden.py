@@ -140,6 +140,7 @@ def test_empty_inputs(spark):
 
 
 def _orders(spark, rows_):
+    # Made-up stored orders for the test: (order_id, customer_id, total, day of January 2024).
     full = [(oid, cid, 1, "Laptop", 1, D("1.00"), total, dt.datetime(2024, 1, day), "PayPal", "1 Main St")
             for oid, cid, total, day in rows_]
     return spark.createDataFrame(full, ORDERS)
@@ -168,6 +169,7 @@ def test_growth_after_zero_month(spark):
 
 
 def test_product_pairs(spark):
+    # Made-up baskets: a repeated line (order 3) and a product missing from the catalog (99).
     baskets = {1: [1, 2, 3], 2: [1, 2], 3: [2, 3, 3], 4: [5], 5: [1, 99]}
     lines = [(o, i + 1, p, 1, D("1.00")) for o, ps in baskets.items() for i, p in enumerate(ps)]
     basket_lines = spark.createDataFrame(lines, BASKET_LINES)
