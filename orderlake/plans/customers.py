@@ -70,21 +70,25 @@ def cohort_retention_rates(orders: DataFrame) -> DataFrame:
 def new_vs_returning_daily(orders: DataFrame) -> DataFrame:
     """Per day: customers' first orders, their repeat orders, and orders with no customer.
 
-    A customer's first order is the earliest (order_date, order_id); it is
-    found by a per-customer minimum, so no order-level join is needed.
+    A customer's first order is the earliest (order_date, order_id).  Orders
+    are reduced once to (customer, day) rows with a count and the day's
+    earliest order, combined map-side so a busy account is folded before it
+    moves; a window over each customer's days (at most one row per day)
+    marks the day of the first order; a final per-day sum splits the counts.
     """
-    firsts = (orders.filter(F.col("customer_id").isNotNull())
-              .groupBy("customer_id")
-              .agg(F.min(F.struct("order_date", "order_id")).alias("first"))
-              .groupBy(calendar_date("first.order_date").alias("order_date"))
-              .agg(row_count().alias("first_orders")))
-    days = (orders.groupBy(calendar_date("order_date").alias("order_date"))
-            .agg(row_count().alias("orders"), F.count("customer_id").alias("known")))
-    return (days.join(firsts, "order_date", "left")
-            .select("order_date",
-                    F.coalesce("first_orders", F.lit(0).cast("bigint")).alias("first_orders"),
-                    (F.col("known") - F.coalesce("first_orders", F.lit(0))).cast("bigint").alias("repeat_orders"),
-                    (F.col("orders") - F.col("known")).cast("bigint").alias("unknown_orders")))
+    per_customer_day = (orders
+                        .groupBy("customer_id", calendar_date("order_date").alias("order_date"))
+                        .agg(row_count().alias("n"), F.min(F.struct("order_date", "order_id")).alias("earliest")))
+    known = F.col("customer_id").isNotNull()
+    is_first_day = known & (F.col("earliest") == F.min("earliest").over(Window.partitionBy("customer_id")))
+    return (per_customer_day
+            .withColumn("_first_day", is_first_day)
+            .groupBy("order_date")
+            .agg(F.sum(F.when(F.col("_first_day"), 1).otherwise(0)).cast("bigint").alias("first_orders"),
+                 F.sum(F.when(known, F.col("n")).otherwise(0)).cast("bigint").alias("_known"),
+                 F.sum(F.when(~known, F.col("n")).otherwise(0)).cast("bigint").alias("unknown_orders"))
+            .select("order_date", "first_orders",
+                    (F.col("_known") - F.col("first_orders")).alias("repeat_orders"), "unknown_orders"))
 
 
 def email_key(email: str = "email"):

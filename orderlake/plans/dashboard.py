@@ -104,9 +104,16 @@ def assemble_snapshot(total: DataFrame, today: DataFrame, top: DataFrame, trend:
 
 def dashboard_snapshot(orders: DataFrame, rollup: DataFrame, as_of: str | dt.date,
                        top_n: int = 5, trend_days: int = 7) -> DataFrame:
-    """Total revenue, today's revenue and orders, top products and the trend as one row."""
-    return assemble_snapshot(total_sales(orders), today_sales(rollup, as_of),
-                             top_products(orders, top_n), sales_trend(rollup, as_of, trend_days))
+    """Total revenue, today's revenue and orders, top products and the trend as one row.
+
+    The total is the sum of the per-name revenues the ranking already
+    needs.  The per-name table (one row per product name) is checkpointed
+    to the shared checkpoint folder, so the orders are scanned once for both.
+    """
+    per_name = product_name_sales(orders).checkpoint()
+    total = per_name.agg(zero_if_null_money(F.sum("total_revenue")).alias("total_sales"))
+    return assemble_snapshot(total, today_sales(rollup, as_of),
+                             rank_top_products(per_name, top_n), sales_trend(rollup, as_of, trend_days))
 
 
 def snapshot_json(snapshot: DataFrame) -> DataFrame:

@@ -45,19 +45,25 @@ def product_name_conflicts(products: DataFrame) -> DataFrame:
 def orphan_order_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders whose customer or product id is missing from its dimension table.
 
-    The catalog is small and broadcast after a size check.  Customers grow
-    with the data, so that side is a shuffled anti-join on two narrow
-    columns; adaptive execution splits the partition of a hot account
-    (the guest) across tasks.
+    One pass over the orders flags both references.  The catalog is small
+    and broadcast after a size check; customers grow with the data, so that
+    join shuffles two narrow columns and adaptive execution splits the
+    partition of a hot account (the guest) across tasks.
     """
-    customer_rows = (orders.select("order_id", "customer_id").filter(F.col("customer_id").isNotNull())
-                     .join(customers.select("customer_id"), "customer_id", "left_anti")
-                     .select("order_id", F.lit("customer").alias("missing"), F.col("customer_id").alias("ref_id")))
-    product_rows = (orders.select("order_id", "product_id").filter(F.col("product_id").isNotNull())
-                    .join(maybe_broadcast(products.select("product_id")), "product_id", "left_anti")
-                    .select("order_id", F.lit("product").alias("missing"),
-                            F.col("product_id").alias("ref_id")))
-    return customer_rows.unionByName(product_rows)
+    known_customers = customers.select("customer_id", F.lit(True).alias("_customer_known"))
+    known_products = maybe_broadcast(products.select("product_id", F.lit(True).alias("_product_known")))
+    flagged = (orders.select("order_id", "customer_id", "product_id")
+               .join(known_products, "product_id", "left")
+               .join(known_customers, "customer_id", "left"))
+    missing_customer = F.when(F.col("customer_id").isNotNull() & F.col("_customer_known").isNull(),
+                              F.struct(F.lit("customer").alias("missing"), F.col("customer_id").alias("ref_id")))
+    missing_product = F.when(F.col("product_id").isNotNull() & F.col("_product_known").isNull(),
+                             F.struct(F.lit("product").alias("missing"), F.col("product_id").alias("ref_id")))
+    return (flagged
+            .filter(missing_customer.isNotNull() | missing_product.isNotNull())
+            .select("order_id", F.explode(F.array(missing_customer, missing_product)).alias("m"))
+            .filter(F.col("m").isNotNull())
+            .select("order_id", "m.missing", "m.ref_id"))
 
 
 def sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:

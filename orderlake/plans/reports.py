@@ -151,13 +151,22 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
 def monthly_sales_growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue beside the previous calendar month's and the percentage change.
 
-    The previous month is found by an equi-join on the month shifted by one,
-    so a gap month gives NULL rather than an older month.
+    Each month's total is emitted twice, as itself and shifted one month
+    forward as the next month's "previous"; one small group-by over month
+    pairs them.  A month after a gap gets NULL rather than an older month,
+    and the orders are scanned and aggregated once.
     """
     months = monthly_sales(orders)
-    previous = months.select(F.add_months("month", 1).alias("month"),
-                             F.col("monthly_sales").alias("previous_month_sales"))
-    return (months.join(previous, "month", "left")
+    as_current = F.struct(F.col("month"), F.lit(True).alias("current"), F.col("monthly_sales").alias("sales"))
+    as_previous = F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("current"),
+                           F.col("monthly_sales").alias("sales"))
+    paired = (months.select(F.explode(F.array(as_current, as_previous)).alias("r")).select("r.*")
+              .groupBy("month")
+              .agg(F.max(F.col("current").cast("int")).alias("has_current"),
+                   F.max(F.when(F.col("current"), F.col("sales"))).alias("monthly_sales"),
+                   F.max(F.when(~F.col("current"), F.col("sales"))).alias("previous_month_sales"))
+              .filter(F.col("has_current") == 1))
+    return (paired
             .select("month", "monthly_sales", "previous_month_sales",
                     percent(F.col("monthly_sales") - F.col("previous_month_sales"),
                             F.col("previous_month_sales")).alias("growth_rate_percentage"))
