@@ -46,10 +46,6 @@ def latest_rollup_date(rollup_table: DataFrame) -> dt.date | None:
     return rollup_table.agg(F.max("sales_date")).collect()[0][0]
 
 
-def latest_order_date(orders: DataFrame) -> dt.date | None:
-    return orders.agg(F.max(F.col("order_date").cast("date"))).collect()[0][0]
-
-
 def latest_arrival_date(messages: DataFrame) -> dt.date | None:
     return messages.agg(F.max(utc_date("broker_ts"))).collect()[0][0]
 
@@ -171,9 +167,9 @@ def sales_trend(spark, tables, as_of: str | dt.date | None = None, days: int = 7
 
 
 def dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
-    orders = _orders(spark, tables)
-    as_of = as_of or latest_order_date(orders) or dt.date.today()
-    return dashboard.dashboard_snapshot(orders, _rollup(spark, tables), as_of)
+    rollup_table = _rollup(spark, tables)
+    as_of = as_of or latest_rollup_date(rollup_table) or dt.date.today()
+    return dashboard.dashboard_snapshot(_orders(spark, tables), rollup_table, as_of)
 
 
 # Catalog and baskets.

@@ -1,5 +1,5 @@
 WITH params AS (
-    SELECT CAST(MAX(order_date) AS DATE) AS as_of FROM store_orders
+    SELECT MAX(sales_date) AS as_of FROM rollup_state
 ), top AS (
     SELECT product_name, CAST(SUM(quantity) AS BIGINT) AS total_quantity, CAST(SUM(total) AS DECIMAL(20, 2)) AS total_revenue
     FROM store_orders GROUP BY product_name
