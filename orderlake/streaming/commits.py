@@ -36,7 +36,12 @@ class BatchLog:
         return f"{self.location}/{output}"
 
     def committed(self) -> DataFrame | None:
-        """(batch_id, attempt) of every committed batch, or None before the first commit."""
+        """(batch_id, attempt) of every committed batch, or None before the first commit.
+
+        Lists every marker; readers outside the stream use it.  The stream's
+        own batches use the point reads below, since Spark runs batch n only
+        after batch n - 1 has committed.
+        """
         return committed_ids(self.spark, self.markers, "batch_id", extra="attempt string")
 
     def last_committed(self) -> int | None:
@@ -44,9 +49,27 @@ class BatchLog:
         return None if done is None else done.agg(F.max("batch_id")).collect()[0][0]
 
     def marker(self, batch_id: int) -> dict:
-        rows = self.spark.read.json(f"{self.markers}/batch_id={batch_id}").collect()
+        """The marker of one batch ({} if it has none), read by its own path."""
+        try:
+            rows = self.spark.read.json(f"{self.markers}/batch_id={batch_id}").collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return {}
+            raise
         return rows[0].asDict() if rows else {}
 
+    def is_committed(self, batch_id: int) -> bool:
+        return bool(self.marker(batch_id).get("committed"))
+
+    def attempts(self, after: int, upto: int) -> list[tuple[int, str]]:
+        """(batch, attempt) for the committed batches after ``after`` up to ``upto``,
+        read from their markers by explicit path (no listing of older markers)."""
+        if upto <= after:
+            return []
+        paths = [f"{self.markers}/batch_id={b}" for b in range(after + 1, upto + 1)]
+        rows = self.spark.read.schema("committed boolean, attempt string, batch bigint").json(paths).collect()
+        return sorted((r["batch"], r["attempt"]) for r in rows if r["committed"])
+
     def write(self, df: DataFrame, output: str, batch_id: int, attempt: str) -> None:
         """Write one attempt's part of ``output`` into a folder of its own."""
         df.write.mode("errorifexists").parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}")
@@ -62,23 +85,23 @@ class BatchLog:
         return f"{self.location}/{output}_folded"
 
     def read_committed(self, output: str, upto: int | None = None) -> DataFrame | None:
-        """All committed rows of an appended output, optionally up to batch ``upto``.
+        """All committed rows of an appended output, up to batch ``upto`` (a batch known
+        to be committed) or, if not given, up to the newest marker.
 
         Rows folded into the output's folded table (see ``fold``) come from
-        it; later batches are read from their committed attempts' folders
-        by explicit path, so no listing of old batch folders is needed.
+        it; later batches are read from their committed attempts' folders by
+        explicit path, so old batch folders and markers are never listed.
         """
         last = upto if upto is not None else self.last_committed()
         if last is None:
             return None
         parts = []
         folded = current_marker(self.spark, self.folded_path(output), "upto bigint")
-        lo = -1
+        after = -1
         if folded is not None and folded[2] <= last:
             parts.append(self.spark.read.parquet(f"{self.folded_path(output)}/{folded[1]}"))
-            lo = folded[2]
-        pairs = (self.committed().filter((F.col("batch_id") > lo) & (F.col("batch_id") <= last))
-                 .orderBy("batch_id").collect())
+            after = folded[2]
+        pairs = self.attempts(after, last)
         if pairs:
             paths = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in pairs]
             parts.append(self.spark.read.parquet(*paths))
@@ -104,7 +127,8 @@ class BatchLog:
 
     def commit(self, batch_id: int, attempt: str, **info) -> None:
         """Make the attempt's outputs visible.  Fails if the batch already has a marker."""
-        cols = [F.lit(True).alias("committed"), F.lit(attempt).alias("attempt")]
+        cols = [F.lit(True).alias("committed"), F.lit(attempt).alias("attempt"),
+                F.lit(batch_id).cast("bigint").alias("batch")]
         cols += [F.lit(v).alias(k) for k, v in info.items()]
         (self.spark.range(1).select(*cols).coalesce(1)
          .write.mode("errorifexists").json(f"{self.markers}/batch_id={batch_id}"))

@@ -41,9 +41,9 @@ class _MergeUpdates:
         self.log = log
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        last = self.log.last_committed()
-        if last is not None and batch_id <= last:
-            return
+        if self.log.is_committed(batch_id):
+            return  # already committed before a restart
+        last = batch_id - 1 if batch_id > 0 else None  # Spark runs n only after n - 1 committed
         merged = updates
         if last is not None:
             previous = self.log.read_batch(DAILY, last)

@@ -35,9 +35,9 @@ class _AppendFirstArrivals:
         self.log = log
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.log.last_committed()
-        if last is not None and batch_id <= last:
-            return
+        if self.log.is_committed(batch_id):
+            return  # already committed before a restart
+        last = batch_id - 1 if batch_id > 0 else None  # Spark runs n only after n - 1 committed
         firsts = first_arrivals(accepted_messages(spread_for_cpu(batch))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             history = self.log.read_committed(ORDERS_OUTPUT, upto=last) if last is not None else None

@@ -123,9 +123,10 @@ class OrderIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         log = self.tables.log
-        last = log.last_committed()
-        if last is not None and batch_id <= last:
+        if log.is_committed(batch_id):
             return  # already committed before a restart
+        # Spark starts batch n only after batch n - 1 has committed.
+        last = batch_id - 1 if batch_id > 0 else None
         spark = batch.sparkSession
         classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
