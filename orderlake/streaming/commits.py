@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.sources.tables import committed_ids, current_marker, replace_versioned
+from orderlake.sources.tables import committed_ids, replace_versioned
 
 
 def new_attempt() -> str:
@@ -84,45 +84,48 @@ class BatchLog:
     def folded_path(self, output: str) -> str:
         return f"{self.location}/{output}_folded"
 
+    def folded_segments(self, output: str) -> list[tuple[int, str, int]]:
+        """(segment, folder, last batch) of every folded segment of ``output``, oldest first."""
+        segments = committed_ids(self.spark, f"{self.folded_path(output)}/_commits", "version",
+                                 extra="folder string, upto bigint")
+        return [] if segments is None else sorted(tuple(r) for r in segments.collect())
+
     def read_committed(self, output: str, upto: int | None = None) -> DataFrame | None:
         """All committed rows of an appended output, up to batch ``upto`` (a batch known
         to be committed) or, if not given, up to the newest marker.
 
-        Rows folded into the output's folded table (see ``fold``) come from
-        it; later batches are read from their committed attempts' folders by
-        explicit path, so old batch folders and markers are never listed.
+        Rows of folded segments (see ``fold``) come from those; later batches
+        are read from their committed attempts' folders by explicit path, so
+        old batch folders and markers are never listed.
         """
         last = upto if upto is not None else self.last_committed()
         if last is None:
             return None
-        parts = []
-        folded = current_marker(self.spark, self.folded_path(output), "upto bigint")
-        after = -1
-        if folded is not None and folded[2] <= last:
-            parts.append(self.spark.read.parquet(f"{self.folded_path(output)}/{folded[1]}"))
-            after = folded[2]
-        pairs = self.attempts(after, last)
-        if pairs:
-            paths = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in pairs]
-            parts.append(self.spark.read.parquet(*paths))
-        if not parts:
-            return None
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
+        paths, after = [], -1
+        for _, folder, seg_upto in self.folded_segments(output):
+            if seg_upto <= last:
+                paths.append(f"{self.folded_path(output)}/{folder}")
+                after = max(after, seg_upto)
+        paths += [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in self.attempts(after, last)]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def fold(self, output: str, rows_per_file: int = 2_000_000) -> int | None:
-        """Rewrite every committed batch of ``output`` into one new version of its
-        folded table, so readers open a few large files instead of one folder
-        per batch.  Returns the last batch folded.  Batch folders stay in place
-        (they are only no longer read); the stream may keep running meanwhile.
+        """Rewrite the committed batches since the previous fold into one new segment of
+        the output's folded table, so readers open a few large files instead of one
+        folder per batch.  Each fold writes only new batches.  Returns the last batch
+        folded.  Batch folders stay in place (they are only no longer read); the
+        stream may keep running meanwhile.
         """
         last = self.last_committed()
         if last is None:
             return None
-        rows = self.read_committed(output, upto=last)
-        replace_versioned(rows, self.folded_path(output), max_records_per_file=rows_per_file, upto=last)
+        segments = self.folded_segments(output)
+        after = max((seg[2] for seg in segments), default=-1)
+        if last <= after:
+            return after
+        paths = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in self.attempts(after, last)]
+        replace_versioned(self.spark.read.parquet(*paths), self.folded_path(output),
+                          max_records_per_file=rows_per_file, upto=last)
         return last
 
     def commit(self, batch_id: int, attempt: str, **info) -> None:

@@ -113,13 +113,14 @@ class OrderIngest:
     """The per-batch work of the ingest stream (see module docstring)."""
 
     def __init__(self, tables: IngestTables, rollup_counts: str = "accepted",
-                 snapshot: bool = False, as_of: dt.date | None = None):
+                 snapshot: bool = False, as_of: dt.date | None = None, fold_every: int | None = None):
         if rollup_counts not in ("accepted", "inserted"):
             raise ValueError("rollup_counts must be 'accepted' or 'inserted'")
         self.tables = tables
         self.rollup_counts = rollup_counts
         self.snapshot = snapshot
         self.as_of = as_of
+        self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         log = self.tables.log
@@ -133,6 +134,8 @@ class OrderIngest:
             self._process(spark, log, last, classified, batch_id, new_attempt())
         finally:
             classified.unpersist()
+        if self.fold_every and (batch_id + 1) % self.fold_every == 0:
+            self.tables.fold()
 
     def _process(self, spark, log: BatchLog, last, classified: DataFrame, batch_id: int, attempt: str) -> None:
         log.write(classified.filter(F.col("reject_reason").isNotNull())
@@ -181,10 +184,14 @@ class OrderIngest:
 
 
 def start_ingest(stream: DataFrame, tables: IngestTables, *, rollup_counts: str = "accepted",
-                 snapshot: bool = False, as_of: dt.date | None = None,
+                 snapshot: bool = False, as_of: dt.date | None = None, fold_every: int | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start the ingest query; its checkpoint lives beside its outputs."""
-    handler = OrderIngest(tables, rollup_counts, snapshot, as_of)
+    """Start the ingest query; its checkpoint lives beside its outputs.
+
+    ``fold_every`` folds the committed fact and quarantine batches into a new
+    segment after every that many batches, so readers keep opening few files.
+    """
+    handler = OrderIngest(tables, rollup_counts, snapshot, as_of, fold_every)
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", f"{tables.location}/checkpoint"))
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))

@@ -170,4 +170,18 @@ def test_folding_keeps_results(spark, scratch):
     assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
     assert tables.fold() == 2
     assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
+    assert tables.fold() == 2  # nothing new to fold
+    segments = tables.log.folded_segments("facts")
+    assert [s[2] for s in segments] == [1, 2]
+    # Each segment holds only the batches since the previous fold.
+    assert spark.read.parquet(f"{scratch}/ingest/facts_folded/{segments[1][1]}").count() == 2
     assert tables.rejects() is not None
+
+
+def test_ingest_folds_as_it_goes(spark, scratch):
+    write_topic(spark, f"{scratch}/topic", eleven_payloads(), [4, 9])
+    tables = empty_tables(spark, f"{scratch}/ingest")
+    start_ingest(topic(spark, f"{scratch}/topic"), tables, fold_every=2, trigger=AVAILABLE_NOW).awaitTermination()
+    assert [s[2] for s in tables.log.folded_segments("facts")] == [1]
+    expected = first_arrivals(accepted_messages(messages_df(spark, eleven_payloads()))).select(*ORDERS.fieldNames())
+    assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
