@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.time import utc_date
 from orderlake.operators import catalog, decode, pairs, sketches
 from orderlake.plans import customers as cust
 from orderlake.plans import dashboard, monitoring, quality, reports
@@ -46,10 +45,6 @@ def latest_rollup_date(rollup_table: DataFrame) -> dt.date | None:
     return rollup_table.agg(F.max("sales_date")).collect()[0][0]
 
 
-def latest_arrival_date(messages: DataFrame) -> dt.date | None:
-    return messages.agg(F.max(utc_date("broker_ts"))).collect()[0][0]
-
-
 # Reports over stored orders.
 
 def daily_sales_performance(spark, tables):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import maybe_broadcast
+from orderlake.operators.joins import join_dimension, maybe_broadcast
 
 NAME_LIMIT = 100
 
@@ -41,8 +41,8 @@ def price_order_lines(basket_lines: DataFrame, products: DataFrame) -> DataFrame
     broadcast after a size check, so a best-selling product does not skew
     a shuffle.
     """
-    catalog = maybe_broadcast(products.select("product_id", "product_name", "price"))
-    return (basket_lines.select("order_id", "line_no", "product_id", "quantity")
-            .join(catalog, "product_id")
+    catalog = products.select("product_id", "product_name", "price")
+    return (join_dimension(basket_lines.select("order_id", "line_no", "product_id", "quantity"), catalog,
+                           "product_id")
             .select("order_id", "line_no", "product_id", "product_name", "quantity", "price",
                     (F.col("price") * F.col("quantity")).alias("total")))

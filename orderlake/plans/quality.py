@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import money_sum, row_count
-from orderlake.operators.joins import maybe_broadcast
+from orderlake.operators.joins import join_dimension, maybe_broadcast
 from orderlake.schemas import MONEY_SUM
 
 
@@ -68,9 +68,8 @@ def orphan_order_references(orders: DataFrame, customers: DataFrame, products: D
 
 def sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per catalog category; unknown products fall in NULL."""
-    catalog = maybe_broadcast(products.select("product_id", "category"))
-    return (orders.select("product_id", "quantity", "total")
-            .join(catalog, "product_id", "left")
+    return (join_dimension(orders.select("product_id", "quantity", "total"),
+                           products.select("product_id", "category"), "product_id", "left")
             .groupBy("category")
             .agg(row_count().alias("orders"),
                  F.sum("quantity").cast("bigint").alias("units"),

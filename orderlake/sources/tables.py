@@ -79,11 +79,6 @@ def _latest(spark: SparkSession, path: str, version: int | None = None, extra: s
     return tuple(row[0]) if row else None
 
 
-def current_marker(spark: SparkSession, path: str, extra: str) -> tuple | None:
-    """(version, folder, *extra fields) of the current version, or None."""
-    return _latest(spark, path, extra=", " + extra)
-
-
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The newest committed version number of a versioned table, or None."""
     latest = _latest(spark, path)
