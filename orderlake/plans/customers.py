@@ -91,6 +91,33 @@ def new_vs_returning_daily(orders: DataFrame) -> DataFrame:
                     (F.col("_known") - F.col("first_orders")).alias("repeat_orders"), "unknown_orders"))
 
 
+def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
+    """How often consecutive orders of one customer lie a given number of whole days
+    apart: one row per gap in whole 24-hour periods, with the number of intervals.
+
+    Orders are reduced to (customer, day) rows first.  Consecutive orders on
+    the same day are always 0 whole days apart, so a day with n orders adds
+    n - 1 such intervals; between days, the gap runs from one active day's
+    last order to the next active day's first.  The only window runs over a
+    customer's active days, never over their orders, so a busy account
+    stays small.  Orders without a customer are left out.
+    """
+    days = (orders.filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", calendar_date("order_date").alias("day"))
+            .agg(row_count().alias("n"), F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    previous_last = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
+    between_days = (days.withColumn("previous_last", previous_last)
+                    .filter(F.col("previous_last").isNotNull())
+                    .groupBy(whole_days_between("previous_last", "first").alias("gap_days"))
+                    .agg(row_count().alias("intervals")))
+    same_day = (days.filter(F.col("n") > 1)
+                .agg(F.sum(F.col("n") - 1).cast("bigint").alias("intervals"))
+                .filter(F.col("intervals").isNotNull())
+                .select(F.lit(0).cast("bigint").alias("gap_days"), "intervals"))
+    return (between_days.unionByName(same_day)
+            .groupBy("gap_days").agg(F.sum("intervals").cast("bigint").alias("intervals")))
+
+
 def email_key(email: str = "email"):
     """Email with surrounding (Unicode) white space removed and letters lower-cased."""
     return F.lower(F.regexp_replace(F.col(email), r"(?U)^\s+|\s+$", ""))

@@ -200,3 +200,21 @@ def test_upsert_daily_sales_is_independent_of_batching(spark, accepted, rollup):
     for lo, hi in ((1, 4), (5, 9), (10, 11)):
         state = upsert_daily_sales(state, accepted.filter(f"seq between {lo} and {hi}"))
     assert sorted(rows(state)) == sorted(rows(rollup))
+
+
+def test_repeat_purchase_intervals(spark):
+    from orderlake.plans.customers import repeat_purchase_intervals
+
+    d = dt.datetime
+    # Made-up orders: customer 1 orders three times on one day, then 23 h 59 min later across
+    # midnight, then exactly 24 h later; customer 2 once; NULL customers are left out.
+    rows = [(1, 1, d(2024, 1, 1, 8)), (2, 1, d(2024, 1, 1, 9)), (3, 1, d(2024, 1, 1, 9)),
+            (4, 1, d(2024, 1, 2, 8, 59)), (5, 1, d(2024, 1, 3, 8, 59)), (6, 2, d(2024, 1, 5)),
+            (7, None, d(2024, 1, 1)), (8, None, d(2024, 1, 9))]
+    orders = spark.createDataFrame(
+        [(o, c, 1, "Laptop", 1, D("1.00"), D("1.00"), t, "PayPal", "x") for o, c, t in rows], ORDERS)
+    assert sorted(rows_(repeat_purchase_intervals(orders))) == [(0, 3), (1, 1)]
+
+
+def rows_(df):
+    return [tuple(r) for r in df.collect()]
