@@ -123,6 +123,10 @@ def new_vs_returning_daily(spark, tables):
     return cust.new_vs_returning_daily(_orders(spark, tables))
 
 
+def customer_order_gaps(spark, tables):
+    return cust.customer_order_gaps(_orders(spark, tables))
+
+
 def repeat_purchase_intervals(spark, tables):
     return cust.repeat_purchase_intervals(_orders(spark, tables))
 

@@ -91,6 +91,37 @@ def new_vs_returning_daily(orders: DataFrame) -> DataFrame:
                     (F.col("_known") - F.col("first_orders")).alias("repeat_orders"), "unknown_orders"))
 
 
+def _gap_weights(orders: DataFrame) -> DataFrame:
+    """(customer_id, gap_days, weight): every consecutive-order interval of every customer,
+    with runs of same-day intervals (all 0 days) carried as one row with their count."""
+    days = (orders.filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", calendar_date("order_date").alias("day"))
+            .agg(row_count().alias("n"), F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    previous_last = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
+    between_days = (days.withColumn("previous_last", previous_last)
+                    .filter(F.col("previous_last").isNotNull())
+                    .select("customer_id", whole_days_between("previous_last", "first").alias("gap_days"),
+                            F.lit(1).cast("bigint").alias("weight")))
+    same_day = (days.filter(F.col("n") > 1)
+                .select("customer_id", F.lit(0).cast("bigint").alias("gap_days"),
+                        (F.col("n") - 1).cast("bigint").alias("weight")))
+    return between_days.unionByName(same_day)
+
+
+def customer_order_gaps(orders: DataFrame) -> DataFrame:
+    """Per customer with at least two orders: the number of consecutive-order intervals,
+    and their median and longest gap in whole days, for churn warnings.
+
+    The median is exact (linear interpolation between the middle values), from
+    weighted gap values, so a customer's runs of same-day orders never expand.
+    """
+    return (_gap_weights(orders)
+            .groupBy("customer_id")
+            .agg(F.sum("weight").cast("bigint").alias("intervals"),
+                 F.percentile(F.col("gap_days"), 0.5, F.col("weight")).alias("median_gap_days"),
+                 F.max("gap_days").alias("longest_gap_days")))
+
+
 def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
     """How often consecutive orders of one customer lie a given number of whole days
     apart: one row per gap in whole 24-hour periods, with the number of intervals.
@@ -102,20 +133,8 @@ def repeat_purchase_intervals(orders: DataFrame) -> DataFrame:
     customer's active days, never over their orders, so a busy account
     stays small.  Orders without a customer are left out.
     """
-    days = (orders.filter(F.col("customer_id").isNotNull())
-            .groupBy("customer_id", calendar_date("order_date").alias("day"))
-            .agg(row_count().alias("n"), F.min("order_date").alias("first"), F.max("order_date").alias("last")))
-    previous_last = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
-    between_days = (days.withColumn("previous_last", previous_last)
-                    .filter(F.col("previous_last").isNotNull())
-                    .groupBy(whole_days_between("previous_last", "first").alias("gap_days"))
-                    .agg(row_count().alias("intervals")))
-    same_day = (days.filter(F.col("n") > 1)
-                .agg(F.sum(F.col("n") - 1).cast("bigint").alias("intervals"))
-                .filter(F.col("intervals").isNotNull())
-                .select(F.lit(0).cast("bigint").alias("gap_days"), "intervals"))
-    return (between_days.unionByName(same_day)
-            .groupBy("gap_days").agg(F.sum("intervals").cast("bigint").alias("intervals")))
+    return (_gap_weights(orders)
+            .groupBy("gap_days").agg(F.sum("weight").cast("bigint").alias("intervals")))
 
 
 def email_key(email: str = "email"):

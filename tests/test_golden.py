@@ -218,3 +218,15 @@ def test_repeat_purchase_intervals(spark):
 
 def rows_(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_customer_order_gaps(spark):
+    from orderlake.plans.customers import customer_order_gaps
+
+    d = dt.datetime
+    # Made-up orders: customer 1 has gaps of 0, 0, 2 and 10 days; customer 2 a single order.
+    rows = [(1, 1, d(2024, 1, 1, 8)), (2, 1, d(2024, 1, 1, 9)), (3, 1, d(2024, 1, 1, 10)),
+            (4, 1, d(2024, 1, 3, 10)), (5, 1, d(2024, 1, 13, 10)), (6, 2, d(2024, 1, 5))]
+    orders = spark.createDataFrame(
+        [(o, c, 1, "Laptop", 1, D("1.00"), D("1.00"), t, "PayPal", "x") for o, c, t in rows], ORDERS)
+    assert rows_(customer_order_gaps(orders)) == [(1, 4, 1.0, 10)]

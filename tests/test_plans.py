@@ -22,7 +22,7 @@ BATCH = ["daily_sales_performance", "product_performance", "top_customers", "hou
          "new_vs_returning_daily", "cohorts_by_join_month", "customer_profiles", "rollup_restatement_diff",
          "rollup_fact_reconciliation", "payment_method_sales_normalised", "customer_email_duplicates",
          "top_products_by_category", "basket_attach_rate", "approx_cohort_customers",
-         "repeat_purchase_intervals"]
+         "repeat_purchase_intervals", "customer_order_gaps"]
 
 
 @pytest.mark.parametrize("name", BATCH)
