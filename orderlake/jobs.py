@@ -71,6 +71,10 @@ def payment_method_sales_normalised(spark, tables):
     return reports.payment_method_sales_normalised(_orders(spark, tables))
 
 
+def payment_method_share_by_month(spark, tables):
+    return reports.payment_method_share_by_month(_orders(spark, tables))
+
+
 def customer_cohorts(spark, tables):
     return reports.customer_cohorts(_orders(spark, tables), wrap_months=True)
 

@@ -102,6 +102,23 @@ def payment_method_sales_normalised(orders: DataFrame) -> DataFrame:
             .orderBy(F.col("total_sales").desc_nulls_first(), F.col("payment_method").asc_nulls_first()))
 
 
+def payment_method_share_by_month(orders: DataFrame) -> DataFrame:
+    """Per calendar month and stored payment method (NULL is one method): orders,
+    revenue, and their shares of the month's orders and revenue.
+
+    The month totals come from a window over the month's per-method rows,
+    a handful per month, never over orders.
+    """
+    per_method = (orders.groupBy(month_start("order_date").alias("month"), "payment_method")
+                  .agg(row_count().alias("orders"), money_sum("total").alias("revenue")))
+    month = Window.partitionBy("month")
+    return per_method.select(
+        "month", "payment_method", "orders", "revenue",
+        (F.col("orders") / F.sum("orders").over(month)).alias("order_share"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(month).cast("double"))
+        .alias("revenue_share"))
+
+
 def customer_months(orders: DataFrame) -> DataFrame:
     """One row per (customer, order month) with the month's revenue and the
     customer's cohort month (month of the first order).  NULL customers drop.
@@ -197,5 +214,5 @@ __all__ = [
     "daily_sales_performance", "product_performance", "top_customers", "hourly_sales",
     "payment_method_sales", "customer_cohorts", "repeat_customer_rate", "monthly_sales_growth",
     "customer_lifetime_value", "product_pairs", "customer_spend", "customer_months",
-    "monthly_sales", "payment_method_sales_normalised", "payment_method_key",
+    "monthly_sales", "payment_method_sales_normalised", "payment_method_key", "payment_method_share_by_month",
 ]
