@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import catalog, decode, pairs, sketches
 from orderlake.plans import customers as cust
@@ -47,133 +48,133 @@ def latest_rollup_date(rollup_table: DataFrame) -> dt.date | None:
 
 # Reports over stored orders.
 
-def daily_sales_performance(spark, tables):
+def daily_sales_performance(spark: SparkSession, tables: str) -> DataFrame:
     return reports.daily_sales_performance(_orders(spark, tables))
 
 
-def product_performance(spark, tables):
+def product_performance(spark: SparkSession, tables: str) -> DataFrame:
     return reports.product_performance(_orders(spark, tables))
 
 
-def top_customers(spark, tables, n: int = 50):
+def top_customers(spark: SparkSession, tables: str, n: int = 50) -> DataFrame:
     return reports.top_customers(_orders(spark, tables), n)
 
 
-def hourly_sales(spark, tables):
+def hourly_sales(spark: SparkSession, tables: str) -> DataFrame:
     return reports.hourly_sales(_orders(spark, tables))
 
 
-def payment_method_sales(spark, tables):
+def payment_method_sales(spark: SparkSession, tables: str) -> DataFrame:
     return reports.payment_method_sales(_orders(spark, tables))
 
 
-def payment_method_sales_normalised(spark, tables):
+def payment_method_sales_normalised(spark: SparkSession, tables: str) -> DataFrame:
     return reports.payment_method_sales_normalised(_orders(spark, tables))
 
 
-def payment_method_share_by_month(spark, tables):
+def payment_method_share_by_month(spark: SparkSession, tables: str) -> DataFrame:
     return reports.payment_method_share_by_month(_orders(spark, tables))
 
 
-def customer_cohorts(spark, tables):
+def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_cohorts(_orders(spark, tables), wrap_months=True)
 
 
-def customer_cohorts_elapsed(spark, tables):
+def customer_cohorts_elapsed(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_cohorts(_orders(spark, tables), wrap_months=False)
 
 
-def repeat_customer_rate(spark, tables):
+def repeat_customer_rate(spark: SparkSession, tables: str) -> DataFrame:
     return reports.repeat_customer_rate(_orders(spark, tables))
 
 
-def monthly_sales_growth(spark, tables):
+def monthly_sales_growth(spark: SparkSession, tables: str) -> DataFrame:
     return reports.monthly_sales_growth(_orders(spark, tables))
 
 
-def customer_lifetime_value(spark, tables):
+def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_lifetime_value(_orders(spark, tables))
 
 
-def product_pairs(spark, tables, n: int = 10):
+def product_pairs(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     return reports.product_pairs(read_table(spark, tables, "basket_lines"),
                                  read_table(spark, tables, "products"), n)
 
 
-def product_pair_counts(spark, tables):
+def product_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.product_pair_counts(read_table(spark, tables, "basket_lines"),
                                      read_table(spark, tables, "products"))
 
 
 # Customers.
 
-def customer_order_summary(spark, tables):
+def customer_order_summary(spark: SparkSession, tables: str) -> DataFrame:
     return cust.customer_order_summary(_orders(spark, tables))
 
 
-def customer_profiles(spark, tables):
+def customer_profiles(spark: SparkSession, tables: str) -> DataFrame:
     return cust.customer_profiles(read_table(spark, tables, "customers"), _orders(spark, tables))
 
 
-def cohorts_by_join_month(spark, tables):
+def cohorts_by_join_month(spark: SparkSession, tables: str) -> DataFrame:
     return cust.cohorts_by_join_month(_orders(spark, tables), read_table(spark, tables, "customers"))
 
 
-def cohort_retention_rates(spark, tables):
+def cohort_retention_rates(spark: SparkSession, tables: str) -> DataFrame:
     return cust.cohort_retention_rates(_orders(spark, tables))
 
 
-def new_vs_returning_daily(spark, tables):
+def new_vs_returning_daily(spark: SparkSession, tables: str) -> DataFrame:
     return cust.new_vs_returning_daily(_orders(spark, tables))
 
 
-def customer_order_gaps(spark, tables):
+def customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
     return cust.customer_order_gaps(_orders(spark, tables))
 
 
-def repeat_purchase_intervals(spark, tables):
+def repeat_purchase_intervals(spark: SparkSession, tables: str) -> DataFrame:
     return cust.repeat_purchase_intervals(_orders(spark, tables))
 
 
-def customer_email_duplicates(spark, tables):
+def customer_email_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return cust.customer_email_duplicates(read_table(spark, tables, "customers"))
 
 
 # Sketches.
 
-def approx_cohort_customers(spark, tables):
+def approx_cohort_customers(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_cohort_customers(_orders(spark, tables))
 
 
-def approx_daily_distinct_customers(spark, tables):
+def approx_daily_distinct_customers(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_daily_distinct_customers(_orders(spark, tables))
 
 
-def approx_order_value_percentiles(spark, tables):
+def approx_order_value_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_order_value_percentiles(_orders(spark, tables))
 
 
 # Dashboard.
 
-def total_sales(spark, tables):
+def total_sales(spark: SparkSession, tables: str) -> DataFrame:
     return dashboard.total_sales(_orders(spark, tables))
 
 
-def today_sales(spark, tables, as_of: str | dt.date | None = None):
+def today_sales(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
     table = _rollup(spark, tables)
     return dashboard.today_sales(table, as_of or latest_rollup_date(table) or dt.date.today())
 
 
-def top_products(spark, tables, n: int = 5):
+def top_products(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     return dashboard.top_products(_orders(spark, tables), n)
 
 
-def sales_trend(spark, tables, as_of: str | dt.date | None = None, days: int = 7):
+def sales_trend(spark: SparkSession, tables: str, as_of: str | dt.date | None = None, days: int = 7) -> DataFrame:
     table = _rollup(spark, tables)
     return dashboard.sales_trend(table, as_of or latest_rollup_date(table) or dt.date.today(), days)
 
 
-def dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
+def dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
     rollup_table = _rollup(spark, tables)
     as_of = as_of or latest_rollup_date(rollup_table) or dt.date.today()
     return dashboard.dashboard_snapshot(_orders(spark, tables), rollup_table, as_of)
@@ -181,112 +182,112 @@ def dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
 
 # Catalog and baskets.
 
-def top_products_by_category(spark, tables, n: int = 3):
+def top_products_by_category(spark: SparkSession, tables: str, n: int = 3) -> DataFrame:
     return quality.top_products_by_category(_orders(spark, tables), read_table(spark, tables, "products"), n)
 
 
-def basket_attach_rate(spark, tables):
+def basket_attach_rate(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.basket_attach_rate(read_table(spark, tables, "basket_lines"),
                                     read_table(spark, tables, "products"))
 
 
-def price_order_lines(spark, tables):
+def price_order_lines(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.price_order_lines(read_table(spark, tables, "basket_lines"),
                                      read_table(spark, tables, "products"))
 
 
-def order_basket_totals(spark, tables):
+def order_basket_totals(spark: SparkSession, tables: str) -> DataFrame:
     return quality.order_basket_totals(read_table(spark, tables, "basket_lines"))
 
 
-def sales_by_category(spark, tables):
+def sales_by_category(spark: SparkSession, tables: str) -> DataFrame:
     return quality.sales_by_category(_orders(spark, tables), read_table(spark, tables, "products"))
 
 
-def catalog_feed_rejects(spark, tables):
+def catalog_feed_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.catalog_feed_rejects(read_table(spark, tables, "catalog_feed"))
 
 
-def order_total_mismatches(spark, tables):
+def order_total_mismatches(spark: SparkSession, tables: str) -> DataFrame:
     return quality.order_total_mismatches(_orders(spark, tables))
 
 
-def catalog_price_drift(spark, tables):
+def catalog_price_drift(spark: SparkSession, tables: str) -> DataFrame:
     return quality.catalog_price_drift(_orders(spark, tables), read_table(spark, tables, "products"))
 
 
-def product_name_conflicts(spark, tables):
+def product_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.product_name_conflicts(read_table(spark, tables, "products"))
 
 
-def orphan_order_references(spark, tables):
+def orphan_order_references(spark: SparkSession, tables: str) -> DataFrame:
     return quality.orphan_order_references(_orders(spark, tables), read_table(spark, tables, "customers"),
                                            read_table(spark, tables, "products"))
 
 
 # Topic messages.
 
-def decode_order_messages(spark, tables):
+def decode_order_messages(spark: SparkSession, tables: str) -> DataFrame:
     return decode.decode_order_messages(_messages(spark, tables))
 
 
-def order_rejects(spark, tables):
+def order_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return decode.order_rejects(_messages(spark, tables))
 
 
-def reject_summary(spark, tables):
+def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.reject_summary(_messages(spark, tables))
 
 
-def duplicate_order_ids(spark, tables):
+def duplicate_order_ids(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.duplicate_order_ids(_messages(spark, tables), _orders(spark, tables))
 
 
-def late_order_messages(spark, tables):
+def late_order_messages(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.late_order_messages(_messages(spark, tables))
 
 
-def future_dated_orders(spark, tables):
+def future_dated_orders(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.future_dated_orders(_messages(spark, tables))
 
 
-def rollup_fact_reconciliation(spark, tables):
+def rollup_fact_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.rollup_fact_reconciliation(_messages(spark, tables), _orders(spark, tables))
 
 
 # Table maintenance.
 
-def rollup_restatement_diff(spark, tables):
+def rollup_restatement_diff(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.rollup_restatement_diff(_rollup(spark, tables), _orders(spark, tables))
 
 
-def rebuild_daily_rollup(spark, tables):
+def rebuild_daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Restate the rollup from stored orders, replace the rollup table, read it back."""
     path = new_work_folder(spark, "daily_rollup")
     maintenance.replace_rollup(_orders(spark, tables), path)
     return read_versioned(spark, path)
 
 
-def compact_order_facts(spark, tables):
+def compact_order_facts(spark: SparkSession, tables: str) -> DataFrame:
     path = new_work_folder(spark, "order_facts")
     maintenance.compact_order_table(_orders(spark, tables), path)
     return maintenance.read_order_table(spark, path)
 
 
-def seed_products(spark, tables):
+def seed_products(spark: SparkSession, tables: str) -> DataFrame:
     path = new_work_folder(spark, "catalog")
     maintenance.load_catalog(read_table(spark, tables, "products"), read_table(spark, tables, "catalog_feed"),
                              f"{path}/products", f"{path}/feed_rejects")
     return read_versioned(spark, f"{path}/products")
 
 
-def nightly_reports(spark, tables):
+def nightly_reports(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.run_nightly_reports(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
                                            read_table(spark, tables, "products"),
                                            new_work_folder(spark, "nightly_reports"))
 
 
-def publish_order_messages(spark, tables):
+def publish_order_messages(spark: SparkSession, tables: str) -> DataFrame:
     path = new_work_folder(spark, "published_orders")
     topic.publish_orders(_orders(spark, tables), path)
     return topic.read_published(spark, path)
@@ -294,36 +295,36 @@ def publish_order_messages(spark, tables):
 
 # Streams over the topic, replayed from the message table from its start.
 
-def _topic(spark, tables):
+def _topic(spark: SparkSession, tables: str) -> DataFrame:
     return topic.read_order_stream(spark, tables, files="order_messages.parquet")
 
 
-def _drain(query) -> None:
+def _drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _run_ingest(spark, tables, **options) -> IngestTables:
+def _run_ingest(spark: SparkSession, tables: str, **options) -> IngestTables:
     ingest_tables = IngestTables(spark, new_work_folder(spark, "ingest"), _orders(spark, tables),
                                  _rollup(spark, tables))
     _drain(start_ingest(_topic(spark, tables), ingest_tables, trigger={"availableNow": True}, **options))
     return ingest_tables
 
 
-def ingest_order_stream(spark, tables):
+def ingest_order_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _run_ingest(spark, tables).fact_table()
 
 
-def ingest_rollup_stream(spark, tables):
+def ingest_rollup_stream(spark: SparkSession, tables: str) -> DataFrame:
     return _run_ingest(spark, tables, rollup_counts="accepted").rollup()
 
 
-def ingest_rollup_stream_dedup(spark, tables):
+def ingest_rollup_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return _run_ingest(spark, tables, rollup_counts="inserted").rollup()
 
 
-def stream_dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None):
+def stream_dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     ingest_tables = _run_ingest(spark, tables, snapshot=True, as_of=as_of)
     snap = ingest_tables.snapshot()
@@ -332,13 +333,13 @@ def stream_dashboard_snapshot(spark, tables, as_of: str | dt.date | None = None)
     return dashboard.parse_snapshot(snap)
 
 
-def stream_dedup_orders(spark, tables):
+def stream_dedup_orders(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "dedup")
     _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True}))
     return dedup_stream.read_dedup_output(spark, location)
 
 
-def stream_daily_sales(spark, tables):
+def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "daily_sales")
     cores = spark.sparkContext.defaultParallelism
     splits = read_table(spark, tables, "order_messages").rdd.getNumPartitions()
