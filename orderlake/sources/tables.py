@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``; ``columns`` prunes the scan early."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
+               format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Scan ``<folder>/<name>.<format>`` (Parquet by default); ``columns`` prunes the scan early."""
+    df = spark.read.format(format).options(**(options or {})).load(f"{folder.rstrip('/')}/{name}.{format}")
     return df.select(*columns) if columns else df
 
 
@@ -34,11 +35,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> None:
-    writer = df.write.mode(mode)
+                mode: str = "errorifexists", format: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Write ``df`` as a table at ``path``; by default only if nothing is there yet."""
+    writer = df.write.mode(mode).format(format).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def _markers(path: str) -> str:

@@ -64,3 +64,15 @@ def test_create_tables_is_idempotent(spark, scratch):
     assert paths == again
     assert all(current_version(spark, p) == 1 for p in paths.values())
     assert read_versioned(spark, paths["daily_sales"]).columns == ["sales_date", "total_sales", "order_count"]
+
+
+def test_table_round_trip_in_other_formats(spark, data_dir, scratch):
+    from orderlake.sources.tables import write_table
+
+    products = read_table(spark, f"{data_dir}/odd", "products")
+    for fmt in ("orc", "json"):
+        write_table(products, f"{scratch}/products.{fmt}", format=fmt)
+        back = read_table(spark, scratch, "products", format=fmt).select(*products.columns)
+        if fmt == "json":
+            back = back.select([back[c].cast(products.schema[c].dataType) for c in products.columns])
+        assert back.exceptAll(products).count() == 0 and products.exceptAll(back).count() == 0
