@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.aggregates import money_sum, zero_if_null_money
 from orderlake.functions.time import as_date
+from orderlake.session import checkpoint_root
 
 
 def total_sales(orders: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def dashboard_snapshot(orders: DataFrame, rollup: DataFrame, as_of: str | dt.dat
     needs.  The per-name table (one row per product name) is checkpointed
     to the shared checkpoint folder, so the orders are scanned once for both.
     """
+    checkpoint_root(orders.sparkSession)
     per_name = product_name_sales(orders).checkpoint()
     total = per_name.agg(zero_if_null_money(F.sum("total_revenue")).alias("total_sales"))
     return assemble_snapshot(total, today_sales(rollup, as_of),

@@ -8,6 +8,7 @@ pinned to UTC to make casts between instants and wall-clock times stable.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).
-    It must be on storage every executor and the driver can reach.
+    It must be on storage every executor and the driver can reach.  Only a
+    local-mode session without one gets a folder of its own: on one machine a
+    local folder is shared by every task.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
