@@ -175,9 +175,13 @@ def sales_trend(spark: SparkSession, tables: str, as_of: str | dt.date | None =
 
 
 def dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
+    """The snapshot written as one JSON document, read back as its columns."""
     rollup_table = _rollup(spark, tables)
     as_of = as_of or latest_rollup_date(rollup_table) or dt.date.today()
-    return dashboard.dashboard_snapshot(_orders(spark, tables), rollup_table, as_of)
+    snapshot = dashboard.dashboard_snapshot(_orders(spark, tables), rollup_table, as_of)
+    path = new_work_folder(spark, "dashboard_snapshot")
+    dashboard.snapshot_json(snapshot).coalesce(1).write.text(path)
+    return dashboard.parse_snapshot(spark.read.text(path))
 
 
 # Catalog and baskets.
