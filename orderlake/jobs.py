@@ -23,7 +23,7 @@ from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
 from orderlake.sources import messages as topic
-from orderlake.sources.tables import read_table, read_versioned, spread_for_cpu
+from orderlake.sources.tables import read_table, read_versioned, spread_for_cpu, write_table
 from orderlake.streaming import daily as daily_stream
 from orderlake.streaming import dedup as dedup_stream
 from orderlake.streaming.ingest import IngestTables, start_ingest
@@ -236,7 +236,10 @@ def decode_order_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return decode.order_rejects(_messages(spark, tables))
+    """Refused messages written to a quarantine table, read back."""
+    path = new_work_folder(spark, "order_quarantine")
+    write_table(decode.order_rejects(_messages(spark, tables)), path)
+    return spark.read.parquet(path)
 
 
 def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
