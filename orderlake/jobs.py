@@ -23,7 +23,7 @@ from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
 from orderlake.sources import messages as topic
-from orderlake.sources.tables import read_table, read_versioned, spread_for_cpu, write_table
+from orderlake.sources.tables import read_table, read_versioned, replace_versioned, spread_for_cpu, write_table
 from orderlake.streaming import daily as daily_stream
 from orderlake.streaming import dedup as dedup_stream
 from orderlake.streaming.ingest import IngestTables, start_ingest
@@ -269,8 +269,13 @@ def rollup_restatement_diff(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rebuild_daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
-    """Restate the rollup from stored orders, replace the rollup table, read it back."""
+    """Restate the rollup from stored orders and replace the rollup table with it.
+
+    The stored rollup (one row per date) is installed as the table's first
+    version; the restated rollup replaces it as the next, and is read back.
+    """
     path = new_work_folder(spark, "daily_rollup")
+    replace_versioned(_rollup(spark, tables).select(*DAILY_ROLLUP.fieldNames()).coalesce(1), path)
     maintenance.replace_rollup(_orders(spark, tables), path)
     return read_versioned(spark, path)
 
