@@ -287,8 +287,12 @@ def compact_order_facts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def seed_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the catalog feed into the catalog table (the stored catalog as its first
+    version, the loaded catalog as the next); refused feed rows go to their own table."""
     path = new_work_folder(spark, "catalog")
-    maintenance.load_catalog(read_table(spark, tables, "products"), read_table(spark, tables, "catalog_feed"),
+    products = read_table(spark, tables, "products")
+    replace_versioned(products, f"{path}/products")
+    maintenance.load_catalog(read_versioned(spark, f"{path}/products"), read_table(spark, tables, "catalog_feed"),
                              f"{path}/products", f"{path}/feed_rejects")
     return read_versioned(spark, f"{path}/products")
 
