@@ -281,8 +281,11 @@ def rebuild_daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compact_order_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact the order fact table: the stored table is its first version as it is;
+    the date-partitioned rewrite replaces it once complete, and is read back."""
     path = new_work_folder(spark, "order_facts")
-    maintenance.compact_order_table(_orders(spark, tables), path)
+    replace_versioned(_orders(spark, tables), path)
+    maintenance.compact_order_table(read_versioned(spark, path), path)
     return maintenance.read_order_table(spark, path)
 
 
