@@ -7,9 +7,12 @@ import json
 
 from orderlake.schemas import ORDER_MESSAGES
 
+# The store's five seed catalog products: id -> (name, list price).
 CATALOG = {1: ("Laptop", 999.99), 2: ("Smartphone", 699.99), 3: ("Headphones", 149.99),
            4: ("Tablet", 399.99), 5: ("Smartwatch", 249.99)}
 
+# Eleven made-up messages covering the awkward cases: no fraction, float noise, an id reused
+# across batches, a replay within a batch, a late and a future-dated order, a month 13 later.
 # (seq, order_id, customer_id, product_id, quantity, total, order_date, payment_method)
 ELEVEN = [
     (1, 1001, 101, 1, 1, 999.99, "2024-01-01T23:30:00", "Credit Card"),
