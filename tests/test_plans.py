@@ -46,3 +46,16 @@ def test_reports_read_only_needed_columns(spark, data_dir):
 def test_catalog_is_broadcast(spark, data_dir):
     text = plan_text(jobs.price_order_lines(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_history_probe_scans_one_column_without_shuffling_history(spark, data_dir):
+    from orderlake.operators.decode import accepted_messages
+    from orderlake.operators.dedup import first_arrivals, known_ids
+    from orderlake.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    batch = first_arrivals(accepted_messages(read_table(spark, folder, "order_messages"))).cache()
+    text = plan_text(known_ids(read_table(spark, folder, "store_orders"), batch))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "ReadSchema: struct<order_id:bigint>" in text
+    batch.unpersist()
