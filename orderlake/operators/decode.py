@@ -104,7 +104,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     # 2. Convert each field from its text.
     text = {f: F.col(f"_text.{f}") for f in ORDER_FIELDS}
     for f in MONEY_FIELDS:
-        text[f] = F.coalesce(F.col(f"_raw_{f}"), text[f])
+        # The raw text is used only when it is the top-level value (same number);
+        # a nested or repeated key falls back to the parsed top-level text.
+        raw = F.col(f"_raw_{f}")
+        text[f] = F.when(raw.try_cast("double") == text[f].try_cast("double"), raw).otherwise(text[f])
     typed = {f: _to_integer(text[f], t) for f, t in INTEGER_FIELDS.items()}
     typed.update({f: _to_money(text[f]) for f in MONEY_FIELDS})
     typed["order_date"] = _to_order_time(text["order_date"])

@@ -11,12 +11,16 @@ WITH parsed AS (
            CASE WHEN is_object THEN payload ->> '$.product_id' END AS t_product_id,
            CASE WHEN is_object THEN payload ->> '$.product_name' END AS t_product_name,
            CASE WHEN is_object THEN payload ->> '$.quantity' END AS t_quantity,
-           CASE WHEN is_object THEN COALESCE(
-               NULLIF(regexp_extract(payload, '"price"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1), ''),
-               payload ->> '$.price') END AS t_price,
-           CASE WHEN is_object THEN COALESCE(
-               NULLIF(regexp_extract(payload, '"total"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1), ''),
-               payload ->> '$.total') END AS t_total,
+           CASE WHEN is_object THEN
+               CASE WHEN TRY_CAST(NULLIF(regexp_extract(payload, '"price"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1), '') AS DOUBLE)
+                         = TRY_CAST(payload ->> '$.price' AS DOUBLE)
+                    THEN regexp_extract(payload, '"price"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1)
+                    ELSE payload ->> '$.price' END END AS t_price,
+           CASE WHEN is_object THEN
+               CASE WHEN TRY_CAST(NULLIF(regexp_extract(payload, '"total"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1), '') AS DOUBLE)
+                         = TRY_CAST(payload ->> '$.total' AS DOUBLE)
+                    THEN regexp_extract(payload, '"total"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]', 1)
+                    ELSE payload ->> '$.total' END END AS t_total,
            CASE WHEN is_object THEN payload ->> '$.order_date' END AS t_order_date,
            CASE WHEN is_object THEN payload ->> '$.payment_method' END AS t_payment_method,
            CASE WHEN is_object THEN payload ->> '$.shipping_address' END AS t_shipping_address

@@ -106,3 +106,13 @@ def test_redelivered_bad_message_is_listed_each_time(spark):
     rows = order_rejects(messages_df(spark, [bad, order_payload(1002, 101, 3, 3, 449.97,
                                                                  "2024-01-03T08:15:00", "PayPal"), bad])).collect()
     assert sorted(r["seq"] for r in rows) == [1, 3]
+
+
+def test_money_from_top_level_key_only(spark):
+    # Made-up payloads: a nested object with its own "total" before the real one,
+    # and a repeated top-level key (the last one counts, as in the JSON parse).
+    nested = _with(extra={"total": 5}, total=12.345).replace('"extra": {"total": 5}, ', "")
+    nested = '{"extra": {"total": 5}, ' + nested[1:]
+    repeated = _with(total=1.005)[:-1] + ', "total": 2.005}'
+    got = [row["total"] for _, row in classify(spark, [nested, repeated])]
+    assert got == [Decimal("12.35"), Decimal("2.01")]
