@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import orderlake
+from orderlake.session import checkpoint_root
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors once per session, so that their Python workers can import it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Once per session: make sure of a checkpoint folder, and send this package to the executors' Python workers."""
     context = spark.sparkContext
     if getattr(context, "_orderlake_shipped", False):
         return
+    checkpoint_root(spark)
     package = os.path.dirname(os.path.abspath(orderlake.__file__))
     archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="orderlake-code-"), "orderlake"), "zip",
                                   os.path.dirname(package), os.path.basename(package))
@@ -26,7 +28,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A table of the corpus folder."""
-    ship_package(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

@@ -1,6 +1,6 @@
 """Quality of whole texts by weak supervision: rules vote or abstain, and their accuracy is estimated.
 
-Each rule of ``RULES`` votes for or against a text, or abstains between two bounds.  How
+Each rule of ``RULES`` votes for or against a text, or abstains.  How
 often a rule is right is not known; expectation-maximisation finds it, and the share of
 good texts, from how the rules agree over the whole corpus.  A text's posterior chance of
 being good then replaces the demand that it pass every rule.  The corpus enters only as the
@@ -33,17 +33,20 @@ MEASURES = {
     "n_lines": "long", "n_upper": "long", "n_marks": "long", "n_distinct": "long",
 }
 
-#: Rule: SQL over the measures, at or below which it votes for the text, and at or above which against it.
-RULES = {
-    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.1, 0.3),
-    "symbols": ("n_symbols / greatest(n_words, 1)", 0.02, 0.1),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
-    "capitals": ("n_upper / greatest(word_chars, 1)", 0.1, 0.3),
-    "exclamations": ("n_marks / greatest(n_words, 1)", 0.05, 0.2),
-    "word_length": ("abs(word_chars / greatest(n_words, 1) - 6)", 3.0, 5.0),
-    "few_words": ("-n_words", -80.0, -50.0),
-    "narrow_vocabulary": ("ln(greatest(n_words, 1)) - ln(greatest(n_distinct, 1))", 1.2, 2.5),
+#: Defect: SQL over the measures, and from where on it votes against the text.
+DEFECTS = {
+    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.45),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 0.1),
+    "repeated_lines": ("(n_dup_lines - 1) / greatest(n_lines, 1)", 0.3),
+    "capitals": ("n_upper / greatest(word_chars, 1)", 0.3),
+    "exclamations": ("n_marks / greatest(n_words, 1)", 0.2),
+    "word_length": ("abs(word_chars / greatest(n_words, 1) - 6.5)", 5.0),
+    "few_words": ("-n_words", -LEAST_WORDS + 1),
 }
+#: A text votes for itself where every defect stays below this part of its bound; long ones do so twice.
+CLEAN_PART = 0.5
+LONG_WORDS = 200
+RULES = [*DEFECTS, "clean", "long_and_clean"]
 
 
 def _repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -83,32 +86,28 @@ def measures(text: Column) -> Column:
 
 def votes() -> Column:
     """Array of 1 (good), -1 (bad) or 0 (abstains) per rule, over columns named as the measures."""
-    return F.array(*[F.when(F.expr(value) <= good, 1).when(F.expr(value) >= bad, -1).otherwise(0).cast("int")
-                     for value, good, bad in RULES.values()])
+    against = [F.when(F.expr(value) >= bound, -1).otherwise(0) for value, bound in DEFECTS.values()]
+    clean = F.lit(True)
+    for value, bound in DEFECTS.values():
+        clean &= F.expr(value) < (bound * CLEAN_PART if bound > 0 else bound)
+    return F.array(*against, F.when(clean, 1).otherwise(0),
+                   F.when(clean & (F.col("n_words") >= LONG_WORDS), 1).otherwise(0))
 
 
-def estimate(patterns: np.ndarray, texts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def estimate(patterns: np.ndarray, texts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior chance of being good per pattern of votes (rows), each held by so many texts.
 
-    Rules are taken as independent given the quality.  They start out as right in nine of ten
-    votes, with one made-up text per rule and class to that effect, so that rare votes keep
-    their meaning.
+    Rules are taken as independent given the quality, and an abstention says nothing.  Good
+    and bad are equally likely before any vote, so a text without votes gets one half.  Ten
+    made-up votes per rule, nine of them right, keep the accuracy of rarely used rules in bounds.
     """
     if not len(patterns):
         return np.zeros(0)
-    share = 0.8
-    #: Chance of each vote (-1, 0, 1) by rule, for bad and good texts.
-    cast = np.stack([(patterns == v) for v in (-1, 0, 1)], axis=2).astype(float)
-    abstains = (texts @ cast[:, :, 1] / texts.sum())[:, None]
-    start = np.stack([np.hstack([(1 - abstains) * right, abstains, (1 - abstains) * (1 - right)]) for right in (0.9, 0.1)])
-    chance = start
+    accuracy = np.full(patterns.shape[1], 0.9)
     for _ in range(rounds):
-        fit = np.einsum("prv,crv->cp", cast, np.log(np.maximum(chance, 1e-9)))
-        good = 1 / (1 + np.exp(np.clip(fit[0] - fit[1] + np.log((1 - share) / share), -500, 500)))
-        share = float(np.clip(texts @ good / texts.sum(), 0.05, 0.95))
-        for c, own in ((0, texts * (1 - good)), (1, texts * good)):
-            counts = np.einsum("p,prv->rv", own, cast) + start[c]
-            chance = np.concatenate([chance[:c], (counts / counts.sum(axis=1, keepdims=True))[None], chance[c + 1:]])
+        good = 1 / (1 + np.exp(-patterns @ np.log(accuracy / (1 - accuracy))))
+        right = texts @ np.where(patterns > 0, good[:, None], np.where(patterns < 0, 1 - good[:, None], 0))
+        accuracy = np.clip((right + 9) / (texts @ np.abs(patterns) + 10), 0.5, 0.99)
     return good
 
 

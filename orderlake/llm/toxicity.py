@@ -6,8 +6,7 @@ the densities of strong and weak lexicon words, how close they stand to second-p
 words, and the rates of capitals, exclamation and question marks, repeated letters and
 letters replaced by digits or symbols.
 
-At most ``MOST_SAMPLED`` labelled texts per class are used; half of them, by a hash of
-their id, choose the lexicon and the others fit the trees.  Null and empty texts have all
+At most about ``MOST_SAMPLED`` labelled texts per class are used.  Null and empty texts have all
 features zero and are scored as such.
 """
 
@@ -110,18 +109,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED)
     # At most two times ``most`` labels, so their side of the join is broadcast.
     chosen = F.broadcast(sample_by_class(known, "doc_id", "label", most))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").checkpoint()
-    chooses = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("lexicon")), F.lit(2)) == 0
-    lexicon = learn_lexicon([(label, text or "") for label, text in
-                             sample.filter(chooses).select("label", "text").toLocalIterator()])
+    # Texts must not be measured with words they chose themselves, so each half uses the other half's lexicon.
+    half = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("lexicon")), F.lit(2))
+    texts = [(at, label, text or "") for at, label, text in
+             sample.select(half, "label", "text").toLocalIterator()]
 
-    def with_features(rows: DataFrame) -> DataFrame:
+    def with_features(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         own = rows.withColumn("_values", toxicity_features(F.col("text"), lexicon)).drop("text")
         return own.withColumns({f"_{name}": F.col("_values")[k] for k, name in enumerate(FEATURES)}).drop("_values")
 
+    measured = [with_features(sample.filter(half == at), learn_lexicon([t[1:] for t in texts if t[0] != at])) for at in (0, 1)]
     columns = [f"_{name}" for name in FEATURES]
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    score = fit_calibrated_trees(with_features(sample.filter(~chooses)), columns, "doc_id", positive_share=share)
-    return score(with_features(docs.select("doc_id", "text"))).select("doc_id", "score")
+    score = fit_calibrated_trees(measured[0].union(measured[1]), columns, "doc_id", positive_share=share)
+    return score(with_features(docs.select("doc_id", "text"), learn_lexicon([t[1:] for t in texts]))).select("doc_id", "score")
 
 
 def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:
