@@ -5,9 +5,9 @@ of every text is a query.  Passages overlap by the length of the longest item, s
 that a text contains lies whole in one of them.  Scores are BM25; an item is retrieved if
 the passage reaches ``LEAST_SCORE`` of what the item's own text would score.
 
-All retrieval is exact, with the skipping of block-max WAND: terms have an upper bound over
-the whole index and one over every block of items.  Passages that cannot reach the lowest
-threshold, and blocks they cannot reach, are left out before any item is scored.
+All retrieval is exact, with the skipping of block-max WAND: every term has
+an upper bound for each block of items.  Passages whose bounds reach no block's lowest
+threshold, and blocks that a passage cannot reach, are left out before any item is scored.
 
 A retrieved item counts as leaked if the passage holds enough of its five-word shingles, both of
 the question (the item's beginning) and of the answer (its last quarter, five words at least).
@@ -18,9 +18,9 @@ or have no words match nothing; repeated items are reported each under its own i
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.corpus import read_corpus
 
 K1, B = 1.2, 0.75
-LEAST_SCORE = 0.6
+LEAST_SCORE = 0.75
 LEAST_OVERLAP = 0.8
 LEAST_ANSWER_OVERLAP = 0.5
 SHINGLE_WORDS = 5
@@ -39,14 +39,16 @@ BLOCK_ITEMS = 16
 GROUP_CHARS = 4_000_000
 
 MATCH = "struct<item_id:long, score:double, question_overlap:double, answer_overlap:double>"
-_WORD = re.compile(r"[^\W_]+")
+#: ASCII symbols, white space and controls part words; all other bytes belong to them.
+_PARTED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-cased words in UTF-8."""
+    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PARTED).split()
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
+def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[k:k + SHINGLE_WORDS]) for k in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
@@ -54,10 +56,11 @@ class ItemIndex:
     """Inverted index of benchmark items with score bounds."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        known = [(item, words) for item, text in items if (words := words_of(text))]
+        # Items of similar length share a block, so that its lowest threshold is not far below the others.
+        known = sorted(((item, words) for item, text in items if (words := words_of(text))), key=lambda own: len(own[1]))
         self.ids = [item for item, _ in known]
         self.words = [words for _, words in known]
-        self.terms: dict[str, int] = {}
+        self.terms: dict[bytes, int] = {}
         postings = [(self.terms.setdefault(t, len(self.terms)), at, n)
                     for at, words in enumerate(self.words) for t, n in Counter(words).items()]
         count = len(known)
@@ -73,8 +76,6 @@ class ItemIndex:
         self.item, self.impact = item, impact
         self.first = np.concatenate([[0], np.cumsum(found_in)])
         self.block_threshold = np.minimum.reduceat(self.threshold, np.arange(0, count, BLOCK_ITEMS))
-        #: Highest impact of every term anywhere; unknown words (term -1) take the zero at the end.
-        self.bound = np.append(np.maximum.reduceat(impact, self.first[:-1]), 0.0)
         # Blocks of a term's postings, with the highest impact in each.
         block = item // BLOCK_ITEMS
         starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])]))
@@ -99,17 +100,36 @@ class ItemIndex:
         scores = np.bincount(self.item[at], self.impact[at], minlength=len(self.ids))
         return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= self.threshold - 1e-9) if scores[k] > 0]
 
+    def _open(self, terms: np.ndarray, passages: int) -> np.ndarray:
+        """Passages that may reach an item in some block, by the bounds of their distinct terms.
+
+        Passage k starts at word k times the longest item; a word lies in two passages that follow each other.
+        """
+        at = np.flatnonzero(terms >= 0)
+        order = at[np.argsort(terms[at], kind="stable")]
+        before = np.full(len(terms), -1)
+        again = terms[order[1:]] == terms[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        blocks = len(self.block_threshold)
+        reach = np.zeros(passages * blocks)
+        for passage in (at // self.longest, at // self.longest - 1):
+            own = (passage >= 0) & (passage < passages) & (before[at] < passage * self.longest)
+            term = terms[at[own]]
+            posting = self._postings(self.first_block, term)
+            cell = np.repeat(passage[own] * blocks, self.first_block[term + 1] - self.first_block[term]) + self.block[posting]
+            reach += np.bincount(cell, self.block_bound[posting], minlength=len(reach))
+        return np.flatnonzero((reach.reshape(passages, blocks) >= self.block_threshold - 1e-9).any(axis=1))
+
     def leaks(self, text: str | None) -> list[dict]:
         """Items that the text contains, each once with its best passage."""
         if not self.ids or not text:
             return []
         words = words_of(text)
-        terms = np.fromiter((self.terms.get(w, -1) for w in words), np.int64, len(words))
-        reach = np.concatenate([[0.0], np.cumsum(self.bound[terms])])
+        terms = np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words))
         starts = np.arange(0, max(1, len(words) - self.longest), self.longest)
         ends = np.minimum(starts + 2 * self.longest, len(words))
         found: dict[int, dict] = {}
-        for k in np.flatnonzero(reach[ends] - reach[starts] >= self.block_threshold.min() - 1e-9):
+        for k in self._open(terms, len(starts)):
             own = np.unique(terms[starts[k]:ends[k]])
             passage = None
             for item, score in self.retrieve(own[own >= 0]):
@@ -117,9 +137,9 @@ class ItemIndex:
                 match = self._verify(item, passage)
                 if match and score > found.get(item, {"score": 0.0})["score"]:
                     found[item] = {"item_id": self.ids[item], "score": score} | match
-        return [found[item] for item in sorted(found)]
+        return sorted(found.values(), key=lambda match: match["item_id"])
 
-    def _verify(self, item: int, passage: set[tuple[str, ...]]) -> dict | None:
+    def _verify(self, item: int, passage: set[tuple[bytes, ...]]) -> dict | None:
         words = self.words[item]
         cut = max(0, len(words) - max(SHINGLE_WORDS, len(words) // 4))
         question, answer = _shingles(words[:cut] if cut >= SHINGLE_WORDS else words), _shingles(words[cut:])
