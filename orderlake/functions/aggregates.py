@@ -45,8 +45,13 @@ def zero_if_null_money(c: Column) -> Column:
 
 
 def percent(numerator: Column, denominator: Column) -> Column:
-    """100 × a / b in exact decimal arithmetic, rounded half away from zero to 2
-    places, returned as double; NULL when either side is NULL or b is 0."""
-    ratio = F.try_divide(numerator.cast("decimal(30,2)") * F.lit(100),
-                         denominator.cast("decimal(30,2)"))
-    return F.round(ratio, 2).cast("double")
+    """100 × a / b, rounded half away from zero to 2 places, as double; NULL when
+    either side is NULL or b is 0.
+
+    Whole-number division of twice the scaled value plus the divisor by twice the
+    divisor rounds exactly once.
+    """
+    a, b = [(side.cast("decimal(22,2)") * 100).cast("decimal(24,0)") for side in (numerator, denominator)]
+    size = F.nullif(F.abs(b), F.lit(0).cast("decimal(24,0)"))
+    hundredths = F.call_function("div", F.abs(a) * 20_000 + size, size * 2)
+    return F.when((a < 0) == (b < 0), hundredths).otherwise(-hundredths).cast("double") / 100

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _col(c: str | Column) -> Column:
@@ -36,7 +35,7 @@ def hour_of_day(ts: str | Column) -> Column:
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole 24-hour periods from start to end (23:59 across midnight is 0)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("bigint")
 
 
 def months_between_starts(start_month: str | Column, end_month: str | Column) -> Column:
@@ -47,7 +46,10 @@ def months_between_starts(start_month: str | Column, end_month: str | Column) ->
 
 def wall_clock_micros(ts: str | Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    since = _col(ts) - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    part = {unit: F.extract(F.lit(unit), since) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return minutes * 60_000_000 + (part["SECOND"] * 1_000_000).cast("bigint")
 
 
 def instant_micros(ts: str | Column) -> Column:

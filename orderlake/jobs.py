@@ -41,9 +41,9 @@ def _messages(spark: SparkSession, tables: str) -> DataFrame:
     return spread_for_cpu(read_table(spark, tables, "order_messages"))
 
 
-def latest_rollup_date(rollup_table: DataFrame) -> dt.date | None:
-    """The newest date in a rollup: the dashboard's 'today' when none is given."""
-    return rollup_table.agg(F.max("sales_date")).collect()[0][0]
+#: Last day of the stored history, and of the topic: the dashboard's "today" unless another is given.
+STORED_UNTIL = "2024-05-31"
+TOPIC_UNTIL = "2024-09-30"
 
 
 # Reports over stored orders.
@@ -96,6 +96,14 @@ def customer_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
     return reports.customer_lifetime_value(_orders(spark, tables))
 
 
+def customer_lifetime_value_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.customer_lifetime_value_by_cohort(_orders(spark, tables))
+
+
+def sales_cube(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.sales_cube(_orders(spark, tables), read_table(spark, tables, "products"))
+
+
 def product_pairs(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     return reports.product_pairs(read_table(spark, tables, "basket_lines"),
                                  read_table(spark, tables, "products"), n)
@@ -160,25 +168,21 @@ def total_sales(spark: SparkSession, tables: str) -> DataFrame:
     return dashboard.total_sales(_orders(spark, tables))
 
 
-def today_sales(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
-    table = _rollup(spark, tables)
-    return dashboard.today_sales(table, as_of or latest_rollup_date(table) or dt.date.today())
+def today_sales(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL) -> DataFrame:
+    return dashboard.today_sales(_rollup(spark, tables), as_of)
 
 
 def top_products(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     return dashboard.top_products(_orders(spark, tables), n)
 
 
-def sales_trend(spark: SparkSession, tables: str, as_of: str | dt.date | None = None, days: int = 7) -> DataFrame:
-    table = _rollup(spark, tables)
-    return dashboard.sales_trend(table, as_of or latest_rollup_date(table) or dt.date.today(), days)
+def sales_trend(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL, days: int = 7) -> DataFrame:
+    return dashboard.sales_trend(_rollup(spark, tables), as_of, days)
 
 
-def dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL) -> DataFrame:
     """The snapshot written as one JSON document, read back as its columns."""
-    rollup_table = _rollup(spark, tables)
-    as_of = as_of or latest_rollup_date(rollup_table) or dt.date.today()
-    snapshot = dashboard.dashboard_snapshot(_orders(spark, tables), rollup_table, as_of)
+    snapshot = dashboard.dashboard_snapshot(_orders(spark, tables), _rollup(spark, tables), as_of)
     path = new_work_folder(spark, "dashboard_snapshot")
     dashboard.snapshot_json(snapshot).coalesce(1).write.text(path)
     return dashboard.parse_snapshot(spark.read.text(path))
@@ -281,11 +285,9 @@ def rebuild_daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compact_order_facts(spark: SparkSession, tables: str) -> DataFrame:
-    """Compact the order fact table: the stored table is its first version as it is;
-    the date-partitioned rewrite replaces it once complete, and is read back."""
+    """Compact the order fact table into the first version of a new table, and read it back."""
     path = new_work_folder(spark, "order_facts")
-    replace_versioned(_orders(spark, tables), path)
-    maintenance.compact_order_table(read_versioned(spark, path), path)
+    maintenance.compact_order_table(_orders(spark, tables), path)
     return maintenance.read_order_table(spark, path)
 
 
@@ -315,7 +317,8 @@ def publish_order_messages(spark: SparkSession, tables: str) -> DataFrame:
 # Streams over the topic, replayed from the message table from its start.
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return topic.read_order_stream(spark, tables, files="order_messages.parquet")
+    # As a glob, the name stands for one file as well as for a folder of files.
+    return topic.read_order_stream(spark, f"{tables}/{{order_messages.parquet}}")
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -343,7 +346,7 @@ def ingest_rollup_stream_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return _run_ingest(spark, tables, rollup_counts="inserted").rollup()
 
 
-def stream_dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date | None = None) -> DataFrame:
+def stream_dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.date = TOPIC_UNTIL) -> DataFrame:
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     ingest_tables = _run_ingest(spark, tables, snapshot=True, as_of=as_of)
     snap = ingest_tables.snapshot()

@@ -35,20 +35,29 @@ MONEY_FIELDS = ["price", "total"]
 TEXT_FIELDS = ["product_name", "payment_method", "shipping_address"]
 ARRIVAL_ORDER = ["broker_ts", "topic_partition", "msg_offset"]
 
-_AS_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_FIELDS])
+#: Holds the payload if the parser refuses it.
+_REFUSED = "_refused"
+_AS_TEXT = T.StructType([T.StructField(f, T.StringType()) for f in [*ORDER_FIELDS, _REFUSED]])
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _REFUSED}
 _JSON_SPACE = " \t\r\n"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _ORDER_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
                r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?))?"
-               r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
+               r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z")
 
 
 def _braced(payload: Column) -> Column:
-    """Payload text is one brace-delimited value (nothing after the object)."""
+    """Payload text is one brace-delimited value (nothing after the object).
+
+    As the value of one key it must leave the key after it in place; text after the
+    object would end the outer one early.
+    """
     body = F.btrim(payload, F.lit(_JSON_SPACE))
-    return body.startswith("{") & body.endswith("}")
+    outer = F.json_object_keys(F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')))
+    return body.startswith("{") & body.endswith("}") & F.coalesce(
+        outer == F.array(F.lit("payload"), F.lit("end")), F.lit(False))
 
 
 def _raw_number(payload: Column, field: str) -> Column:
@@ -96,10 +105,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     parse = F.struct(
         _braced(payload).alias("_braced"),
         F.json_object_keys(payload).alias("_keys"),
-        F.from_json(payload, _AS_TEXT).alias("_text"),
+        F.from_json(payload, _AS_TEXT, _STRICT).alias("_text"),
         *[_raw_number(payload, f).alias(f"_raw_{f}") for f in MONEY_FIELDS])
     parsed = (messages.select(*front, F.inline(F.array(parse)))
-              .withColumn("_is_object", F.col("_keys").isNotNull() & F.col("_braced")))
+              .withColumn("_is_object", F.col("_keys").isNotNull() & F.col("_braced") & F.col(f"_text.{_REFUSED}").isNull()))
 
     # 2. Convert each field from its text.
     text = {f: F.col(f"_text.{f}") for f in ORDER_FIELDS}

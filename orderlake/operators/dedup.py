@@ -15,8 +15,8 @@ from orderlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from orderlake.schemas import ORDER_FIELDS
 
 
-def first_arrivals(accepted: DataFrame, order_by: list[str] | None = None) -> DataFrame:
-    """One row per order_id: the fields of its earliest message by ``order_by``.
+def first_arrivals(accepted: DataFrame, order_by: list[str] | None = None, keep_arrival: bool = False) -> DataFrame:
+    """One row per order_id: the fields of its earliest message by ``order_by`` (also returned if ``keep_arrival``).
 
     A minimum over (arrival key, fields) is an aggregate with a map-side
     step, so a burst of redeliveries of one id is reduced before the
@@ -25,10 +25,11 @@ def first_arrivals(accepted: DataFrame, order_by: list[str] | None = None) -> Da
     order_by = order_by or ARRIVAL_ORDER
     rest = [f for f in ORDER_FIELDS if f != "order_id"]
     keep = [c for c in ["seq"] if c in accepted.columns]
+    arrival = order_by if keep_arrival else []
     return (accepted.filter(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.min(F.struct(*order_by, *rest, *keep)).alias("first"))
-            .select("order_id", *[F.col(f"first.{c}").alias(c) for c in [*rest, *keep]]))
+            .select("order_id", *[F.col(f"first.{c}").alias(c) for c in [*arrival, *rest, *keep]]))
 
 
 def known_ids(history_ids: DataFrame, candidate_ids: DataFrame,

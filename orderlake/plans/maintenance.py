@@ -39,7 +39,7 @@ def read_order_table(spark, path: str) -> DataFrame:
 
 def replace_rollup(orders: DataFrame, path: str) -> int:
     """Restate the daily rollup from stored orders and make it the current rollup table."""
-    return replace_versioned(rebuild_daily_rollup(orders).coalesce(1), path)
+    return replace_versioned(rebuild_daily_rollup(orders).repartition(1), path)
 
 
 def load_catalog(products: DataFrame, feed: DataFrame, path: str, rejects_path: str) -> int:

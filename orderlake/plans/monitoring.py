@@ -94,21 +94,15 @@ def rollup_fact_reconciliation(messages: DataFrame, stored_orders: DataFrame) ->
 
 
 def rollup_restatement_diff(rollup: DataFrame, stored_orders: DataFrame) -> DataFrame:
-    """The stored daily rollup beside the rollup restated from the fact table, per date
-    within the stored rollup's span.
+    """The stored daily rollup beside the rollup restated from the fact table, for every
+    date either of them holds.
 
     A stored count above the restated one means the rollup counted messages
     the fact table dropped (replays, reused ids); a NULL stored total marks
     a date poisoned by a NULL total; a date missing on one side shows as
-    NULL there.  The span's two dates become literal bounds on order_date,
-    so only the span's orders are read; both join sides are one row per date.
+    NULL there.  Both join sides are one row per date.
     """
-    lo, hi = rollup.agg(F.min("sales_date"), F.max("sales_date")).collect()[0]
-    in_span = F.lit(False) if lo is None else (
-        (F.col("order_date") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("order_date") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz")))
     restated = (stored_orders.select("order_date", "total")
-                .filter(in_span)
                 .groupBy(calendar_date("order_date").alias("sales_date"))
                 .agg(F.when(F.count("total") == row_count(), F.sum("total")).cast("decimal(20,2)")
                      .alias("restated_total"),

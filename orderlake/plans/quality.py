@@ -45,17 +45,18 @@ def product_name_conflicts(products: DataFrame) -> DataFrame:
 def orphan_order_references(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orders whose customer or product id is missing from its dimension table.
 
-    One pass over the orders flags both references.  The catalog is small
-    and broadcast after a size check; customers grow with the data, so that
-    join shuffles two narrow columns and adaptive execution splits the
-    partition of a hot account (the guest) across tasks.
+    The distinct customer ids of the orders are checked first, so that neither the
+    guest account's orders nor those without a customer meet in one task; only the
+    orders of the few unknown ids are then picked out.
     """
-    known_customers = customers.select("customer_id", F.lit(True).alias("_customer_known"))
+    unknown_customers = (orders.select("customer_id").filter("customer_id is not null").distinct()
+                         .join(customers.select("customer_id"), "customer_id", "left_anti")
+                         .withColumn("_customer_unknown", F.lit(True)))
     known_products = maybe_broadcast(products.select("product_id", F.lit(True).alias("_product_known")))
     flagged = (orders.select("order_id", "customer_id", "product_id")
                .join(known_products, "product_id", "left")
-               .join(known_customers, "customer_id", "left"))
-    missing_customer = F.when(F.col("customer_id").isNotNull() & F.col("_customer_known").isNull(),
+               .join(unknown_customers, "customer_id", "left"))
+    missing_customer = F.when(F.col("_customer_unknown"),
                               F.struct(F.lit("customer").alias("missing"), F.col("customer_id").alias("ref_id")))
     missing_product = F.when(F.col("product_id").isNotNull() & F.col("_product_known").isNull(),
                              F.struct(F.lit("product").alias("missing"), F.col("product_id").alias("ref_id")))

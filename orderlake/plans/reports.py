@@ -18,6 +18,7 @@ from orderlake.functions.aggregates import (mean_as_double, money_sum, percent,
                                             row_count)
 from orderlake.functions.time import (calendar_date, hour_of_day, month_start,
                                       months_between_starts, whole_days_between)
+from orderlake.operators.joins import join_dimension
 from orderlake.operators.pairs import named_pair_counts
 
 
@@ -202,6 +203,35 @@ def customer_lifetime_value(orders: DataFrame) -> DataFrame:
         .alias("projected_annual_clv"))
 
 
+def customer_lifetime_value_by_cohort(orders: DataFrame) -> DataFrame:
+    """As ``customer_lifetime_value``, per month of the customers' first order; orders without a customer are left out."""
+    per_customer = (orders.filter("customer_id is not null").groupBy("customer_id")
+                    .agg(month_start(F.min("order_date")).alias("cohort_month"), F.sum("total").alias("total_spent"),
+                         whole_days_between(F.min("order_date"), F.max("order_date")).alias("tenure")))
+    return (per_customer.filter(F.col("tenure") > 0).groupBy("cohort_month").agg(
+        row_count().alias("customers"), mean_as_double("total_spent").alias("avg_clv"),
+        F.avg(F.col("total_spent").cast("double") / F.col("tenure") * F.lit(365.0)).alias("projected_annual_clv")))
+
+
+def sales_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units, revenue and distinct customers for every combination of month, category
+    and payment method, with all subtotals and the grand total.
+
+    Orders are first summed per customer and finest combination, so the cube's eight
+    grouping sets expand those sums, and a hot customer counts once in each.
+    """
+    dimensions = ["month", "category", "payment_method"]
+    finest = (join_dimension(orders, products.select("product_id", "category"), "product_id", "left")
+              .groupBy(month_start("order_date").alias("month"), "category", "payment_method", "customer_id")
+              .agg(row_count().alias("orders"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue")))
+    totalled = [F.grouping(d).cast("boolean").alias(name)
+                for d, name in zip(dimensions, ["all_months", "all_categories", "all_payment_methods"])]
+    sums = [F.sum("orders").cast("bigint").alias("orders"), F.sum("units").cast("bigint").alias("units"),
+            money_sum("revenue").alias("revenue")]
+    cube = finest.cube(*dimensions).agg(*totalled, *sums, F.countDistinct("customer_id").alias("customers"))
+    return cube.filter("orders > 0")
+
+
 def product_pairs(basket_lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` catalog-name pairs most often bought together (see operators.pairs)."""
     return (named_pair_counts(basket_lines, products)
@@ -213,6 +243,6 @@ def product_pairs(basket_lines: DataFrame, products: DataFrame, n: int = 10) ->
 __all__ = [
     "daily_sales_performance", "product_performance", "top_customers", "hourly_sales",
     "payment_method_sales", "customer_cohorts", "repeat_customer_rate", "monthly_sales_growth",
-    "customer_lifetime_value", "product_pairs", "customer_spend", "customer_months",
+    "customer_lifetime_value", "customer_lifetime_value_by_cohort", "sales_cube", "product_pairs", "customer_spend", "customer_months",
     "monthly_sales", "payment_method_sales_normalised", "payment_method_key", "payment_method_share_by_month",
 ]

@@ -1,11 +1,8 @@
-WITH span AS (
-    SELECT MIN(sales_date) AS lo, MAX(sales_date) AS hi FROM rollup_state
-), restated AS (
+WITH restated AS (
     SELECT CAST(order_date AS DATE) AS sales_date,
            CAST(CASE WHEN COUNT(total) = COUNT(*) THEN SUM(total) END AS DECIMAL(20, 2)) AS restated_total,
            COUNT(*) AS restated_count
-    FROM store_orders, span
-    WHERE CAST(order_date AS DATE) BETWEEN span.lo AND span.hi
+    FROM store_orders
     GROUP BY 1
 )
 SELECT COALESCE(r.sales_date, s.sales_date) AS sales_date,

@@ -31,7 +31,7 @@ def available() -> list[str]:
         folder = resources.files(package).joinpath("sql")
         if folder.is_dir():
             names.update(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
-    return sorted(names - {_CLASSIFIED, "first_arrivals"})
+    return sorted(names - {_CLASSIFIED})
 
 
 def statement(name: str) -> str:

@@ -24,7 +24,7 @@ def read_order_stream(spark: SparkSession, folder: str | None = None, *, files:
                       max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """The topic as a streaming DataFrame with the message columns, from the start.
 
-    Offline, ``folder`` holds the message files; ``files`` is an optional
+    Offline, ``folder`` holds the message files (or is a glob of them); ``files`` is an optional
     glob on file names (such as ``order_messages*.parquet``) when the
     folder holds other tables too; ``recursive`` also reads files in
     sub-folders.  ``max_files_per_trigger`` bounds the size of a batch.
@@ -58,9 +58,10 @@ def kafka_records_to_messages(records: DataFrame) -> DataFrame:
 
 def order_time_text(ts: str = "order_date") -> F.Column:
     """yyyy-MM-ddTHH:mm:ss, plus a six-digit fraction only when microseconds are not zero."""
-    base = F.date_format(F.col(ts), "yyyy-MM-dd'T'HH:mm:ss")
-    fraction = F.date_format(F.col(ts), "SSSSSS")
-    return F.when(fraction == "000000", base).otherwise(F.concat(base, F.lit("."), fraction))
+    # The text of a zone-less time is the same in every session zone; it drops trailing zeros.
+    text = F.translate(F.col(ts).cast("string"), " ", "T")
+    return F.when(F.instr(text, ".") == 0, text).otherwise(F.concat(
+        F.substring_index(text, ".", 1), F.lit("."), F.rpad(F.substring_index(text, ".", -1), 6, "0")))
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:

@@ -1,28 +1,25 @@
 """Deduplicating the order topic as a stream, with no stored table.
 
 Each order id's first accepted arrival is kept; later arrivals with the
-same id are dropped however far apart they come.  The memory of ids is the
-append-only output table itself: per micro-batch, the batch's first
-arrivals are checked against the ids of all committed batches (the
-history's order_id column is probed with the batch's ids, so it is
-scanned once and never shuffled), the new ones are appended as the
-batch's partition, and a commit marker makes them visible.  Progress is in
-the query checkpoint; a batch replayed after a restart finds its marker
-and is skipped, so nothing is lost or written twice.
-
-Within a batch the earliest arrival by (broker_ts, topic_partition,
-msg_offset) wins; across batches the earlier batch wins, so messages must
-reach the stream in arrival order.
+same id are dropped however far apart they come.  A micro-batch appends its
+own first arrivals with their place in the arrival order, so its cost follows
+the batch and not the history.  Readers take the earliest arrival of each id
+over all committed batches, by (broker_ts, topic_partition, msg_offset); the
+result is therefore the same however the topic is split into batches and in
+whatever order its partitions are read.
+
+A commit marker makes a batch visible.  Progress is in the query checkpoint;
+a batch replayed after a restart finds its marker and is skipped, so nothing
+is lost or written twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.decode import accepted_messages
-from orderlake.operators.dedup import first_arrivals, known_ids
+from orderlake.operators.decode import ARRIVAL_ORDER, accepted_messages
+from orderlake.operators.dedup import first_arrivals
 from orderlake.schemas import ORDER_FIELDS, ORDERS
 from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog, new_attempt
@@ -37,16 +34,10 @@ class _AppendFirstArrivals:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return  # already committed before a restart
-        last = batch_id - 1 if batch_id > 0 else None  # Spark runs n only after n - 1 committed
-        firsts = first_arrivals(accepted_messages(spread_for_cpu(batch))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            history = self.log.read_committed(ORDERS_OUTPUT, upto=last) if last is not None else None
-            new = firsts if history is None else firsts.join(known_ids(history, firsts), "order_id", "left_anti")
-            attempt = new_attempt()
-            self.log.write(new.select(*ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
-            self.log.commit(batch_id, attempt)
-        finally:
-            firsts.unpersist()
+        attempt = new_attempt()
+        firsts = first_arrivals(accepted_messages(spread_for_cpu(batch)), keep_arrival=True)
+        self.log.write(firsts.select(*ARRIVAL_ORDER, *ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
+        self.log.commit(batch_id, attempt)
 
 
 def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None) -> StreamingQuery:
@@ -58,6 +49,6 @@ def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None)
 
 
 def read_dedup_output(spark, location: str) -> DataFrame:
-    """The committed first arrivals (empty before the first commit)."""
+    """The first arrivals over all committed batches (empty before the first commit)."""
     out = BatchLog(spark, location).read_committed(ORDERS_OUTPUT)
-    return out.select(*ORDER_FIELDS) if out is not None else spark.createDataFrame([], ORDERS)
+    return first_arrivals(out).select(*ORDER_FIELDS) if out is not None else spark.createDataFrame([], ORDERS)
