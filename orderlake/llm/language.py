@@ -23,7 +23,7 @@ from orderlake.llm.corpus import hash_fold, read_corpus, sample_by_class
 
 UNDETERMINED = "und"
 BUCKETS = 2048
-MOST_SAMPLED = 8000
+MOST_SAMPLED = 3000
 
 #: Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
 FAMILIES = {
