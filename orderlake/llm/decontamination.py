@@ -34,7 +34,7 @@ LEAST_SCORE = 0.75
 LEAST_OVERLAP = 0.8
 LEAST_ANSWER_OVERLAP = 0.5
 SHINGLE_WORDS = 5
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 8
 #: Characters of items in one index, about a tenth of its size in memory.
 GROUP_CHARS = 4_000_000
 
