@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.decode import ARRIVAL_ORDER
-from orderlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from orderlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, maybe_broadcast
 from orderlake.schemas import ORDER_FIELDS
 
 
@@ -51,3 +51,24 @@ def insert_orders(existing: DataFrame, incoming: DataFrame, order_by: list[str]
     firsts = first_arrivals(incoming, order_by)
     present = known_ids(existing, firsts)
     return firsts.join(present, "order_id", "left_anti").select(*ORDER_FIELDS)
+
+
+def fact_changes(firsts: DataFrame, earlier: DataFrame | None, stored: DataFrame) -> DataFrame:
+    """What a batch's first arrivals change in the fact table: order rows with ``sign``.
+
+    Orders that enter have sign 1.  Where an ``earlier`` batch holds a later arrival of the same
+    id, that row leaves with sign -1.  Ids of ``stored`` orders change nothing.  ``firsts`` and
+    ``earlier`` carry their place in the arrival order.
+    """
+    order = F.struct(*ARRIVAL_ORDER, *ORDER_FIELDS)
+    new = (firsts.join(known_ids(stored, firsts), "order_id", "left_anti")
+           .select("order_id", order.alias("new")))
+    if earlier is None:
+        return new.select(F.lit(1).alias("sign"), *[F.col(f"new.{c}").alias(c) for c in ORDER_FIELDS])
+    touched = earlier.join(maybe_broadcast(firsts.select("order_id")), "order_id", "left_semi")
+    old = first_arrivals(touched, keep_arrival=True).select("order_id", order.alias("old"))
+    changed = new.join(old, "order_id", "left").filter(F.col("old").isNull() | (F.col("new") < F.col("old")))
+    signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
+                               F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))).alias("change")
+    return (changed.select(signed).filter(F.col("change.row").isNotNull())
+            .select("change.sign", *[F.col(f"change.row.{c}").alias(c) for c in ORDER_FIELDS]))

@@ -44,3 +44,33 @@ def upsert_daily_sales(existing: DataFrame, orders: DataFrame) -> DataFrame:
 def rebuild_daily_rollup(orders: DataFrame) -> DataFrame:
     """The rollup restated from stored orders, each order counted once."""
     return daily_deltas(orders)
+
+
+def running_rollup(stored: DataFrame) -> DataFrame:
+    """A stored rollup in the form that orders can be added to and taken from again:
+    NULL totals are counted beside the sum of the others."""
+    return stored.select("sales_date", F.coalesce("total_sales", F.lit(0)).cast(MONEY_SUM).alias("known_sales"),
+                         F.col("total_sales").isNull().cast("bigint").alias("null_totals"), "order_count",
+                         F.lit(True).alias("stored"))
+
+
+def add_to_running_rollup(running: DataFrame, changes: DataFrame) -> DataFrame:
+    """The running rollup after order rows that enter (``sign`` 1) or leave (-1).
+
+    A date that only left orders had brought is gone again; stored dates stay.
+    """
+    sign = F.col("sign").cast("bigint")
+    deltas = (changes.groupBy(calendar_date("order_date").alias("sales_date"))
+              .agg(F.coalesce(F.sum(F.col("sign") * F.col("total")), F.lit(0)).cast(MONEY_SUM).alias("known_sales"),
+                   F.sum(F.when(F.col("total").isNull(), sign).otherwise(0)).alias("null_totals"),
+                   F.sum(sign).alias("order_count"), F.lit(False).alias("stored")))
+    return (running.unionByName(deltas).groupBy("sales_date")
+            .agg(F.sum("known_sales").cast(MONEY_SUM).alias("known_sales"), F.sum("null_totals").alias("null_totals"),
+                 F.sum("order_count").alias("order_count"), F.bool_or("stored").alias("stored"))
+            .filter(F.col("stored") | (F.col("order_count") > 0)))
+
+
+def rollup_from_running(running: DataFrame) -> DataFrame:
+    """(sales_date, total_sales, order_count) of a running rollup."""
+    return running.select("sales_date", F.when(F.col("null_totals") == 0, F.col("known_sales")).alias("total_sales"),
+                          "order_count")

@@ -28,8 +28,9 @@ ORDERS_OUTPUT = "orders"
 
 
 class _AppendFirstArrivals:
-    def __init__(self, log: BatchLog):
+    def __init__(self, log: BatchLog, fold_every: int | None):
         self.log = log
+        self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
@@ -38,12 +39,18 @@ class _AppendFirstArrivals:
         firsts = first_arrivals(accepted_messages(spread_for_cpu(batch)), keep_arrival=True)
         self.log.write(firsts.select(*ARRIVAL_ORDER, *ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
         self.log.commit(batch_id, attempt)
+        if self.fold_every and (batch_id + 1) % self.fold_every == 0:
+            self.log.fold(ORDERS_OUTPUT)
 
 
-def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append first arrivals to ``<location>/orders``; checkpoint beside it."""
+def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None,
+                fold_every: int | None = 100) -> StreamingQuery:
+    """Append first arrivals to ``<location>/orders``; checkpoint beside it.
+
+    Every ``fold_every`` batches, their files are rewritten as one segment, so readers open few.
+    """
     log = BatchLog(messages.sparkSession, location)
-    writer = (messages.writeStream.foreachBatch(_AppendFirstArrivals(log))
+    writer = (messages.writeStream.foreachBatch(_AppendFirstArrivals(log, fold_every))
               .option("checkpointLocation", f"{location}/checkpoint"))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 

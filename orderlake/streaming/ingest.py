@@ -4,22 +4,27 @@ One checkpointed ``foreachBatch`` query does, per micro-batch:
 
 1. decode and validate the messages (parsed once, kept for the batch);
 2. write refused messages with their reasons to the quarantine table;
-3. pick each order id's first accepted arrival in the batch and drop ids
-   already held by the stored facts or an earlier committed batch
-   (history is probed with the batch's ids, so it is scanned, not shuffled);
+3. append each order id's first accepted arrival in the batch, with its place
+   in the arrival order; readers of the fact table take the earliest arrival
+   of each id that is not stored already;
 4. add the batch's totals and counts to the rollup, per order date: every
-   accepted message (``rollup_counts="accepted"``) or only newly inserted
-   orders (``"inserted"``);
-5. optionally fold the inserted orders into per-product-name totals and
-   write a fresh dashboard snapshot from them and the rollup;
+   accepted message (``rollup_counts="accepted"``) or only orders that enter
+   the fact table (``"inserted"``);
+5. optionally keep per-product-name totals of the fact table and write a
+   fresh dashboard snapshot from them and the rollup;
 6. write the batch's commit marker, which makes 2-5 visible together.
 
 Every run of a batch writes into folders of its own attempt, and readers
 take only the attempt a marker names (see ``commits``).  Batches run in
 order, and a batch id that already has a marker is skipped, so a restart
 from the checkpoint neither loses nor double-counts a batch.
-Messages must reach the stream in arrival order (Kafka offsets, or files
-named in arrival order).
+Topic partitions may be read in any order: when an order's earlier arrival
+comes in a later batch, it takes the place of the arrival counted before, so
+the result does not depend on how the topic is split into batches.
+
+A batch costs what it holds, except with ``"inserted"`` counts or snapshots:
+these must know which of the batch's ids are new, so they probe the ids of
+stored and streamed orders (a scan, without a shuffle of history).
 """
 
 from __future__ import annotations
@@ -34,15 +39,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.aggregates import zero_if_null_money
 from orderlake.functions.time import utc_date
-from orderlake.operators.decode import classify_messages
-from orderlake.operators.dedup import first_arrivals, known_ids
-from orderlake.operators.rollup import daily_deltas, merge_rollup
+from orderlake.operators.decode import ARRIVAL_ORDER, classify_messages
+from orderlake.operators.dedup import fact_changes, first_arrivals
+from orderlake.operators.rollup import add_to_running_rollup, rollup_from_running, running_rollup
 from orderlake.plans import dashboard
 from orderlake.schemas import DAILY_ROLLUP, MONEY_SUM, ORDER_FIELDS
 from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog, new_attempt
 
-FACTS, REJECTS, ROLLUP, PRODUCT_TOTALS, SNAPSHOTS = "facts", "rejects", "rollup", "product_totals", "snapshots"
+FACTS, REJECTS, CHANGES, ROLLUP = "facts", "rejects", "fact_changes", "rollup"
+PRODUCT_TOTALS, SNAPSHOTS = "product_totals", "snapshots"
 
 
 @dataclass
@@ -59,18 +65,20 @@ class IngestTables:
         return BatchLog(self.spark, self.location)
 
     def fact_table(self) -> DataFrame:
-        """Stored orders plus every committed batch's first arrivals."""
+        """Stored orders plus the earliest committed arrival of every other order id."""
         base = self.stored_orders.select(*ORDER_FIELDS)
         added = self.log.read_committed(FACTS)
-        return base if added is None else base.unionByName(added.select(*ORDER_FIELDS))
+        if added is None:
+            return base
+        new = first_arrivals(added).join(base.select("order_id"), "order_id", "left_anti")
+        return base.unionByName(new.select(*ORDER_FIELDS))
 
-    def rollup(self, last: int | None = -1) -> DataFrame:
-        """The committed rollup (as of batch ``last`` when given; None means before any batch)."""
-        if last == -1:
-            last = self.log.last_committed()
+    def rollup(self) -> DataFrame:
+        """The committed rollup; the stored one before any batch."""
+        last = self.log.last_committed()
         if last is None:
             return self.stored_rollup.select(*DAILY_ROLLUP.fieldNames())
-        return self.log.read_batch(ROLLUP, last)
+        return rollup_from_running(self.log.read_batch(ROLLUP, last))
 
     def rejects(self) -> DataFrame | None:
         return self.log.read_committed(REJECTS)
@@ -89,15 +97,18 @@ class IngestTables:
         return self.spark.read.text(f"{self.log.path(SNAPSHOTS)}/batch_id={last}/attempt={attempt}")
 
 
-def _merge_product_totals(previous: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per product name: sums and non-NULL counts of quantity and total, merged."""
-    add = (orders.groupBy("product_name")
-           .agg(F.sum("quantity").alias("qty"), F.count("quantity").alias("qty_n"),
-                F.sum("total").alias("rev"), F.count("total").alias("rev_n")))
+def _add_product_totals(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per product name: orders, and sums and non-NULL counts of quantity and total, after ``changes``."""
+    sign = F.col("sign")
+    add = changes.select("product_name", (sign * F.col("quantity")).alias("qty"),
+                         F.when(F.col("quantity").isNotNull(), sign).alias("qty_n"),
+                         (sign * F.col("total")).alias("rev"),
+                         F.when(F.col("total").isNotNull(), sign).alias("rev_n"), sign.alias("orders"))
     both = add if previous is None else previous.unionByName(add)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("qty", "qty_n", "rev_n", "orders")]
     return (both.groupBy("product_name")
-            .agg(F.sum("qty").cast("bigint").alias("qty"), F.sum("qty_n").cast("bigint").alias("qty_n"),
-                 F.sum("rev").cast(MONEY_SUM).alias("rev"), F.sum("rev_n").cast("bigint").alias("rev_n")))
+            .agg(F.coalesce(F.sum("rev"), F.lit(0)).cast(MONEY_SUM).alias("rev"), *counts)
+            .filter("orders > 0"))
 
 
 def _snapshot_from_totals(totals: DataFrame, rollup: DataFrame, as_of: dt.date) -> DataFrame:
@@ -143,29 +154,26 @@ class OrderIngest:
                   REJECTS, batch_id, attempt)
 
         accepted = classified.filter(F.col("reject_reason").isNull())
-        firsts = first_arrivals(accepted).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            history = self.tables.stored_orders.select("order_id")
+        log.write(first_arrivals(accepted, keep_arrival=True).select(*ARRIVAL_ORDER, *ORDER_FIELDS),
+                  FACTS, batch_id, attempt)
+
+        changes = None
+        if self.snapshot or self.rollup_counts == "inserted":
             earlier = log.read_committed(FACTS, upto=last) if last is not None else None
-            if earlier is not None:
-                history = history.unionByName(earlier.select("order_id"))
-            new_facts = firsts.join(known_ids(history, firsts), "order_id", "left_anti").select(*ORDER_FIELDS)
-            log.write(new_facts, FACTS, batch_id, attempt)
-        finally:
-            firsts.unpersist()
-        inserted = log.read_attempt(FACTS, batch_id, attempt)
+            log.write(fact_changes(log.read_attempt(FACTS, batch_id, attempt), earlier, self.tables.stored_orders),
+                      CHANGES, batch_id, attempt)
+            changes = log.read_attempt(CHANGES, batch_id, attempt)
 
-        previous_rollup = self.tables.rollup(last)
-        counted = accepted if self.rollup_counts == "accepted" else inserted
-        rollup = merge_rollup(previous_rollup, daily_deltas(counted))
-        log.write(rollup, ROLLUP, batch_id, attempt)
+        previous = log.read_batch(ROLLUP, last) if last is not None else running_rollup(self.tables.stored_rollup)
+        counted = accepted.withColumn("sign", F.lit(1)) if self.rollup_counts == "accepted" else changes
+        log.write(add_to_running_rollup(previous, counted), ROLLUP, batch_id, attempt)
 
         info = {}
         if self.snapshot:
-            rollup = log.read_attempt(ROLLUP, batch_id, attempt)
-            previous_totals = (log.read_batch(PRODUCT_TOTALS, last) if last is not None else
-                               _merge_product_totals(None, self.tables.stored_orders))
-            log.write(_merge_product_totals(previous_totals, inserted), PRODUCT_TOTALS, batch_id, attempt)
+            rollup = rollup_from_running(log.read_attempt(ROLLUP, batch_id, attempt))
+            before = (log.read_batch(PRODUCT_TOTALS, last) if last is not None else
+                      _add_product_totals(None, self.tables.stored_orders.withColumn("sign", F.lit(1))))
+            log.write(_add_product_totals(before, changes), PRODUCT_TOTALS, batch_id, attempt)
             totals = log.read_attempt(PRODUCT_TOTALS, batch_id, attempt)
             as_of = self.as_of or self._latest_arrival(log, last, classified)
             info["as_of"] = as_of.isoformat()
@@ -184,7 +192,7 @@ class OrderIngest:
 
 
 def start_ingest(stream: DataFrame, tables: IngestTables, *, rollup_counts: str = "accepted",
-                 snapshot: bool = False, as_of: dt.date | None = None, fold_every: int | None = None,
+                 snapshot: bool = False, as_of: dt.date | None = None, fold_every: int | None = 100,
                  trigger: dict | None = None) -> StreamingQuery:
     """Start the ingest query; its checkpoint lives beside its outputs.
 

@@ -9,7 +9,7 @@ import pytest
 from orderlake.operators.decode import accepted_messages
 from orderlake.operators.dedup import first_arrivals
 from orderlake.operators.rollup import daily_deltas
-from orderlake.schemas import DAILY_ROLLUP, ORDERS
+from orderlake.schemas import DAILY_ROLLUP, ORDER_MESSAGES, ORDERS
 from orderlake.sources.messages import read_order_stream
 from orderlake.streaming import daily, dedup
 from orderlake.streaming.ingest import IngestTables, OrderIngest, start_ingest
@@ -185,3 +185,28 @@ def test_ingest_folds_as_it_goes(spark, scratch):
     assert [s[2] for s in tables.log.folded_segments("facts")] == [1]
     expected = first_arrivals(accepted_messages(messages_df(spark, eleven_payloads()))).select(*ORDERS.fieldNames())
     assert sorted_rows(tables.fact_table()) == sorted_rows(expected)
+
+
+@pytest.mark.parametrize("counts", ["accepted", "inserted"])
+def test_earlier_arrival_in_a_later_batch_wins(spark, scratch, counts):
+    """Two topic partitions read one after the other give what one batch gives."""
+    base = eleven_payloads()
+    other = base[0].replace("2024-01-01T", "2024-05-05T").replace('"Laptop"', '"Old laptop"')
+    null_total = base[1].replace('"total": 449.97', '"total": null')
+    minute = dt.timedelta(minutes=1)
+    start = dt.datetime(2025, 2, 11, 12, 0, tzinfo=dt.timezone.utc)
+    first = [(1, 0, 1, start + 20 * minute, other), (2, 0, 2, start + 21 * minute, null_total)]
+    later = [(3, 1, 1, start, base[0]), (4, 1, 2, start + minute, base[1]), (5, 1, 3, start + 30 * minute, other)]
+    results = []
+    for name, batches in {"split": [first, later], "whole": [first + later]}.items():
+        tables = empty_tables(spark, f"{scratch}/{name}")
+        handler = OrderIngest(tables, rollup_counts=counts, snapshot=True, as_of=dt.date(2024, 1, 3))
+        for i, rows in enumerate(batches):
+            handler(spark.createDataFrame(rows, ORDER_MESSAGES), i)
+        results.append((sorted_rows(tables.fact_table()), sorted(tables.rollup().collect(), key=str),
+                        tables.snapshot().collect()))
+    assert results[0] == results[1]
+    assert [(r[0], r[3]) for r in results[0][0]] == [(1001, "Laptop"), (1002, "Headphones")]
+    if counts == "inserted":
+        assert [tuple(r) for r in results[0][1]] == [(dt.date(2024, 1, 1), D("999.99"), 1),
+                                                     (dt.date(2024, 1, 3), D("449.97"), 1)]
