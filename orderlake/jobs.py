@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import catalog, decode, pairs, sketches
+from orderlake.operators import accounts, bursts, catalog, decode, pairs, recommend, sketches
 from orderlake.plans import customers as cust
-from orderlake.plans import dashboard, monitoring, quality, reports
+from orderlake.plans import dashboard, forecast, monitoring, quality, reports, scores
 from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
@@ -114,8 +114,25 @@ def product_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
                                      read_table(spark, tables, "products"))
 
 
+def recommend_products(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+    return recommend.recommend_products(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
+                                        read_table(spark, tables, "products"), n)
+
+
+def product_demand_forecast(spark: SparkSession, tables: str, as_of: str | dt.date = "2024-05-04") -> DataFrame:
+    return forecast.product_demand_forecast(_orders(spark, tables), read_table(spark, tables, "products"), as_of)
+
+
 # Customers.
 
+def customer_rfm_scores(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL) -> DataFrame:
+    return scores.customer_rfm_scores(_orders(spark, tables), as_of)
+
+
+def customer_return_scores(spark: SparkSession, tables: str, cutoff: str | dt.date = "2024-03-01") -> DataFrame:
+    return scores.customer_return_scores(_orders(spark, tables), cutoff)
+
+
 def customer_order_summary(spark: SparkSession, tables: str) -> DataFrame:
     return cust.customer_order_summary(_orders(spark, tables))
 
@@ -302,6 +319,26 @@ def seed_products(spark: SparkSession, tables: str) -> DataFrame:
     return read_versioned(spark, f"{path}/products")
 
 
+def register_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the customers table with an account for every buyer, and read it back."""
+    path = new_work_folder(spark, "customers")
+    replace_versioned(accounts.register_customers(read_table(spark, tables, "customers"), _orders(spark, tables)), path)
+    return read_versioned(spark, path)
+
+
+def erase_customers(spark: SparkSession, tables: str,
+                    customer_ids: tuple[int, ...] = (1000000001, 1000000002, 1000000003)) -> DataFrame:
+    """Write the orders and customers tables anew without the given customers' personal data; returns the orders.
+
+    The new tables have a single version, so none of their files ever held the erased data.  Whoever owns the
+    source tables removes them once readers have moved over.
+    """
+    path = new_work_folder(spark, "erasure")
+    replace_versioned(accounts.erase_accounts(read_table(spark, tables, "customers"), customer_ids), f"{path}/customers")
+    replace_versioned(accounts.erase_from_orders(_orders(spark, tables), customer_ids), f"{path}/orders")
+    return read_versioned(spark, f"{path}/orders")
+
+
 def nightly_reports(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.run_nightly_reports(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
                                            read_table(spark, tables, "products"),
@@ -316,9 +353,13 @@ def publish_order_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 # Streams over the topic, replayed from the message table from its start.
 
+#: Message files that one batch reads at most, the first batch included.
+FILES_PER_BATCH = 256
+
+
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
     # As a glob, the name stands for one file as well as for a folder of files.
-    return topic.read_order_stream(spark, f"{tables}/{{order_messages.parquet}}")
+    return topic.read_order_stream(spark, f"{tables}/{{order_messages.parquet}}", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _drain(query: StreamingQuery) -> None:
@@ -361,6 +402,12 @@ def stream_dedup_orders(spark: SparkSession, tables: str) -> DataFrame:
     return dedup_stream.read_dedup_output(spark, location)
 
 
+def stream_order_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    location = new_work_folder(spark, "bursts")
+    _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True}, bursts=True))
+    return bursts.order_bursts(dedup_stream.read_dedup_output(spark, location))
+
+
 def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "daily_sales")
     cores = spark.sparkContext.defaultParallelism

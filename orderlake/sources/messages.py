@@ -27,10 +27,12 @@ def read_order_stream(spark: SparkSession, folder: str | None = None, *, files:
     Offline, ``folder`` holds the message files (or is a glob of them); ``files`` is an optional
     glob on file names (such as ``order_messages*.parquet``) when the
     folder holds other tables too; ``recursive`` also reads files in
-    sub-folders.  ``max_files_per_trigger`` bounds the size of a batch.
+    sub-folders.  ``max_files_per_trigger`` bounds the size of a batch;
+    on Kafka, ``maxOffsetsPerTrigger`` does (5 million messages if not given).
     """
     if kafka is not None:
         raw = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
+               .option("maxOffsetsPerTrigger", 5_000_000)
                .options(**kafka).load())
         return kafka_records_to_messages(raw)
     reader = spark.readStream.schema(ORDER_MESSAGES)

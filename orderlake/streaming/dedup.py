@@ -18,19 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.bursts import order_bursts
 from orderlake.operators.decode import ARRIVAL_ORDER, accepted_messages
 from orderlake.operators.dedup import first_arrivals
+from orderlake.operators.joins import maybe_broadcast
 from orderlake.schemas import ORDER_FIELDS, ORDERS
 from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog, new_attempt
 
-ORDERS_OUTPUT = "orders"
+ORDERS_OUTPUT, BURSTS_OUTPUT = "orders", "bursts"
 
 
 class _AppendFirstArrivals:
-    def __init__(self, log: BatchLog, fold_every: int | None):
+    def __init__(self, log: BatchLog, fold_every: int | None, bursts: bool):
         self.log = log
         self.fold_every = fold_every
+        self.bursts = bursts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
@@ -38,19 +41,34 @@ class _AppendFirstArrivals:
         attempt = new_attempt()
         firsts = first_arrivals(accepted_messages(spread_for_cpu(batch)), keep_arrival=True)
         self.log.write(firsts.select(*ARRIVAL_ORDER, *ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
+        if self.bursts:
+            self._report_bursts(batch_id, attempt)
         self.log.commit(batch_id, attempt)
         if self.fold_every and (batch_id + 1) % self.fold_every == 0:
             self.log.fold(ORDERS_OUTPUT)
 
 
+    def _report_bursts(self, batch_id: int, attempt: str) -> None:
+        """The bursts, as they stand now, of every customer in the batch."""
+        new = self.log.read_attempt(ORDERS_OUTPUT, batch_id, attempt)
+        orders = new
+        if batch_id > 0:
+            earlier = self.log.read_committed(ORDERS_OUTPUT, upto=batch_id - 1)
+            orders = first_arrivals(earlier.unionByName(new))
+        seen = maybe_broadcast(new.select("customer_id").distinct())
+        self.log.write(order_bursts(orders.join(seen, "customer_id", "left_semi")), BURSTS_OUTPUT, batch_id, attempt)
+
+
 def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None,
-                fold_every: int | None = 100) -> StreamingQuery:
+                fold_every: int | None = 100, bursts: bool = False) -> StreamingQuery:
     """Append first arrivals to ``<location>/orders``; checkpoint beside it.
 
     Every ``fold_every`` batches, their files are rewritten as one segment, so readers open few.
+    With ``bursts``, every batch also writes the bursts of its customers to ``<location>/bursts``, where a
+    customer's latest report replaces earlier ones; this reads the orders kept so far.
     """
     log = BatchLog(messages.sparkSession, location)
-    writer = (messages.writeStream.foreachBatch(_AppendFirstArrivals(log, fold_every))
+    writer = (messages.writeStream.foreachBatch(_AppendFirstArrivals(log, fold_every, bursts))
               .option("checkpointLocation", f"{location}/checkpoint"))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 

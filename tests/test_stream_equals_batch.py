@@ -5,6 +5,7 @@ import os
 import pytest
 
 from orderlake import reference_sql
+from orderlake.operators.bursts import order_bursts
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.messages import read_order_stream
 from orderlake.sources.tables import read_table
@@ -78,3 +79,14 @@ def test_daily_sales_in_batches(spark, data_dir, topic_folder, scratch):
     got = spark_rows(daily.read_daily_sales(spark, f"{scratch}/daily"))
     expected = _reference(data_dir, "stream_daily_sales")
     assert same_rows(got, expected), diff(got, expected)
+
+
+def test_bursts_in_batches(spark, data_dir, topic_folder, scratch):
+    dedup.start_dedup(_stream(spark, topic_folder), f"{scratch}/bursts", trigger=AVAILABLE_NOW,
+                      bursts=True).awaitTermination()
+    expected = _reference(data_dir, "stream_order_bursts")
+    got = spark_rows(order_bursts(dedup.read_dedup_output(spark, f"{scratch}/bursts")))
+    assert same_rows(got, expected), diff(got, expected)
+    # A customer's latest report is the final one: the last batch's all hold.
+    last = spark_rows(spark.read.parquet(f"{scratch}/bursts/bursts/batch_id={SPLITS - 1}").drop("attempt"))
+    assert last and set(last) <= set(expected)
