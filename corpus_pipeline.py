@@ -18,9 +18,14 @@ from orderlake.session import new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts whose language cannot be told.  The model learns from the documents' own labels."""
+    """Drop texts whose language cannot be told.  The model learns from the documents' own labels.
+
+    Without any label there is no language to tell, and every text with a letter stays.
+    """
     prepare_session(spark)
     model = language.fit_language_model(docs)
+    if not model.families:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language.language(model, F.col("text"))["lang"] != language.UNDETERMINED)
 
 

@@ -32,6 +32,13 @@ def test_stages_keep_clean_documents_once(spark, scratch):
     assert {r.doc_id for r in packed} == set(kept["personal_data"]) and all(len(np.frombuffer(r.ids, "<u4")) == r.length for r in packed)
 
 
+def test_documents_without_labels_keep_their_text(spark, scratch):
+    texts = odd_texts()
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+    assert kept == {k for k, t in enumerate(texts) if any(map(str.isalpha, t or ""))}
+
+
 def test_empty_table_passes_through(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
