@@ -11,6 +11,8 @@ threshold, and blocks that a passage cannot reach, are left out before any item
 
 A retrieved item counts as leaked if the passage holds enough of its five-word shingles, both of
 the question (the item's beginning) and of the answer (its last quarter, five words at least).
+An item of fewer words is a single shingle, which the passage must hold.  In scripts written
+without spaces every character counts as a word.
 
 Items are taken in groups of bounded size, one index each.  Items and texts that are null
 or have no words match nothing; repeated items are reported each under its own id.
@@ -18,6 +20,7 @@ or have no words match nothing; repeated items are reported each under its own i
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -41,15 +44,26 @@ GROUP_CHARS = 4_000_000
 MATCH = "struct<item_id:long, score:double, question_overlap:double, answer_overlap:double>"
 #: ASCII symbols, white space and controls part words; all other bytes belong to them.
 _PARTED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])")
+#: Punctuation that stands alone once those characters are split off.
+_MARK = "[\u2010-\u2027\u3000-\u3003\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+_LONE_MARKS = re.compile(rf"{_MARK}(?<!\S.){_MARK}*(?!\S)")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words in UTF-8."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PARTED).split()
+    """Lower-cased words in UTF-8; characters of scripts without spaces are words of their own."""
+    text = (text or "").lower()
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        text = _LONE_MARKS.sub(" ", _UNSPACED.sub(r" \1 ", text))
+    return text.encode("utf-8", "surrogatepass").translate(_PARTED).split()
 
 
-def _shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    return {tuple(words[k:k + SHINGLE_WORDS]) for k in range(max(1, len(words) - SHINGLE_WORDS + 1))}
+def _shingles(words: list[bytes], size: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
+    return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))}
 
 
 class ItemIndex:
@@ -131,10 +145,12 @@ class ItemIndex:
         found: dict[int, dict] = {}
         for k in self._open(terms, len(starts)):
             own = np.unique(terms[starts[k]:ends[k]])
-            passage = None
+            passages: dict[int, set[tuple[bytes, ...]]] = {}
             for item, score in self.retrieve(own[own >= 0]):
-                passage = passage or _shingles(words[starts[k]:ends[k]])
-                match = self._verify(item, passage)
+                size = min(SHINGLE_WORDS, len(self.words[item]))
+                if size not in passages:
+                    passages[size] = _shingles(words[starts[k]:ends[k]], size)
+                match = self._verify(item, passages[size])
                 if match and score > found.get(item, {"score": 0.0})["score"]:
                     found[item] = {"item_id": self.ids[item], "score": score} | match
         return sorted(found.values(), key=lambda match: match["item_id"])

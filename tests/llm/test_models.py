@@ -83,19 +83,25 @@ def test_leaks_are_found_wherever_they_stand(spark):
     rng = random.Random(8)
     items = [(k, sentence(rng, rng.randint(15, 60))) for k in range(80)] + [(80, None), (81, ""), (82, "ren tu")]
     texts = odd_texts()
-    expected = {}
+    expected = set()
     for k in range(120):
         words = sentence(rng, rng.randint(0, 400)).split(" ")
         if k % 2:
             item, passage = items[rng.randrange(80)]
             at = rng.randint(0, len(words))
             words[at:at] = passage.upper().split(" ")
-            expected[len(texts)] = item
+            expected.add((len(texts), item))
         texts.append(" ".join(words))
-    leaks = benchmark_leaks(spark.createDataFrame(items[:80] + items[80:82], "item_id long, text string"), F.col("text"))
+    items += [(83, "日本の首都はどこですか？"), (84, "首都"), (85, "ประเทศไทยมีกี่จังหวัด"), (86, "“vel” – dor")]
+    for item, text in ((83, "彼は「日本の首都はどこですか？」と聞いた。"), (85, "ถามว่าประเทศไทยมีกี่จังหวัดครับ"), (84, "東京は首都です。"),
+                       (86, "首 pin “vel” – dor gra")):
+        expected |= {(len(texts), item)} | ({(len(texts), 84)} if "首都" in text else set())
+        texts.append(text)
+    expected |= {(k, 82) for k, t in enumerate(texts) if " ren tu " in f" {(t or '').lower()} "}
+    leaks = benchmark_leaks(spark.createDataFrame(items, "item_id long, text string"), F.col("text"))
     found = {(r.doc_id, r.item_id) for r in documents(spark, texts).select("doc_id", F.explode(leaks).alias("l"))
              .select("doc_id", "l.item_id").collect()}
-    assert found == set(expected.items())
+    assert found == expected and {82, 83, 84, 85, 86} <= {item for _, item in found}
 
 
 def test_retrieval_skips_no_item_above_its_threshold():
