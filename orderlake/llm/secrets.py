@@ -3,10 +3,11 @@
 Every run of 20 or more letters, digits and ``+/_=-`` is a candidate.  Its encoding is
 inferred from its characters: hexadecimal, base 32, letters and digits, or base 64.  Three tests look
 at it in that alphabet: chi-squared distance from equal frequencies, runs above and below the middle of
-the alphabet, and correlation of each character with the next.  The last two must not
-reject randomness.  The first is held against written text, whose letters come at unequal
-frequencies: its p-value is the chance that text of that length looks so even, and so it
-falls as a random string gets longer.  Benjamini-Hochberg control over all candidates of a
+the alphabet, and correlation of each character with the next.  None of them may
+reject randomness.  Then the string is held against written text, which seldom changes
+between small letters, capitals and digits, and whose letters follow each other in familiar pairs.  The p-value is the most
+that the chance of text to look so random can be.  It falls steeply with every character, so that 20 are enough.
+Benjamini-Hochberg control over all candidates of a
 text then keeps the share of false discoveries below ``FALSE_SHARE``, whatever the text's length.
 
 A null text counts as empty and has no spans.  An empty table gives no rows.
@@ -41,8 +42,43 @@ _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghi
 ALPHABETS = [_DIGITS + "abcdef", _DIGITS + "ABCDEF", _UPPER + "234567", _UPPER + _DIGITS, _LOWER + _DIGITS,
              _UPPER + _LOWER + _DIGITS, _UPPER + _LOWER + _DIGITS + "+/", _UPPER + _LOWER + _DIGITS + "-_",
              _UPPER + _LOWER + _DIGITS + "+/-_"]
-#: How much likelier the commonest letters of written text are: frequencies fall as 1 / (rank + 2).
-_TEXT_FALL = 2
+#: For each letter from a to z, the letters that follow it in text, the commonest first.
+_FOLLOWERS = (
+    "nrtlsmicbvudygpkzxafjqhwoe eljuiaboryscpdtmnfghkqvwxz teohaliukrcspymdnqbfgjvwxz eiaousdrlynbtcvjmwxfghkpqz "
+    "rsndtmlcixfpaevgyqubzwkhjo ouiaretflypksbdmcghjnqvwxz euliynashrogtmbcpfvdjkqwxz eaoiurvtnymhjlsbcdfgkpqwxz "
+    "notslecmdvagrbkfhipzjxyquw eoaudnrcbfghijklmpqstvwxyz eaiskouvjprwbgnclfhtdmqxyz elaioytusdfcbkvgwhpnjrmqxz "
+    "eoaipmubstydrnlkfcghjqvwxz tedgosaciunlyhvkmfbprwzjxq nrsutmdlbpiwcvkogeafyhzxjq eraltopiydsuhnkcfmwzbgjqvx "
+    "uabcdefghijklmnopqrstvwxyz eaiostnrmdgyucpwflbkvhjqxz tesiouaphcylzknmjfdqwgrbvx heiarutsoylwcmkdpnvfzbxgjq "
+    "nestrlvmiabpcogydfkuxwhjqz eaiorudmbcfghjklnpqstvwxyz iheaonsrlwdzbcfgjkmpqtuvxy cpetaixosyhdwmbfgjklnqruvz "
+    "potaesniwkclmrbvdfghjquxyz eoituawzyfbcdghjklmnpqrsvx "
+).split()
+#: Chance that text goes on with the same kind of character: small letter, capital, digit or symbol.
+_TEXT_STAYS = 0.9
+
+
+def _text_pairs() -> dict[str, float]:
+    """Logarithm of the chance that the second character of a pair follows the first in text."""
+    symbols = "+/_=-"
+    kinds = [_LOWER, _UPPER, _DIGITS, symbols]
+    fall = 1 / (np.arange(26) + 3.0) ** 2
+    fall /= fall.sum()
+    pairs = {}
+    for kind in kinds:
+        for first in kind:
+            for other in kinds:
+                step = _TEXT_STAYS if other is kind else (1 - _TEXT_STAYS) / 3
+                # A word may go on in small letters after its capital.
+                if kind is _UPPER and other in (_UPPER, _LOWER):
+                    step = _TEXT_STAYS / 2
+                for second in other:
+                    own = 1 / len(other)
+                    if first.isalpha() and second.isalpha() and not (kind is _LOWER and other is _UPPER):
+                        own = fall[_FOLLOWERS[_LOWER.index(first.lower())].index(second.lower())]
+                    pairs[first + second] = math.log(step * own)
+    return pairs
+
+
+_TEXT_PAIRS = _text_pairs()
 
 
 def _upper_tail(z: float) -> float:
@@ -50,7 +86,7 @@ def _upper_tail(z: float) -> float:
 
 
 def randomness(candidate: str) -> float:
-    """Chance that written text looks as random as this; 1 if the battery rejects randomness."""
+    """Bound on the chance that written text looks as random as this; 1 if the battery rejects randomness."""
     body = candidate.rstrip("=")
     alphabet = next((a for a in ALPHABETS if set(body) <= set(a)), None)
     if alphabet is None or not any(map(str.isdigit, body)) or len(body) < 16:
@@ -72,14 +108,9 @@ def randomness(candidate: str) -> float:
     evenness = float(((counts - n / k) ** 2).sum() * k / n)
     if evenness > k - 1 + 3 * math.sqrt(2 * (k - 1)):
         return 1.0
-    # Mean and spread of the same sum for text, which uses at most the 26 letters of one case.
-    share = 1 / (np.arange(min(26, k)) + _TEXT_FALL)
-    share /= share.sum()
-    square = float((share ** 2).sum())
-    mean = k * (1 - square) + n * (k * square - 1)
-    cube = float((share ** 3).sum())
-    wide = math.sqrt(2 * k * k * (square - square ** 2) + 4 * n * k * k * (cube - square ** 2))
-    return _upper_tail((mean - evenness) / wide)
+    # Text reaches a likelihood ratio of r or more with a chance of 1 / r at most.
+    text = sum(_TEXT_PAIRS[a + b] for a, b in zip(body, body[1:]))
+    return math.exp(min(0.0, text + (n - 1) * math.log(k)))
 
 
 def discoveries(chances: list[float], false_share: float = FALSE_SHARE) -> list[int]:
