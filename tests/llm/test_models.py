@@ -73,6 +73,17 @@ def test_votes_decide_without_all_rules_passing():
     assert good[0] > 0.9 and good[1] < 0.5 and good[2] < 0.1 and good[3] > 0.5 and good[4] == 0.5
 
 
+def test_a_good_text_may_have_one_defect(spark):
+    rng = random.Random(13)
+    prose = lambda n: " ".join(f"The {sentence(rng, 4)} of the {sentence(rng, 4)} and {sentence(rng, 3)}." for _ in range(n))
+    capitals = " ".join(w.upper() if k % 2 else w for k, w in enumerate(prose(40).split(" ")))
+    listed = lambda: " | ".join(w for w in sentence(rng, 300).split(" ") if len(w) > 6)
+    texts = [prose(rng.randint(10, 60)) for _ in range(60)] + [listed() for _ in range(8)]
+    rows = {r.doc_id: r for r in quality.judge_quality(documents(spark, [capitals, listed(), *texts])).collect()}
+    assert rows[0].n_upper >= 0.3 * rows[0].word_chars and rows[0].kept
+    assert not rows[1].kept and all(rows[k].kept for k in range(2, 62))
+
+
 def test_quality_of_odd_texts(spark):
     rows = quality.judge_quality(documents(spark, odd_texts())).collect()
     assert len(rows) == len(odd_texts()) and not any(r.kept and r.base_failed for r in rows)
