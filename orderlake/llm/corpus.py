@@ -48,3 +48,18 @@ def sample_by_class(rows: DataFrame, key: str, label: str, most: int) -> DataFra
 def hash_fold(key: str, folds: int) -> Column:
     """Fold of a row: the CRC-32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def look_up(rows: DataFrame, facts: DataFrame, key: str, uses: str) -> DataFrame:
+    """``rows`` left-joined with ``facts`` on ``key``, without a hot key in one task.
+
+    ``facts`` has one row per key; its column ``uses`` tells how many of ``rows`` ask for it, and is
+    dropped.  Keys that over a thousandth of these rows ask for are fewer than a thousand: they are
+    broadcast, so ``facts`` must hold no long values.  All others meet their rows by key.
+    """
+    most = (facts.agg(F.sum(uses)).first()[0] or 0) // 1000 + 1
+    hot = facts.filter(F.col(uses) > most).drop(uses).withColumn("is_hot", F.lit(True))
+    other = facts.filter(F.col(uses) <= most).drop(uses)
+    marked = rows.join(F.broadcast(hot), key, "left")
+    return marked.filter("is_hot").drop("is_hot").unionByName(
+        marked.filter("is_hot is null").select(*rows.columns).join(other, key, "left"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import prepare_session
+from orderlake.llm.corpus import look_up, prepare_session
 
 #: Conversation ids written into one piece of the text whose hash names a node's conversations.
 IDS_A_PIECE = 4096
@@ -140,21 +140,6 @@ def _peeled(complete: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
     return nodes, rest
 
 
-def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add each parent's ``conv_id``.
-
-    Parents of over a thousandth of all nodes, of which there are under a thousand, are
-    broadcast; the children of others meet them by key.
-    """
-    most = nodes.count() // 1000 + 1
-    ids = nodes.select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    large = ids.filter(F.col("n_children") > most).drop("n_children")
-    small = ids.filter(F.col("n_children").between(1, most)).drop("n_children")
-    known = nodes.join(F.broadcast(large), "parent", "left")
-    return known.filter("parent_conv_id is not null or parent is null").unionByName(
-        known.filter("parent_conv_id is null and parent is not null").drop("parent_conv_id").join(small, "parent"))
-
-
 def prefix_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """One row per distinct beginning of the conversations in ``turns`` (conv_id, turn, role, text).
 
@@ -183,8 +168,10 @@ def prefix_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
         level, stride = target, min(target, 2 * stride)
     root = _complete(open_nodes).select(
         "key", F.lit(None).cast("binary").alias("parent"), "depth", "conv_id", "n_convs", "n_children", "n_leaves", "saved")
-    nodes = _with_parents(reduce(DataFrame.unionByName, found, root).checkpoint())
-    return nodes.join(_ends(paths), "key", "left").select(
+    nodes = reduce(DataFrame.unionByName, found, root).checkpoint()
+    parents = nodes.filter("n_children > 0").select(
+        F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("uses"))
+    return look_up(nodes, parents, "parent", "uses").join(_ends(paths), "key", "left").select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs",
         F.col("n_children").cast("long").alias("n_children"), "n_leaves", F.col("saved").alias("saved_tokens"),
         F.coalesce("ends_sha256", F.lit(NOTHING_ENDS)).alias("ends_sha256"))
