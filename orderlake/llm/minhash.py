@@ -28,7 +28,6 @@ columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +47,11 @@ BINS = BANDS * BAND_BINS
 #: For each bin, the order in which it looks for a filled one; a bin looks at itself first.
 BORROWING = np.array([np.concatenate([[k], np.random.default_rng(k).permutation(np.delete(np.arange(BINS), k))])
                       for k in range(BINS)])
-#: Members of a bucket compared with each other at once.
-TILE = 1024
+#: Shingles of the members compared with each other at once; a member counts as this many more.
+TILE_WEIGHT = 1 << 19
+MEMBER_WEIGHT = 256
+#: Shingles compared at once.
+COLUMNS = 2048
 
 
 def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -129,35 +131,53 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").filter(similar("set_a", "set_b")).select("a", "b")
 
 
-def _pairs_between_components(members: DataFrame, least: int) -> DataFrame:
-    """Pairs (a, b) of one bucket and different components that may be similar enough."""
-
-    def pairs(nodes: np.ndarray, sizes: np.ndarray, common: np.ndarray, parts: np.ndarray):
-        for i in range(0, len(nodes), TILE):
-            for j in range(i, len(nodes), TILE):
-                a, b = slice(i, i + TILE), slice(j, j + TILE)
-                shared = np.minimum(common[a, None], common[None, b])
-                near = 100 * shared >= least * (sizes[a, None] + sizes[None, b] - shared)
-                x, y = (near & (parts[a, None] != parts[None, b])).nonzero()
-                yield nodes[i + x], nodes[j + y]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0, np.int64)] * 5
-        for batch in chain(batches, [None]):
-            if batch is None:
-                ready = len(kept[0])
-            else:
-                kept = [np.concatenate([k, c.to_numpy()]) for k, c in zip(kept, batch.columns)]
-                # The last bucket may go on in the next batch.
-                ready = int(np.searchsorted(kept[0], kept[0][-1])) if len(kept[0]) else 0
-            starts = np.flatnonzero(np.diff(kept[0][:ready], prepend=kept[0][:1] - 1))
-            for low, high in zip(starts.tolist(), [*starts[1:].tolist(), ready]):
-                for a, b in pairs(*(k[low:high] for k in kept[1:])):
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-            kept = [k[ready:] for k in kept]
-
-    return (members.select("bucket", "node", "n_shingles", "n_common", "component").repartition("bucket")
-            .sortWithinPartitions("bucket").mapInArrow(run, "a long, b long").distinct())
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``left`` sets has in common with each other one of the ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = holders[column] > 1
+    owner, column = owner[often], np.unique(column[often], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        start, end = np.searchsorted(column, [low, low + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[start:end], column[start:end] - low] = 1
+        shared += held[left] @ held[right].T
+    return shared
+
+
+def _links_between_components(members: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """Edges (a, b) between components with similar members in one bucket.
+
+    Buckets are cut into tiles of bounded size, and every pair of tiles is a group of its own.
+    Buckets of two are decided by their star, and buckets with the same members count once.
+    """
+    weight = F.sum(F.col("n_shingles") + MEMBER_WEIGHT)
+    mixed = (members.groupBy("bucket").agg(
+        F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("*").alias("size"),
+        F.ceil(weight / TILE_WEIGHT).alias("tiles"), F.bit_xor(F.xxhash64("node")).alias("who"))
+        .filter("lowest < highest and size > 2").groupBy("who", "size")
+        .agg(F.min(F.struct("bucket", "tiles")).alias("own")).select("own.*"))
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
+    dealt = (members.join(mixed, "bucket").withColumn("tile", tile)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+             .select("bucket", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+                     "tile", "node", "component"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        tiles, parts = group["tile"].to_numpy(), group["component"].to_numpy()
+        own = [s.values.to_numpy() for s in group["shingles"]]
+        left, right = np.flatnonzero(tiles == group["low"][0].as_py()), np.flatnonzero(tiles == group["high"][0].as_py())
+        sizes = np.array([len(s) for s in own])
+        shared = _shared(own, left, right)
+        near = 100 * shared >= least * (sizes[left, None] + sizes[None, right] - shared)
+        x, y = (near & (parts[left, None] != parts[None, right])).nonzero()
+        edges = np.unique(np.sort(np.stack([parts[left[x]], parts[right[y]]], axis=1), axis=1), axis=0)
+        return pa.table({"a": pa.array(edges[:, 0], pa.int64()), "b": pa.array(edges[:, 1], pa.int64())})
+
+    return dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least_shared: int = LEAST_SHARED,
@@ -196,7 +216,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, least
                     sets, least_shared).checkpoint()
     parts = connected_components(links)
     placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    others = _linked(_pairs_between_components(placed, least_shared), sets, least_shared).checkpoint()
+    others = _links_between_components(placed, sets, least_shared).checkpoint()
     if not others.isEmpty():
         parts = connected_components(links.union(others))
 
