@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import accounts, bursts, catalog, decode, pairs, recommend, sketches
+from orderlake.operators import accounts, bundles, bursts, catalog, decode, pairs, prices, recommend, sketches, summaries
 from orderlake.plans import customers as cust
-from orderlake.plans import dashboard, forecast, monitoring, quality, reports, scores
+from orderlake.plans import dashboard, forecast, monitoring, quality, reports, scores, survival
 from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
@@ -339,6 +339,34 @@ def erase_customers(spark: SparkSession, tables: str,
     return read_versioned(spark, f"{path}/orders")
 
 
+def sales_range_estimates(spark: SparkSession, tables: str,
+                          ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Store a summary of every day, then answer the ranges from the stored summaries alone.
+
+    By default, every range of whole months in the stored history.
+    """
+    path = new_work_folder(spark, "daily_summaries")
+    write_table(summaries.daily_summaries(_orders(spark, tables)), path)
+    ranges = ranges or summaries.month_ranges(dt.date(2021, 1, 1), dt.date.fromisoformat(STORED_UNTIL))
+    return summaries.range_estimates(spark.read.parquet(path),
+                                     spark.createDataFrame(ranges, "first_date date, last_date date"))
+
+
+def basket_prices_in_force(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.basket_prices_in_force(_orders(spark, tables), read_table(spark, tables, "basket_lines"))
+
+
+def product_bundles(spark: SparkSession, tables: str, min_share: float = 0.001, min_baskets: int = 5) -> DataFrame:
+    return bundles.product_bundles(read_table(spark, tables, "basket_lines"), read_table(spark, tables, "products"),
+                                   min_share, min_baskets)
+
+
+def customer_survival(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL,
+                      quiet_days: int = 180) -> DataFrame:
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return survival.customer_survival(_orders(spark, tables), as_of, quiet_days)
+
+
 def nightly_reports(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.run_nightly_reports(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
                                            read_table(spark, tables, "products"),

@@ -32,6 +32,28 @@ def first_arrivals(accepted: DataFrame, order_by: list[str] | None = None, keep_
             .select("order_id", *[F.col(f"first.{c}").alias(c) for c in [*arrival, *rest, *keep]]))
 
 
+#: Order ids are handed out in rising order; history is kept in folders of this many consecutive ids.
+IDS_A_BLOCK = 1_000_000
+#: Up to this many blocks are named one by one; more are read as one range.
+MOST_BLOCKS = 10_000
+
+
+def with_id_block(orders: DataFrame) -> DataFrame:
+    """``orders`` with the block its id lies in, as the last column."""
+    return orders.withColumn("id_block", F.floor(F.col("order_id") / IDS_A_BLOCK).cast("bigint"))
+
+
+def near_ids_of(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of ``history`` in the id blocks of ``batch``; other folders of history are not read.
+
+    Both have ``id_block``, and history is stored by it.  A batch is bounded, and so are its blocks.
+    """
+    blocks = [row[0] for row in batch.select("id_block").distinct().collect()]
+    if len(blocks) > MOST_BLOCKS:
+        return history.filter(F.col("id_block").between(min(blocks), max(blocks)))
+    return history.filter(F.col("id_block").isin(blocks))
+
+
 def known_ids(history_ids: DataFrame, candidate_ids: DataFrame,
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The candidate order ids already present in ``history_ids``.

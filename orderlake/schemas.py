@@ -38,6 +38,20 @@ ORDER_MESSAGES = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+#: Orders with their place in the arrival order, in folders by range of order ids.
+ARRIVALS = T.StructType([
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    *ORDERS.fields,
+    T.StructField("id_block", T.LongType()),
+])
+
+ORDER_IDS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("id_block", T.LongType()),
+])
+
 DAILY_ROLLUP = T.StructType([
     T.StructField("sales_date", T.DateType()),
     T.StructField("total_sales", MONEY_SUM),

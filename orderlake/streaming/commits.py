@@ -12,9 +12,11 @@ batch id that already has a marker is skipped when it is delivered again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.sources.tables import committed_ids, replace_versioned
 
@@ -24,9 +26,23 @@ def new_attempt() -> str:
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, location: str):
+    """``by_last_column`` names outputs kept in folders by the last column of their schema, so readers can skip folders."""
+
+    def __init__(self, spark: SparkSession, location: str, by_last_column: dict[str, StructType] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.by_last_column = by_last_column or {}
+
+    def _read(self, output: str, base: str, paths: list[str]) -> DataFrame:
+        """Folders of one output, all below ``base``."""
+        schema = self.by_last_column.get(output)
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        # A partitioned output without rows has no file that could tell its schema.
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def _folders(self, output: str) -> list[str]:
+        return self.by_last_column[output].names[-1:] if output in self.by_last_column else []
 
     @property
     def markers(self) -> str:
@@ -72,10 +88,11 @@ class BatchLog:
 
     def write(self, df: DataFrame, output: str, batch_id: int, attempt: str) -> None:
         """Write one attempt's part of ``output`` into a folder of its own."""
-        df.write.mode("errorifexists").parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}")
+        (df.write.mode("errorifexists").partitionBy(*self._folders(output))
+         .parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}"))
 
     def read_attempt(self, output: str, batch_id: int, attempt: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}")
+        return self._read(output, self.path(output), [f"{self.path(output)}/batch_id={batch_id}/attempt={attempt}"])
 
     def read_batch(self, output: str, batch_id: int) -> DataFrame:
         """One committed batch's part of ``output``."""
@@ -101,13 +118,15 @@ class BatchLog:
         last = upto if upto is not None else self.last_committed()
         if last is None:
             return None
-        paths, after = [], -1
+        folded, after = [], -1
         for _, folder, seg_upto in self.folded_segments(output):
             if seg_upto <= last:
-                paths.append(f"{self.folded_path(output)}/{folder}")
+                folded.append(f"{self.folded_path(output)}/{folder}")
                 after = max(after, seg_upto)
-        paths += [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in self.attempts(after, last)]
-        return self.spark.read.parquet(*paths) if paths else None
+        recent = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in self.attempts(after, last)]
+        parts = [self._read(output, base, paths) for base, paths in
+                 ((self.folded_path(output), folded), (self.path(output), recent)) if paths]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def fold(self, output: str, rows_per_file: int = 2_000_000) -> int | None:
         """Rewrite the committed batches since the previous fold into one new segment of
@@ -124,7 +143,7 @@ class BatchLog:
         if last <= after:
             return after
         paths = [f"{self.path(output)}/batch_id={b}/attempt={a}" for b, a in self.attempts(after, last)]
-        replace_versioned(self.spark.read.parquet(*paths), self.folded_path(output),
+        replace_versioned(self._read(output, self.path(output), paths), self.folded_path(output), partition_by=self._folders(output),
                           max_records_per_file=rows_per_file, upto=last)
         return last
 

@@ -22,9 +22,11 @@ Topic partitions may be read in any order: when an order's earlier arrival
 comes in a later batch, it takes the place of the arrival counted before, so
 the result does not depend on how the topic is split into batches.
 
-A batch costs what it holds, except with ``"inserted"`` counts or snapshots:
-these must know which of the batch's ids are new, so they probe the ids of
-stored and streamed orders (a scan, without a shuffle of history).
+A batch costs what it holds.  With ``"inserted"`` counts or snapshots it must
+know which of its ids are new.  Order ids rise over time, so history is kept in
+folders of consecutive ids, and a batch reads only the folders its own ids lie
+in: mostly the newest ones, and an old one for a late redelivery.  The first
+batch files the stored orders' ids in the same way, once.
 """
 
 from __future__ import annotations
@@ -40,15 +42,15 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.aggregates import zero_if_null_money
 from orderlake.functions.time import utc_date
 from orderlake.operators.decode import ARRIVAL_ORDER, classify_messages
-from orderlake.operators.dedup import fact_changes, first_arrivals
+from orderlake.operators.dedup import fact_changes, first_arrivals, near_ids_of, with_id_block
 from orderlake.operators.rollup import add_to_running_rollup, rollup_from_running, running_rollup
 from orderlake.plans import dashboard
-from orderlake.schemas import DAILY_ROLLUP, MONEY_SUM, ORDER_FIELDS
+from orderlake.schemas import ARRIVALS, DAILY_ROLLUP, MONEY_SUM, ORDER_FIELDS, ORDER_IDS
 from orderlake.sources.tables import spread_for_cpu
 from orderlake.streaming.commits import BatchLog, new_attempt
 
 FACTS, REJECTS, CHANGES, ROLLUP = "facts", "rejects", "fact_changes", "rollup"
-PRODUCT_TOTALS, SNAPSHOTS = "product_totals", "snapshots"
+PRODUCT_TOTALS, SNAPSHOTS, STORED_IDS = "product_totals", "snapshots", "stored_ids"
 
 
 @dataclass
@@ -62,7 +64,7 @@ class IngestTables:
 
     @property
     def log(self) -> BatchLog:
-        return BatchLog(self.spark, self.location)
+        return BatchLog(self.spark, self.location, {FACTS: ARRIVALS, STORED_IDS: ORDER_IDS})
 
     def fact_table(self) -> DataFrame:
         """Stored orders plus the earliest committed arrival of every other order id."""
@@ -120,6 +122,12 @@ def _snapshot_from_totals(totals: DataFrame, rollup: DataFrame, as_of: dt.date)
                                        dashboard.rank_top_products(per_name), dashboard.sales_trend(rollup, as_of))
 
 
+def changes_of_batch(log: BatchLog, firsts: DataFrame, last: int | None, stored: DataFrame) -> DataFrame:
+    """What a batch's first arrivals change in the fact table after batch ``last``, read from the blocks of its ids."""
+    earlier = near_ids_of(log.read_committed(FACTS, upto=last), firsts) if last is not None else None
+    return fact_changes(firsts, earlier, near_ids_of(stored, firsts))
+
+
 class OrderIngest:
     """The per-batch work of the ingest stream (see module docstring)."""
 
@@ -154,14 +162,18 @@ class OrderIngest:
                   REJECTS, batch_id, attempt)
 
         accepted = classified.filter(F.col("reject_reason").isNull())
-        log.write(first_arrivals(accepted, keep_arrival=True).select(*ARRIVAL_ORDER, *ORDER_FIELDS),
+        log.write(with_id_block(first_arrivals(accepted, keep_arrival=True).select(*ARRIVAL_ORDER, *ORDER_FIELDS)),
                   FACTS, batch_id, attempt)
 
         changes = None
         if self.snapshot or self.rollup_counts == "inserted":
-            earlier = log.read_committed(FACTS, upto=last) if last is not None else None
-            log.write(fact_changes(log.read_attempt(FACTS, batch_id, attempt), earlier, self.tables.stored_orders),
-                      CHANGES, batch_id, attempt)
+            if last is None:
+                log.write(with_id_block(self.tables.stored_orders.select("order_id")), STORED_IDS, batch_id, attempt)
+                stored = log.read_attempt(STORED_IDS, batch_id, attempt)
+            else:
+                stored = log.read_batch(STORED_IDS, 0)
+            firsts = log.read_attempt(FACTS, batch_id, attempt)
+            log.write(changes_of_batch(log, firsts, last, stored), CHANGES, batch_id, attempt)
             changes = log.read_attempt(CHANGES, batch_id, attempt)
 
         previous = log.read_batch(ROLLUP, last) if last is not None else running_rollup(self.tables.stored_rollup)

@@ -59,3 +59,24 @@ def test_history_probe_scans_one_column_without_shuffling_history(spark, data_di
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "ReadSchema: struct<order_id:bigint>" in text
     batch.unpersist()
+
+
+def test_ingest_batches_read_only_the_id_folders_they_touch(spark, scratch):
+    from orderlake.operators.dedup import IDS_A_BLOCK, with_id_block
+    from orderlake.schemas import ARRIVALS, DAILY_ROLLUP, ORDERS
+    from orderlake.streaming.ingest import FACTS, STORED_IDS, IngestTables, changes_of_batch
+
+    log = IngestTables(spark, scratch, spark.createDataFrame([], ORDERS), spark.createDataFrame([], DAILY_ROLLUP)).log
+
+    def arrivals(ids):
+        return spark.createDataFrame([(None, 0, k, i, *[None] * 9, None) for k, i in enumerate(ids)], ARRIVALS)
+
+    for batch, ids in enumerate([[1, 2], [5 * IDS_A_BLOCK, 9 * IDS_A_BLOCK + 1], [9 * IDS_A_BLOCK, 9 * IDS_A_BLOCK + 1]]):
+        log.write(with_id_block(arrivals(ids)), FACTS, batch, "a")
+        if batch == 0:
+            log.write(with_id_block(arrivals([9 * IDS_A_BLOCK, 7]).select("order_id")), STORED_IDS, 0, "a")
+        log.commit(batch, "a")
+    changes = changes_of_batch(log, log.read_attempt(FACTS, 2, "a"), 1, log.read_batch(STORED_IDS, 0))
+    scans = [line for line in plan_text(changes).splitlines() if "PartitionFilters" in line and "id_block" in line]
+    assert len(scans) >= 2 and all("= 9)" in line or "IN (9)" in line for line in scans)
+    assert changes.count() == 0      # one id is stored, the other arrived earlier

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from orderlake.operators.decode import accepted_messages
-from orderlake.operators.dedup import first_arrivals
+from orderlake.operators.dedup import first_arrivals, with_id_block
 from orderlake.operators.rollup import daily_deltas
 from orderlake.schemas import DAILY_ROLLUP, ORDER_MESSAGES, ORDERS
 from orderlake.sources.messages import read_order_stream
@@ -94,7 +94,7 @@ def test_failed_attempt_is_never_read(spark, scratch):
     tables = empty_tables(spark, f"{scratch}/ingest")
     batch = messages_df(spark, eleven_payloads())
     # A failed attempt left facts (all eleven rows, as if undeduplicated) but no commit marker.
-    tables.log.write(accepted_messages(batch).select(*ORDERS.fieldNames()), "facts", 0, "failed")
+    tables.log.write(with_id_block(accepted_messages(batch).select(*ORDERS.fieldNames())), "facts", 0, "failed")
     assert tables.log.last_committed() is None
     OrderIngest(tables)(batch, 0)
     assert tables.fact_table().count() == 9
