@@ -32,6 +32,24 @@ def test_stages_keep_clean_documents_once(spark, scratch):
     assert {r.doc_id for r in packed} == set(kept["personal_data"]) and all(len(np.frombuffer(r.ids, "<u4")) == r.length for r in packed)
 
 
+def test_different_texts_under_one_id_all_stay(spark, scratch):
+    rng = random.Random(3)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(1, a), (5, a), (5, b), (7, c), (7, d), (7, d), (None, e), (None, a), (None, b + " x"), (9, e)]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, key int, `group` int")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (5, b), (7, c), (7, d), (9, e)])
+
+
+def test_missing_languages_are_filled_in(spark, scratch):
+    rows = [(k, "the cat and the dog are in the house " * 3 if k % 2 else "le chat et le chien sont dans la maison " * 3,
+             None if k > 30 else "en" if k % 2 else "fr") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()
+    assert {r.doc_id: r.lang for r in kept} == {k: "en" if k % 2 else "fr" for k in range(40)}
+
+
 def test_documents_without_labels_keep_their_text(spark, scratch):
     texts = odd_texts()
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
