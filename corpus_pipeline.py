@@ -18,30 +18,35 @@ from orderlake.session import new_work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts whose language cannot be told.  The model learns from the documents' own labels.
+    """Drop texts whose language cannot be told, and fill in the language of documents without a label.
 
-    Without any label there is no language to tell, and every text with a letter stays.
+    The model learns from the documents' own labels.  Without any label there is no language to
+    tell, and every text with a letter stays.
     """
     prepare_session(spark)
     model = language.fit_language_model(docs)
     if not model.families:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(language.language(model, F.col("text"))["lang"] != language.UNDETERMINED)
+    told = language.language(model, F.col("text"))["lang"]
+    return docs.filter(told != language.UNDETERMINED).withColumn("lang", F.coalesce("lang", told))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
-    Rows that repeat an id are copies of one document: one of them stays.  Documents
-    without an id cannot be told apart afterwards and stay.
+    A document is its id and text together, so different texts under one id, or without an id,
+    are judged one by one.  Rows that repeat both are copies: one of them stays.
     """
     prepare_session(spark)
-    found = simhash.near_duplicates(docs)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-    repeated = found.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        kept.filter("doc_id is null"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+    found = simhash.near_duplicates(keyed.select("key", "doc.text"), id_column="key").groupBy(
+        F.col("doc_id").alias("key")).agg(F.first("component_id").alias("group"), F.count("*").alias("rows")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = keyed.select("key", "doc.doc_id").join(found, "key").groupBy("group").agg(F.min(order)["key"].alias("key"))
+    rest = keyed.join(found.join(kept, "key", "left_anti").select("key"), "key", "left_anti")
+    if not found.filter("rows > 1").isEmpty():
+        rest = rest.dropDuplicates(["key"])
+    return rest.select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
