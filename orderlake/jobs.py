@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import accounts, bundles, bursts, catalog, decode, pairs, prices, recommend, sketches, summaries
+from orderlake.operators import accounts, bundles, bursts, catalog, decode, pairs, prices, recommend, sequences, sketches, summaries
 from orderlake.plans import customers as cust
 from orderlake.plans import dashboard, forecast, monitoring, quality, reports, scores, survival
 from orderlake.plans import maintenance
@@ -361,6 +361,11 @@ def product_bundles(spark: SparkSession, tables: str, min_share: float = 0.001,
                                    min_share, min_baskets)
 
 
+def next_purchase_patterns(spark: SparkSession, tables: str, min_share: float = 0.1, min_customers: int = 5) -> DataFrame:
+    return sequences.next_purchase_patterns(_orders(spark, tables), read_table(spark, tables, "products"),
+                                            min_share, min_customers)
+
+
 def customer_survival(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL,
                       quiet_days: int = 180) -> DataFrame:
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of

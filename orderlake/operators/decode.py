@@ -92,13 +92,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their ten typed fields and ``reject_reason`` (NULL when accepted).
 
     Keeps the message columns present in the input (seq, topic_partition,
-    msg_offset, broker_ts, payload) in front.  The payload is parsed once;
+    msg_offset, broker_ts, payload) in front.  Three functions read the payload
+    (its outline, its keys, its fields), each once a message;
     later steps read the parsed columns, not the payload again.
     """
     front = [c for c in ["seq", *ARRIVAL_ORDER, "payload"] if c in messages.columns]
     payload = F.col("payload")
 
-    # 1. Parse once: key list, every field as JSON text, raw text of money
+    # 1. Parse: key list, every field as JSON text, raw text of money
     #    numbers.  The one-row inline is a generator, so later filters (such
     #    as "rejected only") are applied to its output and never rewritten
     #    into extra per-field parses of the payload.

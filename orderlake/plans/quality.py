@@ -47,11 +47,13 @@ def orphan_order_references(orders: DataFrame, customers: DataFrame, products: D
 
     The distinct customer ids of the orders are checked first, so that neither the
     guest account's orders nor those without a customer meet in one task; only the
-    orders of the few unknown ids are then picked out.
+    orders of the few unknown ids are then picked out, where they lie if the ids are
+    few enough to broadcast.
     """
-    unknown_customers = (orders.select("customer_id").filter("customer_id is not null").distinct()
-                         .join(customers.select("customer_id"), "customer_id", "left_anti")
-                         .withColumn("_customer_unknown", F.lit(True)))
+    unknown_customers = maybe_broadcast(
+        orders.select("customer_id").filter("customer_id is not null").distinct()
+        .join(customers.select("customer_id"), "customer_id", "left_anti")
+        .withColumn("_customer_unknown", F.lit(True)))
     known_products = maybe_broadcast(products.select("product_id", F.lit(True).alias("_product_known")))
     flagged = (orders.select("order_id", "customer_id", "product_id")
                .join(known_products, "product_id", "left")

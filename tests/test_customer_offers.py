@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pytest
 
 from orderlake import jobs
-from orderlake.operators import bundles, prices, summaries
+from orderlake.operators import bundles, prices, sequences, summaries
 from orderlake.plans.survival import customer_survival
 from orderlake.schemas import BASKET_LINES, ORDERS, PRODUCTS
 from orderlake.sources.tables import read_table
@@ -53,6 +53,25 @@ def test_no_baskets_no_bundles(spark):
     assert bundles.product_bundles(spark.createDataFrame([], BASKET_LINES), spark.createDataFrame([], PRODUCTS)).count() == 0
 
 
+def test_purchase_patterns_equal_full_enumeration(spark):
+    rng = random.Random(9)
+    # Product k is of category k; product 4 has none and product 9 is not in the catalog.
+    catalog = spark.createDataFrame([(k, f"p{k}", D(1), None if k == 4 else f"c{k}") for k in range(1, 5)], PRODUCTS)
+    histories = {c: rng.choices([1, 1, 2, 3, 4, 9], k=rng.randint(1, 11)) for c in range(40)} | {1000: [1, 2, 3] * 12, None: [1, 2] * 9}
+    rows = [(100 * n + k, c, p, D(1), dt.datetime(2024, 1, 1 + k // 2))      # two orders at the same moment
+            for n, (c, own) in enumerate(histories.items()) for k, p in enumerate(own)]
+    rng.shuffle(rows)
+    followers = Counter()
+    own = [[f"c{p}" for p in h if p < 4] for c, h in histories.items() if c is not None]
+    for history in own:
+        followers.update({s for k in range(1, 6) for s in itertools.combinations(history, k)})
+    least = max(5, math.ceil(0.2 * sum(map(bool, own))))
+    found = {tuple(r.pattern): (r.customers, r.likelihood) for r in sequences.next_purchase_patterns(
+        orders_df(spark, rows), catalog, 0.2, 5).collect()}
+    assert found == {s: (n, n / followers[s[:-1]]) for s, n in followers.items() if len(s) > 1 and n >= least}
+    assert 2 < max(map(len, found)) < 6
+
+
 def test_survival_of_four_customers(spark):
     first = dt.datetime(2023, 1, 1)
     # One lost after a single order, one lost after 10 days, one lost and one active after 400 days.

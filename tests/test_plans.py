@@ -80,3 +80,15 @@ def test_ingest_batches_read_only_the_id_folders_they_touch(spark, scratch):
     scans = [line for line in plan_text(changes).splitlines() if "PartitionFilters" in line and "id_block" in line]
     assert len(scans) >= 2 and all("= 9)" in line or "IN (9)" in line for line in scans)
     assert changes.count() == 0      # one id is stored, the other arrived earlier
+
+
+def test_orders_are_not_shuffled_to_find_unknown_references(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.orphan_order_references(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    tree = text[:text.index("(1) Scan")]
+    # Only the distinct customer ids meet the customers by key; both joins of orders are broadcast.
+    assert tree.count("BroadcastHashJoin LeftOuter") == 2 and tree.count("SortMergeJoin") == 1
