@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.encoding import encoder, vocabulary_path
 from orderlake.llm.packing import pack, pack_documents
-from orderlake.llm.token_files import decode_blocks, encode_blocks, read_token_files, write_token_files
+from orderlake.llm.token_files import IdStatistics, decode_blocks, encode_blocks, read_token_files, write_token_files
 from tests.llm.corpus_rows import documents, odd_texts, sentence
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -35,7 +35,11 @@ def test_ids_are_those_of_the_tokenizers_library(name):
 @given(st.lists(st.lists(st.integers(0, 65535) | st.integers(0, 3), max_size=200), max_size=6))
 def test_blocks_come_back_from_the_range_coder(blocks):
     blocks = sorted((np.array(b, np.uint32) for b in blocks), key=len, reverse=True)
-    back = decode_blocks(encode_blocks(blocks), np.array([len(b) for b in blocks], int))
+    lengths = np.array([len(b) for b in blocks], int)
+    back = decode_blocks(encode_blocks(blocks), lengths)
+    assert [b.tolist() for b in back] == [b.tolist() for b in blocks]
+    known = IdStatistics.of(np.concatenate([np.zeros(0, np.uint32), *blocks]))
+    back = decode_blocks(encode_blocks(blocks, known), lengths, IdStatistics.unpack(known.pack()))
     assert [b.tolist() for b in back] == [b.tolist() for b in blocks]
 
 
@@ -44,6 +48,14 @@ def test_predictable_ids_take_little_room():
     assert len(encode_blocks([block])[0]) < len(block) / 4
 
 
+def test_coder_beats_a_general_compressor_on_text():
+    rng = random.Random(3)
+    ids, _ = encoder(vocabulary_path(VOCABULARIES[0])).encode_ended([sentence(rng, 300) for _ in range(300)], 2)
+    known = IdStatistics.of(ids)
+    coded = encode_blocks([ids[k:k + 1024] for k in range(0, len(ids), 1024)], known)
+    assert len(known.pack()) + sum(map(len, coded)) < len(zlib.compress(ids.astype("<u2").tobytes(), 9))
+
+
 def plain_ids(texts, name, end):
     whole = Tokenizer.from_file(vocabulary_path(name))
     return [whole.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
