@@ -38,6 +38,8 @@ LEAST_OVERLAP = 0.8
 LEAST_ANSWER_OVERLAP = 0.5
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 8
+#: Pairs of a passage and a block of items whose bounds are held at a time.
+SLICE_CELLS = 2_000_000
 #: Characters of items in one index, about a tenth of its size in memory.
 GROUP_CHARS = 4_000_000
 
@@ -114,11 +116,20 @@ class ItemIndex:
         scores = np.bincount(self.item[at], self.impact[at], minlength=len(self.ids))
         return [(int(k), float(scores[k])) for k in np.flatnonzero(scores >= self.threshold - 1e-9) if scores[k] > 0]
 
-    def _open(self, terms: np.ndarray, passages: int) -> np.ndarray:
+    def _open(self, terms: np.ndarray, passages: int) -> Iterator[int]:
         """Passages that may reach an item in some block, by the bounds of their distinct terms.
 
         Passage k starts at word k times the longest item; a word lies in two passages that follow each other.
+        A long text's passages are taken in slices, so that memory does not grow with it.
         """
+        together = max(1, SLICE_CELLS // len(self.block_threshold))
+        for first in range(0, passages, together):
+            last = min(first + together, passages)
+            own = terms[first * self.longest:(last + 1) * self.longest]
+            for passage in self._open_in_slice(own, last - first):
+                yield first + int(passage)
+
+    def _open_in_slice(self, terms: np.ndarray, passages: int) -> np.ndarray:
         at = np.flatnonzero(terms >= 0)
         order = at[np.argsort(terms[at], kind="stable")]
         before = np.full(len(terms), -1)

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -129,10 +131,15 @@ def find(text: str | None) -> list[tuple[int, int, int]]:
         for match in pattern.finditer(text):
             if len(match[group]) >= least:
                 found.append((match.start(), kind_no, match.end()))
+    found.sort()
+    starts = [start for start, _, _ in found]
+    #: How far the spans up to each one reach.
+    reached = list(accumulate((end for _, _, end in found), max))
     candidates = list(_CANDIDATE.finditer(text))
     for at in discoveries([randomness(c[0]) for c in candidates]) if candidates else []:
         start, end = candidates[at].span()
-        if not any(a < end and start < b for a, _, b in found[:]):
+        earlier = bisect_left(starts, end)
+        if not earlier or reached[earlier - 1] <= start:
             found.append((start, len(PATTERNS), end))
     return found
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import language, quality, toxicity
+from orderlake.llm import decontamination, language, quality, toxicity
 from orderlake.llm.decontamination import ItemIndex, benchmark_leaks, words_of
 from tests.llm.corpus_rows import documents, odd_texts, sentence
 
@@ -127,3 +127,16 @@ def test_retrieval_skips_no_item_above_its_threshold():
                 plain[index.item[at]] = plain.get(index.item[at], 0.0) + index.impact[at]
         expected = {int(k) for k, score in plain.items() if score >= index.threshold[k] - 1e-9}
         assert {k for k, _ in index.retrieve(terms)} == expected
+
+
+def test_long_texts_are_searched_in_slices(monkeypatch):
+    rng = random.Random(37)
+    items = [(k, sentence(rng, rng.randint(10, 40))) for k in range(300)]
+    planted = rng.sample(range(300), 60)
+    text = " ".join(sentence(rng, rng.randint(0, 200)) + " " + items[k][1] for k in planted)
+    index = ItemIndex(items)
+    whole = index.leaks(text)
+    assert {m["item_id"] for m in whole} >= set(planted)
+    for cells in (1, 100, 1000):
+        monkeypatch.setattr(decontamination, "SLICE_CELLS", cells)
+        assert index.leaks(text) == whole
