@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators import accounts, bundles, bursts, catalog, decode, pairs, prices, recommend, sequences, sketches, summaries
 from orderlake.plans import customers as cust
-from orderlake.plans import dashboard, forecast, monitoring, quality, reports, scores, survival
+from orderlake.plans import clustering, dashboard, forecast, monitoring, quality, reports, scores, survival, unusual_days
 from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
@@ -123,6 +123,10 @@ def product_demand_forecast(spark: SparkSession, tables: str, as_of: str | dt.da
     return forecast.product_demand_forecast(_orders(spark, tables), read_table(spark, tables, "products"), as_of)
 
 
+def unusual_sales_days(spark: SparkSession, tables: str) -> DataFrame:
+    return unusual_days.unusual_sales_days(_orders(spark, tables))
+
+
 # Customers.
 
 def customer_rfm_scores(spark: SparkSession, tables: str, as_of: str | dt.date = STORED_UNTIL) -> DataFrame:
@@ -308,6 +312,13 @@ def compact_order_facts(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.read_order_table(spark, path)
 
 
+def cluster_order_facts(spark: SparkSession, tables: str, files: int = 64) -> DataFrame:
+    """Lay the order fact table out by product and customer in a new table, and read it back with each row's file."""
+    path = new_work_folder(spark, "clustered_orders")
+    clustering.cluster_order_table(_orders(spark, tables), path, files)
+    return clustering.read_clustered_table(spark, path)
+
+
 def seed_products(spark: SparkSession, tables: str) -> DataFrame:
     """Load the catalog feed into the catalog table (the stored catalog as its first
     version, the loaded catalog as the next); refused feed rows go to their own table."""

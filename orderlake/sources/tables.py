@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
@@ -88,12 +89,16 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return None if latest is None else latest[0]
 
 
-def read_versioned(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """The current version of a versioned table, or the committed ``version`` given."""
+def read_versioned(spark: SparkSession, path: str, version: int | None = None, schema: StructType | None = None) -> DataFrame:
+    """The current version of a versioned table, or the committed ``version`` given.
+
+    A partitioned table without rows has no files to take a schema from and needs ``schema``.
+    """
     latest = _latest(spark, path, version)
     if latest is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{latest[1]}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path.rstrip('/')}/{latest[1]}")
 
 
 def replace_versioned(df: DataFrame, path: str, partition_by: list[str] | None = None,
