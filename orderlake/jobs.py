@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import accounts, bundles, bursts, catalog, decode, pairs, prices, recommend, sequences, sketches, summaries
+from orderlake.operators import accounts, bundles, bursts, catalog, decode, identities, pairs, prices, recommend, schema_profile
+from orderlake.operators import sequences, sketches, summaries, taste
 from orderlake.plans import customers as cust
-from orderlake.plans import clustering, dashboard, forecast, monitoring, quality, reports, scores, survival, unusual_days
+from orderlake.plans import clustering, dashboard, forecast, monitoring, quality, reports, sales_shifts, scores, survival, unusual_days
 from orderlake.plans import maintenance
 from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
@@ -383,6 +384,33 @@ def customer_survival(spark: SparkSession, tables: str, as_of: str | dt.date = S
     return survival.customer_survival(_orders(spark, tables), as_of, quiet_days)
 
 
+def customer_identities(spark: SparkSession, tables: str) -> DataFrame:
+    return identities.customer_identities(read_table(spark, tables, "customers"))
+
+
+def customer_data_export(spark: SparkSession, tables: str,
+                         customer_ids: tuple[int, ...] = (1000000001, 1000000002, 1000000003)) -> DataFrame:
+    """Write all records about each given customer to a folder of their own, and read them back."""
+    path = new_work_folder(spark, "customer_data_export")
+    records = accounts.stored_records(customer_ids, read_table(spark, tables, "customers"), _orders(spark, tables),
+                                      read_table(spark, tables, "basket_lines"), _messages(spark, tables))
+    write_table(records, path, partition_by=["customer_id"])
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
+def topic_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return schema_profile.topic_schema_profile(_messages(spark, tables))
+
+
+def recommend_by_taste(spark: SparkSession, tables: str, cutoff: str | dt.date = "2024-03-01", n: int = 5) -> DataFrame:
+    cutoff = dt.date.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    return taste.recommend_by_taste(_orders(spark, tables), read_table(spark, tables, "products"), cutoff, n)
+
+
+def product_sales_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    return sales_shifts.product_sales_shifts(_orders(spark, tables), read_table(spark, tables, "products"))
+
+
 def nightly_reports(spark: SparkSession, tables: str) -> DataFrame:
     return maintenance.run_nightly_reports(_orders(spark, tables), read_table(spark, tables, "basket_lines"),
                                            read_table(spark, tables, "products"),

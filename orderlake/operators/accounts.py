@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.time import calendar_date
+from orderlake.operators.decode import ARRIVAL_ORDER, classify_messages
 from orderlake.schemas import CUSTOMERS, ORDER_FIELDS
 
 
@@ -35,3 +36,28 @@ def erase_from_orders(orders: DataFrame, customer_ids: Iterable[int]) -> DataFra
 def erase_accounts(customers: DataFrame, customer_ids: Iterable[int]) -> DataFrame:
     """The customers table without the given accounts."""
     return customers.filter(~F.coalesce(F.col("customer_id").isin(list(customer_ids)), F.lit(False)))
+
+
+def _records(table: DataFrame, source: str, record_id: str, columns: list[str], line_no: str = "CAST(NULL AS INT)") -> DataFrame:
+    record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return table.select(F.col("owner").alias("customer_id"), F.lit(source).alias("source"),
+                        F.col(record_id).cast("bigint").alias("record_id"), F.expr(line_no).cast("int").alias("line_no"),
+                        record.alias("record"))
+
+
+def stored_records(customer_ids: Iterable[int], customers: DataFrame, orders: DataFrame, lines: DataFrame,
+                   messages: DataFrame) -> DataFrame:
+    """Everything stored about the given customers: one row per record, with all its columns as a JSON object.
+
+    Basket lines belong to the customer of their stored order; copies of a line count once.  Messages belong to the
+    customer that they name, whether they were accepted, refused or sent again.
+    """
+    wanted = F.col("customer_id").isin(list(customer_ids))
+    own_orders = orders.filter(wanted).withColumn("owner", F.col("customer_id"))
+    own_lines = lines.distinct().join(own_orders.select("order_id", "owner"), "order_id")
+    sent = ["seq", *ARRIVAL_ORDER, "payload"]
+    own_messages = classify_messages(messages).filter(wanted).withColumnRenamed("customer_id", "owner").select("owner", *sent)
+    return (_records(customers.filter(wanted).withColumn("owner", F.col("customer_id")), "customers", "owner", customers.columns)
+            .unionByName(_records(own_orders, "store_orders", "order_id", orders.columns))
+            .unionByName(_records(own_lines, "basket_lines", "order_id", lines.columns, "line_no"))
+            .unionByName(_records(own_messages, "order_messages", "seq", sent)))

@@ -60,6 +60,12 @@ def _braced(payload: Column) -> Column:
         outer == F.array(F.lit("payload"), F.lit("end")), F.lit(False))
 
 
+def is_json_object(payload: Column) -> Column:
+    """The payload is one JSON object, as the ingest judges it; never NULL."""
+    refused = F.from_json(payload, T.StructType([T.StructField(_REFUSED, T.StringType())]), _STRICT)[_REFUSED]
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & _braced(payload) & refused.isNull(), F.lit(False))
+
+
 def _raw_number(payload: Column, field: str) -> Column:
     """The literal text of a bare JSON number under key ``field``, or NULL.
 
