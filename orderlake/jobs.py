@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators import accounts, bundles, bursts, catalog, decode, identities, pairs, prices, recommend, schema_profile
+from orderlake.operators import accounts, bundles, catalog, decode, identities, pairs, prices, recommend, schema_profile
 from orderlake.operators import sequences, sketches, summaries, taste
 from orderlake.plans import customers as cust
 from orderlake.plans import clustering, dashboard, forecast, monitoring, quality, reports, sales_shifts, scores, survival, unusual_days
@@ -25,6 +25,7 @@ from orderlake.schemas import DAILY_ROLLUP
 from orderlake.session import new_work_folder
 from orderlake.sources import messages as topic
 from orderlake.sources.tables import read_table, read_versioned, replace_versioned, spread_for_cpu, write_table
+from orderlake.streaming import bursts as burst_stream
 from orderlake.streaming import daily as daily_stream
 from orderlake.streaming import dedup as dedup_stream
 from orderlake.streaming.ingest import IngestTables, start_ingest
@@ -468,23 +469,28 @@ def stream_dashboard_snapshot(spark: SparkSession, tables: str, as_of: str | dt.
     return dashboard.parse_snapshot(snap)
 
 
+def _spread(spark: SparkSession, tables: str) -> int | None:
+    """The number of cores if the topic arrives in fewer splits."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if read_table(spark, tables, "order_messages").rdd.getNumPartitions() < cores else None
+
+
 def stream_dedup_orders(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "dedup")
-    _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True}))
+    _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True},
+                                    spread_partitions=_spread(spark, tables)))
     return dedup_stream.read_dedup_output(spark, location)
 
 
 def stream_order_bursts(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "bursts")
-    _drain(dedup_stream.start_dedup(_topic(spark, tables), location, trigger={"availableNow": True}, bursts=True))
-    return bursts.order_bursts(dedup_stream.read_dedup_output(spark, location))
+    _drain(burst_stream.start_bursts(_topic(spark, tables), location, trigger={"availableNow": True}))
+    return burst_stream.read_bursts(spark, location)
 
 
 def stream_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     location = new_work_folder(spark, "daily_sales")
-    cores = spark.sparkContext.defaultParallelism
-    splits = read_table(spark, tables, "order_messages").rdd.getNumPartitions()
     _drain(daily_stream.start_daily_sales(_topic(spark, tables), location, trigger={"availableNow": True},
-                                          spread_partitions=cores if splits < cores else None))
+                                          spread_partitions=_spread(spark, tables)))
     result = daily_stream.read_daily_sales(spark, location)
     return result if result is not None else spark.createDataFrame([], DAILY_ROLLUP)

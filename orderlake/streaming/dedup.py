@@ -1,79 +1,39 @@
 """Deduplicating the order topic as a stream, with no stored table.
 
-Each order id's first accepted arrival is kept; later arrivals with the
-same id are dropped however far apart they come.  A micro-batch appends its
-own first arrivals with their place in the arrival order, so its cost follows
-the batch and not the history.  Readers take the earliest arrival of each id
-over all committed batches, by (broker_ts, topic_partition, msg_offset); the
-result is therefore the same however the topic is split into batches and in
-whatever order its partitions are read.
-
-A commit marker makes a batch visible.  Progress is in the query checkpoint;
-a batch replayed after a restart finds its marker and is skipped, so nothing
-is lost or written twice.
+Accepted messages are appended by Spark's own file sink, whose log shows readers the files of complete batches only
+and keeps a replayed batch from counting twice.  So a batch costs what it holds, whatever came before.  Readers take
+the earliest arrival of each order id, by (broker_ts, topic_partition, msg_offset), over all batches; the result is
+the same however the topic is split into batches and in whatever order its partitions are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.bursts import order_bursts
 from orderlake.operators.decode import ARRIVAL_ORDER, accepted_messages
 from orderlake.operators.dedup import first_arrivals
-from orderlake.operators.joins import maybe_broadcast
 from orderlake.schemas import ORDER_FIELDS, ORDERS
-from orderlake.sources.tables import spread_for_cpu
-from orderlake.streaming.commits import BatchLog, new_attempt
-
-ORDERS_OUTPUT, BURSTS_OUTPUT = "orders", "bursts"
-
-
-class _AppendFirstArrivals:
-    def __init__(self, log: BatchLog, fold_every: int | None, bursts: bool):
-        self.log = log
-        self.fold_every = fold_every
-        self.bursts = bursts
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
-            return  # already committed before a restart
-        attempt = new_attempt()
-        firsts = first_arrivals(accepted_messages(spread_for_cpu(batch)), keep_arrival=True)
-        self.log.write(firsts.select(*ARRIVAL_ORDER, *ORDER_FIELDS), ORDERS_OUTPUT, batch_id, attempt)
-        if self.bursts:
-            self._report_bursts(batch_id, attempt)
-        self.log.commit(batch_id, attempt)
-        if self.fold_every and (batch_id + 1) % self.fold_every == 0:
-            self.log.fold(ORDERS_OUTPUT)
-
-
-    def _report_bursts(self, batch_id: int, attempt: str) -> None:
-        """The bursts, as they stand now, of every customer in the batch."""
-        new = self.log.read_attempt(ORDERS_OUTPUT, batch_id, attempt)
-        orders = new
-        if batch_id > 0:
-            earlier = self.log.read_committed(ORDERS_OUTPUT, upto=batch_id - 1)
-            orders = first_arrivals(earlier.unionByName(new))
-        seen = maybe_broadcast(new.select("customer_id").distinct())
-        self.log.write(order_bursts(orders.join(seen, "customer_id", "left_semi")), BURSTS_OUTPUT, batch_id, attempt)
 
 
 def start_dedup(messages: DataFrame, location: str, trigger: dict | None = None,
-                fold_every: int | None = 100, bursts: bool = False) -> StreamingQuery:
-    """Append first arrivals to ``<location>/orders``; checkpoint beside it.
+                spread_partitions: int | None = None) -> StreamingQuery:
+    """Append accepted messages to ``<location>/orders``; checkpoint beside it.
 
-    Every ``fold_every`` batches, their files are rewritten as one segment, so readers open few.
-    With ``bursts``, every batch also writes the bursts of its customers to ``<location>/bursts``, where a
-    customer's latest report replaces earlier ones; this reads the orders kept so far.
+    ``spread_partitions`` deals each batch over that many tasks before decoding, for sources that arrive in few splits.
     """
-    log = BatchLog(messages.sparkSession, location)
-    writer = (messages.writeStream.foreachBatch(_AppendFirstArrivals(log, fold_every, bursts))
-              .option("checkpointLocation", f"{location}/checkpoint"))
+    dealt = messages.repartition(spread_partitions) if spread_partitions else messages
+    writer = (accepted_messages(dealt).select(*ARRIVAL_ORDER, *ORDER_FIELDS).writeStream.format("parquet")
+              .option("path", f"{location}/orders").option("checkpointLocation", f"{location}/checkpoint"))
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def read_dedup_output(spark, location: str) -> DataFrame:
-    """The first arrivals over all committed batches (empty before the first commit)."""
-    out = BatchLog(spark, location).read_committed(ORDERS_OUTPUT)
-    return first_arrivals(out).select(*ORDER_FIELDS) if out is not None else spark.createDataFrame([], ORDERS)
+def read_dedup_output(spark: SparkSession, location: str) -> DataFrame:
+    """The first arrivals over all complete batches (empty before the first one)."""
+    try:
+        arrived = spark.read.parquet(f"{location}/orders")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], ORDERS)
+        raise
+    return first_arrivals(arrived).select(*ORDER_FIELDS)

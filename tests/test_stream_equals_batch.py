@@ -1,17 +1,17 @@
 """Streams over the real (dirty) topic in several batches give the batch reference answer."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from orderlake import reference_sql
-from orderlake.operators.bursts import order_bursts
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.messages import read_order_stream
 from orderlake.sources.tables import read_table
-from orderlake.streaming import daily, dedup
+from orderlake.streaming import bursts, daily, dedup
 from orderlake.streaming.ingest import IngestTables, start_ingest
-from tests.compare import diff, duck_rows, duckdb_over, same_rows, spark_rows
+from tests.compare import diff, duck_rows, duckdb_over, norm, same_rows, spark_rows
 
 AVAILABLE_NOW = {"availableNow": True}
 SPLITS = 4
@@ -82,11 +82,24 @@ def test_daily_sales_in_batches(spark, data_dir, topic_folder, scratch):
 
 
 def test_bursts_in_batches(spark, data_dir, topic_folder, scratch):
-    dedup.start_dedup(_stream(spark, topic_folder), f"{scratch}/bursts", trigger=AVAILABLE_NOW,
-                      bursts=True).awaitTermination()
+    bursts.start_bursts(_stream(spark, topic_folder), scratch, trigger=AVAILABLE_NOW).awaitTermination()
     expected = _reference(data_dir, "stream_order_bursts")
-    got = spark_rows(order_bursts(dedup.read_dedup_output(spark, f"{scratch}/bursts")))
+    got = spark_rows(bursts.read_bursts(spark, scratch))
     assert same_rows(got, expected), diff(got, expected)
-    # A customer's latest report is the final one: the last batch's all hold.
-    last = spark_rows(spark.read.parquet(f"{scratch}/bursts/bursts/batch_id={SPLITS - 1}").drop("attempt"))
-    assert last and set(last) <= set(expected)
+    # Every customer's latest report is the final one.
+    latest = {}
+    for row in sorted(spark.read.parquet(f"{scratch}/bursts").drop("attempt").collect(), key=lambda r: r.batch_id):
+        reports = latest.setdefault(row.customer_id, {})
+        latest[row.customer_id] = {row.batch_id: [*reports.get(row.batch_id, []), row]}
+    final = [tuple(map(norm, row[:5])) for reports in latest.values() for rows in reports.values() for row in rows
+             if row.burst_start]
+    assert same_rows(final, expected), diff(final, expected)
+
+
+def test_bursts_move_and_vanish(spark):
+    at = dt.datetime(2024, 6, 1)
+    schema = "sign int, order_id bigint, customer_id bigint, order_date timestamp_ntz, total decimal(10,2)"
+    earlier = spark.createDataFrame([(1, k, 7 if k < 4 else 8, at, None) for k in range(1, 6)], schema)
+    # Order 1 goes from customer 7 to customer 8.
+    changes = spark.createDataFrame([(-1, 1, 7, at, None), (1, 1, 8, at, None), (1, 9, None, at, None)], schema)
+    assert sorted(map(tuple, bursts.bursts_after(changes, earlier).collect())) == [(7, None, None, None, None), (8, at, at, 3, None)]
