@@ -13,7 +13,6 @@ features zero and are scored as such.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -42,19 +41,36 @@ def _keys(word: str) -> tuple[str, ...]:
     return (word, word[:STEM] + "-", word[:STEM - 1] + "-") if len(word) > STEM else (word,)
 
 
-def learn_lexicon(texts: list[tuple[int, str]], least_share: float = 0.01) -> dict[str, float]:
-    """Words and beginnings in at least ``least_share`` of toxic texts, with how much rarer they are elsewhere."""
-    seen = {0: Counter(), 1: Counter()}
-    number = Counter(label for label, _ in texts)
-    for label, text in texts:
-        seen[label].update({k for w in set(_WORD.findall(text.lower())) for k in _keys(w)})
-    lexicon = {}
-    for key, n in seen[1].items():
-        if n >= max(3, least_share * number[1]):
-            ratio = (n / number[1]) / ((seen[0][key] + 0.5) / (number[0] + 1))
-            if ratio >= 4:
-                lexicon[key] = ratio
-    return lexicon
+def _distinct_keys(text: Column) -> Column:
+    """Array of the distinct keys of a text's words."""
+
+    @F.arrow_udf("array<string>")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted({k for w in set(_WORD.findall((text or "").lower())) for k in _keys(w)})
+                         for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return run(text.cast("string"))
+
+
+def learn_lexicons(sample: DataFrame, least_share: float = 0.01) -> list[dict[str, float]]:
+    """Lexicons of the texts of half 0, of half 1, and of all (``half``, ``label``, ``text``).
+
+    A lexicon holds the words and beginnings in at least ``least_share`` of toxic texts, with how much rarer they are
+    elsewhere.  Texts are counted in Spark.  What reaches the driver is at most a hundred times as many words as a toxic
+    text has on average, however many texts there are.
+    """
+    number = {(half, label): n for half, label, n in sample.groupBy("half", "label").count().collect()}
+    seen = (sample.select("half", "label", F.explode(_distinct_keys(F.col("text"))).alias("key")).groupBy("key")
+            .agg(*[F.count_if((F.col("half") == half) & (F.col("label") == label)).alias(f"seen_{half}{label}")
+                   for half in (0, 1) for label in (0, 1)]).checkpoint())
+    lexicons = []
+    for halves in ((0,), (1,), (0, 1)):
+        other, toxic = (sum(number.get((half, label), 0) for half in halves) for label in (0, 1))
+        in_other, in_toxic = (sum(F.col(f"seen_{half}{label}") for half in halves) for label in (0, 1))
+        ratio = (in_toxic / F.lit(max(1, toxic))) / ((in_other + 0.5) / F.lit(other + 1))
+        lexicons.append(dict(seen.filter((in_toxic >= max(3, least_share * toxic)) & (ratio >= 4))
+                             .select("key", ratio).collect()))
+    return lexicons
 
 
 class TextFeatures:
@@ -102,27 +118,28 @@ def toxicity_features(text: Column, lexicon: dict[str, float]) -> Column:
 def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED) -> DataFrame:
     """``doc_id`` and ``score``, the chance of label 1, for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``labels`` has ``doc_id`` and ``label``; rows with another label than 0 or 1 are not used.
+    ``labels`` has ``doc_id`` and ``label``; rows with another label than 0 or 1 are not used, and repeated rows count
+    each time.  Other columns of both tables are ignored.  An empty table gives no rows; without both labels all scores are
+    the same.  Whole texts are measured, in time proportional to their length.
     """
     known = labels.select("doc_id", "label").filter("label in (0, 1)")
     sizes = dict(known.groupBy("label").count().collect())
     # At most two times ``most`` labels, so their side of the join is broadcast.
     chosen = F.broadcast(sample_by_class(known, "doc_id", "label", most))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").checkpoint()
     # Texts must not be measured with words they chose themselves, so each half uses the other half's lexicon.
     half = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("lexicon")), F.lit(2))
-    texts = [(at, label, text or "") for at, label, text in
-             sample.select(half, "label", "text").toLocalIterator()]
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("half", half).checkpoint()
+    lexicons = learn_lexicons(sample)
 
     def with_features(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
         own = rows.withColumn("_values", toxicity_features(F.col("text"), lexicon)).drop("text")
         return own.withColumns({f"_{name}": F.col("_values")[k] for k, name in enumerate(FEATURES)}).drop("_values")
 
-    measured = [with_features(sample.filter(half == at), learn_lexicon([t[1:] for t in texts if t[0] != at])) for at in (0, 1)]
+    measured = [with_features(sample.filter(F.col("half") == at).drop("half"), lexicons[1 - at]) for at in (0, 1)]
     columns = [f"_{name}" for name in FEATURES]
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     score = fit_calibrated_trees(measured[0].union(measured[1]), columns, "doc_id", positive_share=share)
-    return score(with_features(docs.select("doc_id", "text"), learn_lexicon([t[1:] for t in texts]))).select("doc_id", "score")
+    return score(with_features(docs.select("doc_id", "text"), lexicons[2])).select("doc_id", "score")
 
 
 def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,35 @@ def test_toxicity_of_odd_texts_without_labels(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.0}
 
 
+def test_lexicons_equal_plain_counts(spark):
+    rng = random.Random(6)
+    # Made-up words; label 1 favours the first ones.
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(60)]
+    rows = [(k % 2, k % 3 // 2, " ".join(rng.choices(words[:20] if k % 3 == 2 else words[10:], k=6)).upper()) for k in range(400)]
+    rows += [(0, 1, None), (1, 0, "")]
+    found = toxicity.learn_lexicons(spark.createDataFrame(rows, "half int, label int, text string"), 0.02)
+    for halves, lexicon in zip(((0,), (1,), (0, 1)), found):
+        texts = [(label, {k for w in (text or "").lower().split() for k in ([w, w[:5] + "-", w[:4] + "-"] if len(w) > 5 else [w])})
+                 for half, label, text in rows if half in halves]
+        toxic, other = ([keys for own, keys in texts if own == label] for label in (1, 0))
+        plain = {}
+        for key in set().union(*toxic):
+            n = sum(key in keys for keys in toxic)
+            ratio = n / len(toxic) / ((sum(key in keys for keys in other) + 0.5) / (len(other) + 1))
+            if n >= max(3, 0.02 * len(toxic)) and ratio >= 4:
+                plain[key] = pytest.approx(ratio)
+        assert plain and lexicon == plain
+
+
+def test_features_of_a_worked_text():
+    measure = toxicity.TextFeatures({"fool": 30.0, "silly": 5.0})
+    # Made-up text: 6 words (the digit splits "st" and "pid"), one strong and one weak word near "you".
+    values = dict(zip(toxicity.FEATURES, measure("YOU silly fool! sooo st0pid")))
+    assert values == pytest.approx({"strong": 1, "strong_share": 1 / 6, "weak_share": 1 / 6, "near_you": 2 / 6, "capitals": 1 / 6,
+                                    "marks": 1 / 27, "stretched": 1 / 6, "disguised": 1 / 6})
+    assert measure(None) == measure("") == [0.0] * 8
+
+
 def plain_measures(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", x)]
