@@ -8,6 +8,7 @@ wall-clock values.  Nothing here depends on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,3 +68,13 @@ def as_date(value: str | dt.date) -> Column:
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
+
+
+def sortable(micros: Column, number: Column) -> Column:
+    """One decimal that sorts like the pair of a time in microseconds and a bigint, NULLs first.
+
+    Least and greatest values of fixed width are kept in a hash table; those of a struct would have every row sorted.
+    """
+    wide = "decimal(38,0)"
+    least_micros, least_number = F.lit(-4 * 10**18), F.lit(Decimal(-2**63 - 1)).cast(wide)
+    return (F.coalesce(micros, least_micros).cast(wide) * F.lit(Decimal(2 * 10**19)) + F.coalesce(number.cast(wide), least_number)).cast(wide)

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from orderlake import jobs
+from orderlake.operators.sequences import extend_patterns
 
 
 def plan_text(df) -> str:
@@ -92,3 +93,10 @@ def test_orders_are_not_shuffled_to_find_unknown_references(spark, data_dir):
     tree = text[:text.index("(1) Scan")]
     # Only the distinct customer ids meet the customers by key; both joins of orders are broadcast.
     assert tree.count("BroadcastHashJoin LeftOuter") == 2 and tree.count("SortMergeJoin") == 1
+
+
+def test_patterns_are_reduced_without_sorting_rows(spark):
+    at = "decimal(38,0)"
+    followed = spark.createDataFrame([], f"customer_id bigint, pattern array<string>, done {at}")
+    bought = spark.createDataFrame([], f"customer_id bigint, category string, at {at}")
+    assert "SortAggregate" not in plan_text(extend_patterns(followed, bought))
