@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import row_count
+from orderlake.functions.time import instant_micros, sortable
 from orderlake.operators.decode import ARRIVAL_ORDER, is_json_object
 from orderlake.schemas import ORDER_FIELDS
 
@@ -40,8 +41,14 @@ def topic_schema_profile(messages: DataFrame) -> DataFrame:
         e["key"].alias("field"), _value_type(e["key"], e["value"], payload).alias("value_type")))
     absent = F.transform(F.array_except(F.array(*map(F.lit, ORDER_FIELDS)), F.map_keys("fields")), lambda f: F.struct(
         f.alias("field"), F.lit("missing").alias("value_type")))
-    arrival = F.struct(*ARRIVAL_ORDER)
-    return (parsed.select("seq", *ARRIVAL_ORDER, F.inline(F.array_distinct(F.concat(present, absent))))
-            .groupBy("field", "value_type")
-            .agg(row_count().alias("messages"), F.min_by("seq", arrival).alias("first_seq"),
-                 F.max_by("seq", arrival).alias("last_seq")))
+    # Within a topic partition, time and offset give the order; the results of the few partitions are then put together.
+    micros = F.coalesce(instant_micros("broker_ts"), F.lit(-2**63))
+    place = sortable(instant_micros("broker_ts"), F.col("msg_offset"))
+    of_partition = (parsed.select("seq", "topic_partition", micros.alias("micros"), place.alias("place"),
+                                  F.inline(F.array_distinct(F.concat(present, absent))))
+                    .groupBy("field", "value_type", "topic_partition")
+                    .agg(row_count().alias("messages"), F.min("micros").alias("first"), F.max("micros").alias("last"),
+                         F.min_by("seq", "place").alias("first_seq"), F.max_by("seq", "place").alias("last_seq")))
+    return of_partition.groupBy("field", "value_type").agg(
+        F.sum("messages").alias("messages"), F.min_by("first_seq", F.struct("first", "topic_partition")).alias("first_seq"),
+        F.max_by("last_seq", F.struct("last", "topic_partition")).alias("last_seq"))

@@ -95,7 +95,9 @@ def test_orders_are_not_shuffled_to_find_unknown_references(spark, data_dir):
     assert tree.count("BroadcastHashJoin LeftOuter") == 2 and tree.count("SortMergeJoin") == 1
 
 
-def test_patterns_are_reduced_without_sorting_rows(spark):
+def test_profile_and_patterns_are_reduced_without_sorting_rows(spark, data_dir):
+    # The few rows per topic partition that are left may be sorted.
+    assert "HashAggregate" in plan_text(jobs.topic_schema_profile(spark, f"{data_dir}/sf0.001")).replace("ObjectHashAggregate", "")
     at = "decimal(38,0)"
     followed = spark.createDataFrame([], f"customer_id bigint, pattern array<string>, done {at}")
     bought = spark.createDataFrame([], f"customer_id bigint, category string, at {at}")
