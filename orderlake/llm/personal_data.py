@@ -4,8 +4,8 @@ Everything runs as DataFrame expressions in the JVM.  Four patterns give the cer
 and IP addresses, payment cards that pass the Luhn check and international phone numbers.
 Two looser generators propose every digit group of seven or more digits and every address,
 including those written with (at) and (dot).  Boosted trees score the proposals by the words
-before them and by how they end, not by what the four patterns ask for.  They learn from the corpus itself: proposals
-that overlap a certain span are positive.  The others are not negative but unlabelled, as personal
+before them and by how they end, not by what the four patterns ask for.  They learn from all proposals of the corpus
+itself, counted by their few distinct features: those that overlap a certain span are positive.  The others are not negative but unlabelled, as personal
 data in other notations is among them.  So a score is the chance of being labelled, and its mean over held-out
 positives of the same kind is what personal data reaches; a proposal is added from ``THRESHOLD`` of that mean up.
 Numbers that have the shape of a card or an IP address but fail its check are never added.
@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import spans
-from orderlake.llm.boosting import fit_calibrated_trees
-from orderlake.llm.corpus import hash_fold, read_corpus, sample_by_class
+from orderlake.llm.boosting import fit_calibrated_trees, in_calibration
+from orderlake.llm.corpus import hash_fold, read_corpus
 
 KINDS = ["email", "ip", "card", "phone"]
-MOST_SAMPLED = 5000
 THRESHOLD = 0.9
 CONTEXT = 24
 
@@ -138,12 +137,13 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     features = _features(match, F.col("before"))
     each = each.select("row", "label", "start", "end", kind_no.alias("kind_no"), valid.alias("valid"),
                        *[c.alias(f"_{name}") for name, c in features.items()])
-    sample = sample_by_class(each, "row", "label", MOST_SAMPLED).checkpoint()
-    held_out = hash_fold("row", 4) == 0
-    score = fit_calibrated_trees(sample.filter(~held_out), [f"_{name}" for name in features], "row",
-                                 positive_share=each.agg(F.avg("label")).first()[0])
-    reached = {k: mean for k, mean in score(sample.filter(held_out & (F.col("label") == 1)))
-               .groupBy("kind_no").agg(F.avg("score")).collect() if mean > 0}
+    names = [f"_{name}" for name in features]
+    # Features have few values, so this table stays small however many proposals it counts.
+    counted = (each.groupBy("label", "kind_no", *names, (hash_fold("row", 4) == 0).alias("held_out"), in_calibration("row").alias("calibrates"))
+               .agg(F.count("*").alias("proposals")).checkpoint())
+    score = fit_calibrated_trees(counted.filter("not held_out"), names, F.col("calibrates"), weight="proposals")
+    reached = {k: mean for k, mean in score(counted.filter("held_out and label = 1")).groupBy("kind_no").agg(
+        F.sum(F.col("score") * F.col("proposals")) / F.sum("proposals")).collect() if mean > 0}
     least = F.lit(None).cast("double")
     for k, mean in reached.items():
         least = F.when(F.col("kind_no") == k, THRESHOLD * mean).otherwise(least)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.boosting import fit_calibrated_trees
+from orderlake.llm.boosting import fit_calibrated_trees, in_calibration
 from orderlake.llm.corpus import hash_fold, read_corpus, sample_by_class
 
 MOST_SAMPLED = 3000
@@ -138,7 +138,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_SAMPLED)
     measured = [with_features(sample.filter(F.col("half") == at).drop("half"), lexicons[1 - at]) for at in (0, 1)]
     columns = [f"_{name}" for name in FEATURES]
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    score = fit_calibrated_trees(measured[0].union(measured[1]), columns, "doc_id", positive_share=share)
+    score = fit_calibrated_trees(measured[0].union(measured[1]), columns, in_calibration("doc_id"), positive_share=share)
     return score(with_features(docs.select("doc_id", "text"), lexicons[2])).select("doc_id", "score")
 
 
