@@ -3,8 +3,8 @@
 A vocabulary is a ``tokenizers`` JSON file.  No token of such a vocabulary
 crosses a space that stands alone between two words, so a text is cut there and
 the ids of its words are looked up in a cache that lives as long as the Python
-worker.  A word not seen before is merged by ``tiktoken`` over the file's own
-vocabulary, or, where its treatment depends on Unicode rules, by the
+worker.  All words not seen before are merged by one call of ``tiktoken`` over the file's own
+vocabulary, or, where their treatment depends on Unicode rules, by the
 ``tokenizers`` library itself; texts with other white space between words are
 handled whole.  The ids are those of ``tokenizers`` without special tokens added.
 """
@@ -17,17 +17,24 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words kept before the cache starts anew; about 150 bytes each.
 CACHED_WORDS = 600_000
 
+#: Ends every word that ``tiktoken`` gets under a vocabulary without end-of-word mark, and every piece of one under the
+#: others, as their mark.  Texts that hold it are encoded by ``tokenizers``.
+END = "\0"
+
 #: Split patterns of the two pre-tokenisers, the second for lower-cased words of Latin-1 characters only.
-SPACED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACED_PATTERN = r"""\x00|'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}\x00]+|\s+(?!\S)|\s+"""
 LATIN_WORD_PATTERN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\sa-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
-
-#: Stands for a vocabulary's end-of-word mark; the byte never occurs in UTF-8.
-WORD_END = b"\xff"
+#: What such words do not hold.
+BEYOND_LATIN = re.compile("[^\x01-ÿ]")
+#: Finds these words' pieces again, each with its end mark, and the spaces between words.
+MARKED_PATTERN = r"[^ \x00]+\x00| "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -50,9 +57,12 @@ def _merge_ranks(model: dict, special: set[str]) -> dict[bytes, int]:
             continue
         ends = bool(suffix) and token.endswith(suffix)
         body = token[:-len(suffix)] if ends else token
-        ranks[bytes(byte[c] for c in body) + WORD_END * ends] = rank
+        ranks[bytes(byte[c] for c in body) + END.encode() * ends] = rank
+    free = max(ranks.values()) + len(special) + 1
     if suffix:
-        ranks[WORD_END] = max(ranks.values()) + len(special) + 1
+        ranks[END.encode()] = free
+    # These two part the words of one call.
+    ranks.setdefault(b" " if suffix else END.encode(), free + 1)
     return ranks
 
 
@@ -83,10 +93,11 @@ class CachedEncoder:
         #: Vocabularies with an end-of-word mark drop white space; the others put a space before its word.
         self._drops_space = bool(spec["model"].get("end_of_word_suffix"))
         self._merges = tiktoken.Encoding(
-            "words", pat_str=SPACED_PATTERN, special_tokens={},
+            "words", pat_str=MARKED_PATTERN if self._drops_space else SPACED_PATTERN, special_tokens={},
             mergeable_ranks=_merge_ranks(spec["model"], set(self._special)))
-        merge = self._merges._core_bpe.encode_single_piece
-        self._merge_piece = lru_cache(maxsize=CACHED_WORDS // 4)(lambda piece: merge(piece.encode() + WORD_END))
+        #: Tells keys that are encoded alone.
+        self._unusual = BEYOND_LATIN if self._drops_space else re.compile(END)
+        self._parting = self._merges.encode_single_token(b" " if self._drops_space else END.encode())
         self._start_anew()
 
     def _start_anew(self) -> None:
@@ -95,49 +106,76 @@ class CachedEncoder:
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
 
-    def _words(self, text: str) -> list[str]:
-        """Keys whose ids, one after the other, are the text's.  A key with a leading NUL is encoded as it stands."""
-        if not text:
-            return []
-        if "\0" in text or any(s in text for s in self._special):
-            return ["\0" + text]
+    def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """Keys whose ids, one after the other, are the texts', and their number per text.
+
+        A key with a leading NUL is encoded as it stands.
+        """
+        if self._drops_space and not any(map(self._is_whole, texts)):
+            words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pa.array(texts, pa.large_string())))
+            return words.flatten(), words.value_lengths().to_numpy().astype(np.int64)
+        own = [[END + text] if self._is_whole(text) else self._spaced_words(text) for text in texts]
+        return pa.array([w for words in own for w in words], pa.large_string()), np.fromiter(map(len, own), np.int64, len(own))
+
+    def _is_whole(self, text: str) -> bool:
+        """The text holds something that only the ``tokenizers`` library knows how to treat."""
+        # The last four count as white space between words but are symbols to vocabularies that drop it.
+        return END in text or any(s in text for s in self._special) or self._drops_space and any(
+            c in text for c in "\x1c\x1d\x1e\x1f")
+
+    def _spaced_words(self, text: str) -> list[str]:
         words = text.split()
-        if self._drops_space:
-            # These four count as white space in str.split() but are symbols to the vocabulary.
-            return ["\0" + text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else words
+        if self._drops_space or not text:
+            return words
         gaps = text.count(" ") + text.count("\n")
         if len(words) != gaps + 1 or len("".join(words)) + gaps != len(text):
-            return ["\0" + text]
+            return [END + text]
         words = text.split(" ")
-        words[0] = "\0" + words[0]
+        words[0] = END + words[0]
         return words
 
-    def _encode_word(self, key: str) -> list[int]:
-        bare = key[0] == "\0"
-        if self._drops_space:
-            if bare or max(key) > "ÿ":
-                return self._whole.encode(key[bare:], add_special_tokens=False).ids
-            return [i for piece in LATIN_WORD_PATTERN.findall(key.lower()) for i in self._merge_piece(piece)]
-        text = key[1:] if bare else " " + key
-        if bare and any(s in text for s in self._special):
+    def _encode_alone(self, text: str) -> list[int]:
+        if self._drops_space or END in text or any(s in text for s in self._special):
             return self._whole.encode(text, add_special_tokens=False).ids
         return self._merges.encode_ordinary(text)
 
+    def _encode_words(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, key after key, and the number of ids of each key."""
+        odd = {k: self._encode_alone(key.removeprefix(END)) for k, key in enumerate(keys) if self._unusual.search(key)
+               } if self._unusual.search("".join(keys)) else {}
+        plain = [key for k, key in enumerate(keys) if k not in odd] if odd else keys
+        if self._drops_space:
+            joined = LATIN_WORD_PATTERN.sub(r"\g<0>" + END, " ".join(plain).lower()) + " "
+        else:
+            joined = " " + (END + " ").join(plain) + END
+        ids = self._merges.encode_to_numpy(joined if plain else "").astype(np.uint32)
+        parting = ids == self._parting
+        lengths = np.diff(np.flatnonzero(parting), prepend=-1) - 1
+        ids = ids[~parting]
+        if odd:
+            at = np.array(list(odd))
+            all_lengths = np.zeros(len(keys), np.int64)
+            all_lengths[at] = [len(own) for own in odd.values()]
+            is_odd = np.zeros(len(keys), bool)
+            is_odd[at] = True
+            all_lengths[~is_odd] = lengths
+            from_odd = np.repeat(is_odd, all_lengths)
+            all_ids = np.empty(len(from_odd), np.uint32)
+            all_ids[from_odd] = [i for own in odd.values() for i in own]
+            all_ids[~from_odd] = ids
+            return all_ids, all_lengths
+        return ids, lengths
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text (uint32), and the number of ids of each text; a null text has none."""
         if len(self._codes) > CACHED_WORDS or len(self._ids) > 8 * CACHED_WORDS:
             self._start_anew()
-        words: list[str] = []
-        counts = np.zeros(len(texts), np.int64)
-        for k, text in enumerate(texts):
-            own = self._words(text or "")
-            counts[k] = len(own)
-            words += own
-        codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+        words, counts = self._words([text or "" for text in texts])
+        distinct = words.dictionary_encode()
+        codes = np.fromiter(map(self._codes.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)), np.int64,
+                            len(distinct.dictionary))[distinct.indices.to_numpy()]
         if unseen := self._codes.unseen:
-            encoded = [self._encode_word(w) for w in unseen]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            ids = np.fromiter((i for own in encoded for i in own), np.uint32, int(lengths.sum()))
+            ids, lengths = self._encode_words(unseen)
             self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
             self._lengths = np.concatenate([self._lengths, lengths])
             self._ids = np.concatenate([self._ids, ids])
@@ -168,14 +206,14 @@ def encoder(path: str) -> CachedEncoder:
     return CachedEncoder(path)
 
 
-def text_slices(texts: list[str | None], most_chars: int = 4_000_000):
-    """Ranges of a batch whose texts hold about ``most_chars`` together; one longer text stands alone."""
+def text_slices(sizes: list[int | None], most_chars: int = 4_000_000):
+    """Ranges of a batch whose texts, of these lengths, hold about ``most_chars`` together; one longer text stands alone."""
     start, held = 0, 0
-    for k, text in enumerate(texts):
-        size = len(text or "") + 1
+    for k, size in enumerate(sizes):
+        size = (size or 0) + 1
         if k > start and held + size > most_chars:
             yield start, k
             start, held = k, 0
         held += size
-    if texts:
-        yield start, len(texts)
+    if sizes:
+        yield start, len(sizes)

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +83,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, e
         first_sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            texts = texts.to_pylist()
-            for low, high in text_slices(texts):
-                ids, lengths = encode(texts[low:high], end_id)
+            for low, high in text_slices(pc.utf8_length(texts).to_pylist()):
+                ids, lengths = encode(texts[low:high].to_pylist(), end_id)
                 begins = np.cumsum(lengths) - lengths
                 pieces = pack(lengths, capacity)
                 raw = ids.astype("<u4").tobytes()

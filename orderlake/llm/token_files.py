@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -248,10 +249,11 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         encode = encoder(vocabulary).encode_ended
         part, start, pool = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for low, high in text_slices(texts, POOL_CHARS):
+            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
+            sizes = pc.utf8_length(texts).to_pylist()
+            for low, high in text_slices(sizes, POOL_CHARS):
                 ids, counts = (np.concatenate(x) for x in zip(*(
-                    encode(texts[low + a:low + b], end_id) for a, b in text_slices(texts[low:high]))))
+                    encode(texts[low + a:low + b].to_pylist(), end_id) for a, b in text_slices(sizes[low:high]))))
                 blocks, known = _in_blocks(ids), IdStatistics.of(ids)
                 row = {"part": part, "pool": pool, "start": start, "tokens": len(ids), "doc_ids": doc_ids[low:high],
                        "doc_tokens": counts.tolist(), "statistics": known.pack(), "blocks": encode_blocks(blocks, known),

@@ -31,6 +31,18 @@ def test_ids_are_those_of_the_tokenizers_library(name):
     same()
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_new_words_are_merged_together(name, monkeypatch):
+    encode, calls = encoder(vocabulary_path(name)), []
+    merge = encode._merges.encode_to_numpy
+    monkeypatch.setattr(encode._merges, "encode_to_numpy", lambda text: calls.append(text) or merge(text), raising=False)
+    words = [f"w{k:x}it's{k}" for k in range(3000)]
+    ids, counts = encode.encode([" ".join(words[:2000]), "", " ".join(words[2000:])])
+    whole = Tokenizer.from_file(vocabulary_path(name))
+    own = [whole.encode(t, add_special_tokens=False).ids for t in (" ".join(words[:2000]), "", " ".join(words[2000:]))]
+    assert ids.tolist() == sum(own, []) and counts.tolist() == list(map(len, own)) and len(calls) == 1
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 65535) | st.integers(0, 3), max_size=200), max_size=6))
 def test_blocks_come_back_from_the_range_coder(blocks):
