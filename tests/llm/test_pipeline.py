@@ -61,3 +61,18 @@ def test_empty_table_passes_through(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_redaction_learns_from_all_documents(spark, scratch, monkeypatch):
+    counted = []
+
+    def fit(rows, features, calibrates, weight):
+        counted.append(rows.groupBy().sum(weight).first()[0])
+        return lambda data: data.selectExpr("*", "0D as score")
+
+    monkeypatch.setattr(corpus_pipeline.personal_data, "fit_calibrated_trees", fit)
+    # The address is made up for the test.
+    docs = spark.range(16_000).selectExpr("id as doc_id", "'write to ann@mail.example' as text")
+    assert corpus_pipeline.redact_personal_data(spark, docs, scratch).filter("text = 'write to [EMAIL]'").count() == 16_000
+    # Three quarters; the last quarter sets the threshold.
+    assert 11_500 < counted[0] < 12_500
