@@ -27,8 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit_language_model(docs)
     if not model.families:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    told = language.language(model, F.col("text"))["lang"]
-    return docs.filter(told != language.UNDETERMINED).withColumn("lang", F.coalesce("lang", told))
+    told = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       language.language(model, F.col("text"))["lang"].alias("told"))
+    filled = {"lang": F.coalesce("doc.lang", "told").alias("lang")}
+    return told.filter(F.col("told") != language.UNDETERMINED).select(
+        *[filled.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,7 +129,8 @@ def language(model: LanguageModel, text: Column) -> Column:
         found = [model.predict(t) for t in texts.to_pylist()]
         return pa.array([{"lang": code, "score": score} for code, score in found], result)
 
-    return run(text.cast("string"))
+    # Otherwise a filter on the result runs the model a second time, in Python workers of its own.
+    return run.asNondeterministic()(text.cast("string"))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

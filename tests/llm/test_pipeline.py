@@ -50,6 +50,15 @@ def test_missing_languages_are_filled_in(spark, scratch):
     assert {r.doc_id: r.lang for r in kept} == {k: "en" if k % 2 else "fr" for k in range(40)}
 
 
+def test_every_text_passes_the_language_model_once(spark, scratch, capsys):
+    docs = spark.createDataFrame([(1, "the cat", "en"), (2, "le chat", None), (3, "7", "en")], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (2, "en")]
+
+
 def test_documents_without_labels_keep_their_text(spark, scratch):
     texts = odd_texts()
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
