@@ -6,8 +6,9 @@ Two looser generators propose every digit group of seven or more digits and ever
 including those written with (at) and (dot).  Boosted trees score the proposals by the words
 before them and by how they end, not by what the four patterns ask for.  They learn from all proposals of the corpus
 itself, counted by their few distinct features: those that overlap a certain span are positive.  The others are not negative but unlabelled, as personal
-data in other notations is among them.  So a score is the chance of being labelled, and its mean over held-out
-positives of the same kind is what personal data reaches; a proposal is added from ``THRESHOLD`` of that mean up.
+data in other notations is among them.  So a score is the chance of being labelled.  Each half of the corpus grows trees of its own.
+All positives are scored by the other half's trees, and their mean by kind is what personal data reaches; a proposal
+is added if both halves' trees together give it ``THRESHOLD`` of that mean.
 Numbers that have the shape of a card or an IP address but fail its check are never added.
 
 Offsets count code points.  A null text counts as empty; rows with equal ids stay separate.
@@ -139,15 +140,18 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
                        *[c.alias(f"_{name}") for name, c in features.items()])
     names = [f"_{name}" for name in features]
     # Features have few values, so this table stays small however many proposals it counts.
-    counted = (each.groupBy("label", "kind_no", *names, (hash_fold("row", 4) == 0).alias("held_out"), in_calibration("row").alias("calibrates"))
+    counted = (each.groupBy("label", "kind_no", *names, hash_fold("row", 2).alias("half"), in_calibration("row").alias("calibrates"))
                .agg(F.count("*").alias("proposals")).checkpoint())
-    score = fit_calibrated_trees(counted.filter("not held_out"), names, F.col("calibrates"), weight="proposals")
-    reached = {k: mean for k, mean in score(counted.filter("held_out and label = 1")).groupBy("kind_no").agg(
-        F.sum(F.col("score") * F.col("proposals")) / F.sum("proposals")).collect() if mean > 0}
+    first, second = (fit_calibrated_trees(counted.filter(F.col("half") == half), names, F.col("calibrates"), weight="proposals")
+                     for half in (0, 1))
+    positive = counted.filter("label = 1")
+    reached = {k: mean for k, mean in first(positive.filter("half = 1")).unionByName(second(positive.filter("half = 0"))).groupBy(
+        "kind_no").agg(F.sum(F.col("score") * F.col("proposals")) / F.sum("proposals")).collect() if mean > 0}
     least = F.lit(None).cast("double")
     for k, mean in reached.items():
         least = F.when(F.col("kind_no") == k, THRESHOLD * mean).otherwise(least)
-    added = (score(each.filter("label = 0 and valid")).filter(F.col("score") >= least)
+    scored = second(first(each.filter("label = 0 and valid")).withColumnRenamed("score", "_first"))
+    added = (scored.filter((F.col("_first") + F.col("score")) / 2 >= least)
              .groupBy("row").agg(F.collect_list(F.struct("start", "kind_no", "end")).alias("added")))
     return found.join(added, "row", "left").select(
         "doc_id", "text_key", "certain", F.coalesce("added", F.expr(f"cast(array() as array<{spans.SPAN}>)")).alias("added"))

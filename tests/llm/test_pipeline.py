@@ -83,5 +83,5 @@ def test_redaction_learns_from_all_documents(spark, scratch, monkeypatch):
     # The address is made up for the test.
     docs = spark.range(16_000).selectExpr("id as doc_id", "'write to ann@mail.example' as text")
     assert corpus_pipeline.redact_personal_data(spark, docs, scratch).filter("text = 'write to [EMAIL]'").count() == 16_000
-    # Three quarters; the last quarter sets the threshold.
-    assert 11_500 < counted[0] < 12_500
+    # One half each for two sets of trees.
+    assert sum(counted) == 16_000 and all(7_500 < n < 8_500 for n in counted)
